@@ -15,6 +15,7 @@ from dealtally.operators.cells import closes_in, conform_dimensions, in_period,
 from dealtally.operators.history import by_export, is_closed, weekly_records
 from dealtally.operators.pacing import days_so_far
 from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
 
 
 def open_deal_waterfall(history: DataFrame, period: Period = REPORTING_QUARTER) -> DataFrame:
@@ -132,7 +133,7 @@ def booked_vs_expected(bookings: DataFrame, history: DataFrame, lead_days: int =
     )
     as_of, replaced_on = F.date_sub("close_date", lead_days), F.col("replaced_on")
     return (
-        booked.join(records, "opp_id")
+        lookup_join(booked, records, ["opp_id"], salt="row_index")
         .where((F.col("export_date") <= as_of) & (replaced_on.isNull() | (as_of < replaced_on)))
         .select(
             "row_index",

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dealtally.functions.money import share, total, total_or_zero
 from dealtally.model import CELL, REPORTING_DAY, REPORTING_QUARTER, UNKNOWN_CHANNEL, Period
 from dealtally.operators.cells import in_period, positive_only
-from dealtally.operators.measures import attribute_channel, attributed_sums, manager_channels
+from dealtally.operators.measures import attributed_sums, manager_channels
 from dealtally.operators.rows import join_groups, top_rows
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import snapshot
 
 
@@ -20,15 +21,14 @@ def attribute_open_deals(
 ) -> DataFrame:
     """Each deal that coverage counts, once per channel of its manager; ``copies`` says how often."""
     copies = F.count("*").over(Window.partitionBy("manager"))
-    # Once stored, the lookup is broadcast if it is small, and else joined with hot keys split up.
     channels = snapshot(manager_channels(bookings).withColumn("copies", copies))
     deals = positive_only(in_period(open_deals, period)).drop("channel_type")
-    return attribute_channel(deals, channels, UNKNOWN_CHANNEL).select(
+    return lookup_join(deals, channels, ["manager"], "left", salt="row_index").select(
         "row_index",
         "region",
         "product",
         "manager",
-        "channel_type",
+        F.coalesce("channel_type", F.lit(UNKNOWN_CHANNEL)).alias("channel_type"),
         F.col("amount").alias("open_acv"),
         F.coalesce("copies", F.lit(1)).alias("copies"),
     )

@@ -61,7 +61,7 @@ def manager_scorecard(
         forecast=manager_forecasts(forecast),
     ).where(F.col("manager").isNotNull())
     scored = managers.withColumn("booked_ratio", ratio("bookings", "forecast", 2))
-    return rank_descending(scored, "bookings", rank="bookings_rank")
+    return rank_descending(scored, "bookings", rank="bookings_rank", identity="manager")
 
 
 def manager_daily_pacing(

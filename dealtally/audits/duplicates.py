@@ -13,23 +13,27 @@ from dealtally.operators.cells import (
     manager_forecasts,
     positive_only,
 )
+from dealtally.operators.cleaning import read_fields
 from dealtally.operators.history import BOOKING_ORDER, latest_bookings
 from dealtally.operators.measures import manager_channels, side_by_side
+from dealtally.operators.skew import lookup_join
+from dealtally.runtime import snapshot
+from dealtally.sources.layouts import BOOKINGS
 
 
-def duplicate_bookings(typed_bookings: DataFrame) -> DataFrame:
-    """The deals with several rows in the typed but unrepaired feed.
+def duplicate_bookings(raw_bookings: DataFrame) -> DataFrame:
+    """The deals with several rows in the raw feed, compared after typing but before repairs.
 
     ``versions`` is 1 for plain repeats and more for amendments. ``surplus_acv`` is the money on
     all rows but the newest.
     """
-    amount = F.col("net_new_acv_usd")
-    deals = typed_bookings.where(F.col("opp_id").isNotNull())
-    # Finding the few repeated ids first spares the other rows from being typed and compared.
-    repeated_ids = deals.groupBy("opp_id").count().where(F.col("count") > 1)
-    repeated = deals.join(repeated_ids, "opp_id", "left_semi")
+    # Finding the few repeated ids first spares the other rows from being typed and shuffled.
+    repeated_ids = snapshot(raw_bookings.groupBy("opp_id").count().where("count > 1").drop("count"))
+    raw_repeats = lookup_join(raw_bookings, repeated_ids, ["opp_id"], "left_semi", salt="row_index")
+    repeated = read_fields(raw_repeats, BOOKINGS)
 
-    content = [name for name in deals.columns if name not in BOOKING_ORDER]
+    amount = F.col("net_new_acv_usd")
+    content = [name for name in repeated.columns if name not in BOOKING_ORDER]
     versions = repeated.groupBy(*content).agg(
         F.count("*").alias("_rows"),
         total_or_zero(amount).alias("_acv"),
@@ -55,7 +59,8 @@ def open_deals_already_booked(open_deals: DataFrame, bookings: DataFrame) -> Dat
     deals = conform_dimensions(open_deals).select(
         "row_index", "opp_id", "manager", F.col("amount").alias("open_acv")
     )
-    return deals.join(booked, "opp_id").select(*deals.columns, *booked.columns[1:])
+    matched = lookup_join(deals, booked, ["opp_id"], salt="row_index")
+    return matched.select(*deals.columns, *booked.columns[1:])
 
 
 def channel_fanout_audit(

@@ -35,7 +35,7 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals that the bookings feed holds more than once."""
-    return duplicates.duplicate_bookings(SalesFolder(spark, data_dir).typed(BOOKINGS))
+    return duplicates.duplicate_bookings(SalesFolder(spark, data_dir).raw(BOOKINGS))
 
 
 def open_deals_already_booked(spark: SparkSession, data_dir: str) -> DataFrame:

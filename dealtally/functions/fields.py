@@ -20,8 +20,7 @@ _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = rf"^ *[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})? *\z"
 _VANISHING_NUMBER = rf"^ *[+-]?(?:{_MANTISSA}[eE]-0*+\d{{5,}}|(?:0++\.?0*|\.0+)[eE][+-]?\d+) *\z"
 
-_SLASHED_DAY = r"^ *\d\d?/\d\d?/(?!0000)\d{4} *\z"
-_SHORT_SLASHED_DAY = r"^ *\d\d?/\d\d?/\d\d *\z"
+_SLASHED_DAY = r"^ *\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)? *\z"
 _ISO_DAY = r"^ *(?!0000)\d{4}-\d\d-\d\d(?: *\z|(?: +|T)\d)"
 
 
@@ -63,13 +62,12 @@ def read_day(name: str) -> Column:
     session's time zone and parser policy can change how it reads.
     """
     field = quoted(name)
-    year = f"substring_index(rtrim({field}), '/', -1)"
+    year = f"lpad(substring_index(rtrim({field}), '/', -1), 4, '20')"
     month_and_day = f"replace(substring_index(ltrim({field}), '/', 2), '/', '-')"
     return F.expr(
         f"""try_cast(CASE
             WHEN {field} RLIKE r'{_SLASHED_DAY}' THEN {year} || '-' || {month_and_day}
-            WHEN {field} RLIKE r'{_ISO_DAY}' THEN left(ltrim({field}), 10)
-            WHEN {field} RLIKE r'{_SHORT_SLASHED_DAY}' THEN '20' || {year} || '-' || {month_and_day}
+            WHEN {field} RLIKE r'{_ISO_DAY}' THEN {field}
         END AS DATE)"""
     )
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.operators.components import connected_components
+from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import snapshot
 
 
@@ -24,17 +26,16 @@ def duplicate_account_groups(accounts: DataFrame) -> DataFrame:
         .agg(F.min("account_id").alias("lowest_id"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = identifiers.join(snapshot(shared), ["kind", "value"])
-    duplicates = connected_components(links, "account_id", "lowest_id").toDF(
-        "account_id", "master_account_id"
-    )
-    sizes = duplicates.groupBy("master_account_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        accounts.join(duplicates, "account_id", "left")
-        .withColumn("master_account_id", F.coalesce("master_account_id", "account_id"))
-        .join(snapshot(sizes), "master_account_id", "left")
-        .select("account_id", "master_account_id", "group_size")
-        .fillna({"group_size": 1})
+    links = lookup_join(identifiers, snapshot(shared), ["kind", "value"], salt="account_id")
+    duplicates = connected_components(links, "account_id", "lowest_id")
+
+    groups = snapshot(duplicates.groupBy("component").agg((F.count("*") + 1).alias("group_size")))
+    masters = groups.withColumn("node", F.col("component"))
+    members = stack([masters, lookup_join(duplicates, groups, ["component"], salt="node")])
+    return accounts.join(members, F.col("account_id") == F.col("node"), "left").select(
+        "account_id",
+        F.coalesce("component", "account_id").alias("master_account_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -11,6 +11,7 @@ from dealtally.operators.cells import in_period, manager_forecasts
 from dealtally.operators.hierarchy import as_hierarchy, climb, find_roots, subtree_sums
 from dealtally.operators.history import latest_bookings
 from dealtally.operators.measures import side_by_side
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import snapshot
 
 
@@ -27,12 +28,12 @@ def org_forecast_rollup(
     amounts = side_by_side(
         ["manager"], forecast=manager_forecasts(forecast), bookings=in_period(bookings, period)
     )
-    owners = managers.dropna(subset="manager").groupBy("manager").agg(F.min("manager_id").alias("node"))
-    roster = as_hierarchy(managers.select("manager_id", "reports_to"), "manager_id", "reports_to")
-    people = roster.join(owners.join(amounts, "manager"), "node", "left")
-    teams = subtree_sums(
-        people.withColumn("team_size", F.lit(1).cast("long")), ["team_size", "forecast", "bookings"]
+    owners = managers.groupBy("manager").agg(F.min("manager_id").alias("manager_id"))
+    people = managers.join(owners.join(amounts, "manager"), "manager_id", "left").select(
+        "manager_id", "reports_to", F.lit(1).cast("long").alias("team_size"), "forecast", "bookings"
     )
+    roster = as_hierarchy(people, "manager_id", "reports_to")
+    teams = subtree_sums(roster, ["team_size", "forecast", "bookings"])
     return teams.select(
         F.col("node").alias("manager_id"),
         "team_size",
@@ -52,7 +53,7 @@ def account_family_bookings(accounts: DataFrame, bookings: DataFrame) -> DataFra
     families = members.groupBy("root").agg(
         F.count("*").alias("family_size"), total_or_zero("own_acv").alias("family_acv")
     )
-    return members.join(snapshot(families), "root").select(
+    return lookup_join(members, snapshot(families), ["root"], salt="node").select(
         F.col("node").alias("account_id"),
         F.col("root").alias("root_account_id"),
         "depth",
@@ -64,7 +65,7 @@ def account_family_bookings(accounts: DataFrame, bookings: DataFrame) -> DataFra
 
 def renewal_chains(bookings: DataFrame) -> DataFrame:
     """Each contract from its first deal through all renewals. Deals that run in a loop have none."""
-    newest = snapshot(latest_bookings(bookings, "renews_opp_id", "net_new_acv_usd", "close_date"))
+    newest = latest_bookings(bookings, "renews_opp_id", "net_new_acv_usd", "close_date")
     deals = as_hierarchy(newest, "opp_id", "renews_opp_id")
     return (
         climb(deals)

@@ -14,6 +14,7 @@ from dealtally.model import REPORTING_DAY
 from dealtally.models.linear import fit_probability, in_steps
 from dealtally.operators.cells import conform_dimensions, positive_only
 from dealtally.operators.ranking import running_totals
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import measured_snapshot, snapshot
 
 _YEAR = timedelta(days=365)
@@ -124,11 +125,12 @@ def _first_unowned(owned: DataFrame, ranking: DataFrame, group: list[str]) -> Da
 
     That is the first gap in the places it owns, so accounts are never paired with the catalogue.
     """
+    ranking = snapshot(ranking.select(*group, "product", "place"))
     nth_owned = F.row_number().over(Window.partitionBy("account_id").orderBy("place"))
-    return (
-        owned.join(ranking, [*group, "product"])
+    gaps = (
+        lookup_join(owned, ranking, [*group, "product"], salt="account_id")
         .withColumn("before_gap", F.col("place") == nth_owned)
         .groupBy("account_id", *group)
         .agg(F.count("*").alias("owned_products"), (F.count_if("before_gap") + 1).alias("place"))
-        .join(ranking, [*group, "place"])
     )
+    return lookup_join(gaps, ranking, [*group, "place"], salt="account_id")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dealtally.functions.fields import is_label
 from dealtally.functions.money import total
-from dealtally.operators.rows import split_by_group_size, stack
+from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join, split_by_group_size
 from dealtally.runtime import snapshot
 
 _SHEET = ["division_id", "region"]
@@ -33,21 +34,29 @@ def balance_forecast_sheets(
 
 
 def _entries_with_margins(sheets: DataFrame) -> DataFrame:
-    rows = sheets.where(F.col("forecast_value") > 0).dropna(subset=[*_SHEET, "product"])
-    by_manager = rows.where((F.col("level") == "Manager") & F.col("manager").isNotNull())
-    is_total, amount = is_label("product", "total"), total("forecast_value")
-
-    def margin(lines: DataFrame, key: str) -> DataFrame:
-        return lines.groupBy(*_SHEET, key).agg(amount.cast("double").alias(f"{key}_total"))
-
-    return (
-        by_manager.where(~is_total)
-        .groupBy(*_SHEET, "manager", "product")
-        .agg(amount.alias("forecast_value"))
-        .join(margin(by_manager.where(is_total), "manager"), [*_SHEET, "manager"], "left")
-        .join(margin(rows.where("level = 'Region'"), "product"), [*_SHEET, "product"], "left")
-        .withColumn("balanced_value", F.col("forecast_value").cast("double"))
+    lines = snapshot(
+        sheets.where(F.col("forecast_value") > 0)
+        .dropna(subset=[*_SHEET, "product"])
+        .groupBy(*_SHEET, "level", "manager", "product")
+        .agg(total("forecast_value").alias("forecast_value"))
     )
+    by_manager = lines.where((F.col("level") == "Manager") & F.col("manager").isNotNull())
+    is_total = is_label("product", "total")
+    sources = {"manager": by_manager.where(is_total), "product": lines.where("level = 'Region'")}
+
+    entries = by_manager.where(~is_total)
+    for key, goal in _MARGINS:
+        entries = _with_line_sum(entries, sources[key], key, "forecast_value", goal)
+    return entries.withColumn("balanced_value", F.col("forecast_value").cast("double"))
+
+
+def _with_line_sum(
+    entries: DataFrame, source: DataFrame, key: str, value: str, name: str
+) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` in ``source`` for each entry's manager or product."""
+    line = [*_SHEET, key]
+    sums = source.groupBy(*line).agg(F.sum(value).cast("double").alias(name))
+    return lookup_join(entries, sums, line, "left", salt="product" if key == "manager" else "manager")
 
 
 def _fit_in_tasks(entries: DataFrame, passes: int) -> DataFrame:
@@ -70,11 +79,7 @@ def _fit_in_tasks(entries: DataFrame, passes: int) -> DataFrame:
 def _fit_by_joins(entries: DataFrame, passes: int) -> DataFrame:
     for _ in range(passes):
         for key, goal in _MARGINS:
-            line = [*_SHEET, key]
-            sums = entries.groupBy(*line).agg(F.sum("balanced_value").alias("line_sum"))
-            factor = F.coalesce(F.try_divide(goal, "line_sum"), F.lit(1.0))
-            scaled = F.col("balanced_value") * factor
-            entries = snapshot(
-                entries.join(sums, line).withColumn("balanced_value", scaled).drop("line_sum")
-            )
+            summed = _with_line_sum(entries, entries, key, "balanced_value", "line_sum")
+            scaled = F.col("balanced_value") * F.coalesce(F.try_divide(goal, "line_sum"), F.lit(1))
+            entries = snapshot(summed.withColumn("balanced_value", scaled).drop("line_sum"))
     return entries.select(*_ENTRY, "balanced_value")

@@ -12,6 +12,7 @@ from dealtally.models.linear import fit_mean, fit_probability, in_steps
 from dealtally.operators.cells import conform_dimensions, positive_only
 from dealtally.operators.history import is_closed
 from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import snapshot
 
 SIZE_FEATURES = ("product", "opp_type", "type", "size_class", "industry")
@@ -45,12 +46,12 @@ def predict_deal_win(history: DataFrame, closed_before: date) -> DataFrame:
     return scored.select("opp_id", "won", "win_probability")
 
 
-def account_traits(accounts: DataFrame) -> DataFrame:
-    """Each account's ``industry`` and ``size_class``: its segment, or else its head count's scale."""
+def with_account_traits(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the customer's ``industry`` and ``size_class``: its segment, or else its staff's scale."""
     head_count = F.concat(F.lit("staff 2^"), F.floor(F.log2("employees")).cast("string"))
-    return accounts.select(
-        "account_id", "industry", F.coalesce("segment", head_count).alias("size_class")
-    )
+    size_class = F.coalesce("segment", head_count).alias("size_class")
+    traits = accounts.select("account_id", "industry", size_class)
+    return lookup_join(deals, traits, ["account_id"], "left", salt="row_index")
 
 
 def estimate_missing_acv(
@@ -60,8 +61,7 @@ def estimate_missing_acv(
 
     def described(deals: DataFrame) -> DataFrame:
         columns = ["row_index", "account_id", "amount", "product", "opp_type", "type"]
-        joined = deals.select(*columns).join(account_traits(accounts), "account_id", "left")
-        return joined.select("row_index", "amount", *SIZE_FEATURES)
+        return with_account_traits(deals.select(*columns), accounts)
 
     examples = described(positive_only(bookings).where(F.col("renews_opp_id").isNull()))
     model = fit_mean(examples, SIZE_FEATURES, F.log("amount"))
@@ -117,7 +117,8 @@ def predict_deal_channel(
     examples = counts.join(habits, "manager", "left").withColumn("habit", habit_without_own)
     model = fit_probability(examples, [*_CHANNEL_CONTEXT, "habit"], "indirect", weight="deals")
 
-    deals = stack([booked.where(~is_training), still_open]).join(habits, "manager", "left")
+    unseen = stack([booked.where(~is_training), still_open])
+    deals = lookup_join(unseen, habits, ["manager"], "left", salt="row_index")
     habit = _log_odds(F.col("indirect_deals"), F.col("direct_deals"))
     predicted = F.when(F.col("chance") > 0.5, CHANNEL).otherwise(DIRECT)
     return model.score(deals.withColumn("habit", habit), "chance").select(

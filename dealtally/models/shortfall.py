@@ -13,6 +13,7 @@ from dealtally.functions.money import ratio, share, total, total_or_zero
 from dealtally.model import REPORTING_QUARTER, TOTAL, Period
 from dealtally.operators.cells import in_period, leaf_targets, positive_only
 from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join, spread
 from dealtally.runtime import measured_snapshot, snapshot
 
 UNKNOWN = "(unknown)"
@@ -79,23 +80,24 @@ def _targeted_leaves(
         "open_acv": positive_only(in_period(open_deals, period)),
         "sold_before": positive_only(in_period(bookings, year_before)),
     }
-    keys = [*_MARKET, "manager", "account_id"]
-    sums = [total_or_zero(name).alias(name) for name in sides]
-    deals = (
-        stack(rows.select(*keys, F.col("amount").alias(name)) for name, rows in sides.items())
-        .groupBy(*keys)
-        .agg(*sums)
-        .join(accounts.select("account_id", "segment"), "account_id", "left")
-    )
+    keys = ["row_index", "account_id", "manager", *_MARKET]
+    deals = stack(rows.select(*keys, F.col("amount").alias(name)) for name, rows in sides.items())
+    segments = accounts.select("account_id", "segment")
     goals = leaf_targets(targets).groupBy(*_MARKET).agg(total_or_zero("amount").alias("goal"))
     leaves = snapshot(
-        stack([deals, goals]).fillna(UNKNOWN, ["manager", "segment"]).groupBy(*_DIMENSIONS).agg(*sums)
+        stack([lookup_join(deals, segments, ["account_id"], "left", salt="row_index"), goals])
+        .fillna(UNKNOWN, ["manager", "segment"])
+        .groupBy(*_DIMENSIONS)
+        .agg(*(total_or_zero(name).alias(name) for name in [*sides, "goal"]))
     )
-    markets = leaves.groupBy(*_MARKET).agg(total("sold_before").alias("market_before"))
-    is_nobody = (F.col("manager") == UNKNOWN) & (F.col("segment") == UNKNOWN)
-    portion = F.coalesce(share("sold_before", "market_before"), is_nobody.cast("double"))
-    return leaves.join(markets.join(goals.where("goal > 0"), _MARKET), _MARKET).select(
-        *_DIMENSIONS, (F.col("goal") * portion).alias("target"), "bookings", "open_acv"
+    markets = snapshot(
+        leaves.groupBy(*_MARKET)
+        .agg(total("sold_before").alias("market_before"), total("goal").alias("market_goal"))
+        .where(F.col("market_goal") > 0)
+    )
+    target = F.coalesce(F.col("market_goal") * share("sold_before", "market_before"), "goal")
+    return lookup_join(leaves, markets, _MARKET, salt="manager").select(
+        *_DIMENSIONS, target.alias("target"), "bookings", "open_acv"
     )
 
 
@@ -103,9 +105,11 @@ def _worst_slice(leaves: DataFrame, attainment: float) -> Row | None:
     """The slice that is furthest below ``attainment``; of equal ones, the simplest."""
     excess = F.round(F.col("target") * min(attainment, 1.0) - F.col("bookings"), 2)
     fixed_dimensions = sum(F.col(name).isNotNull().cast("int") for name in _DIMENSIONS)
+    sums = (F.sum(F.col(name).cast("double")).alias(name) for name in ("target", "bookings"))
     return (
-        leaves.cube(*_DIMENSIONS)
-        .agg(F.sum("target").alias("target"), F.sum("bookings").cast("double").alias("bookings"))
+        spread(leaves, "manager")
+        .cube(*_DIMENSIONS)
+        .agg(*sums)
         .withColumn("excess", excess)
         .where((F.col("excess") > 0) & (fixed_dimensions > 0))
         .orderBy(F.desc("excess"), fixed_dimensions, *_DIMENSIONS)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dealtally.model import WON
 from dealtally.operators.history import by_export, is_closed, weekly_records
-from dealtally.operators.rows import split_by_group_size, stack
+from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join, split_by_group_size
 from dealtally.runtime import measured_snapshot
 
 _ODDS = "product string, stage string, moves bigint, win_probability double"
@@ -71,4 +72,4 @@ def _solve_by_iteration(moves: DataFrame) -> DataFrame:
             return odds
         reached = measured["mass"]
         successors = odds.drop("moves").toDF("product", "next_stage", "onward")
-        steps = moves.join(successors, ["product", "next_stage"], "left")
+        steps = lookup_join(moves, successors, ["product", "next_stage"], "left", salt="stage")

@@ -8,17 +8,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealtally.models.deals import SIZE_FEATURES, account_traits
+from dealtally.models.deals import SIZE_FEATURES, with_account_traits
 from dealtally.models.linear import fit_mean
 from dealtally.operators.cells import conform_dimensions
 from dealtally.operators.quality import PASSED
 from dealtally.operators.ranking import running_totals
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import concurrently, measured_snapshot, snapshot
 
+_SHOWN = ("row_index", "opp_id", "account_id", "manager", "region", "product", "channel_type")
+# Renewals, and deals of customers of unknown size, scatter more widely than the others.
+_SCATTER_GROUP = ["is_renewal", "is_sized"]
 # A normal distribution's standard deviation, in median absolute deviations.
 _SD_PER_MAD = 1.4826
 # Amounts within about this fraction of the expected one are never far off.
-_MIN_SPREAD = 0.1
+_MIN_SCATTER = 0.1
 # A value that a manager has never used counts as this share of one deal.
 _UNSEEN_DEALS = 0.02
 
@@ -28,63 +32,61 @@ def flag_suspect_bookings(
 ) -> DataFrame:
     """Rank the passed bookings that are unlike the rest, most surprising first.
 
-    ``surprise`` is how many powers of ten of normal bookings it takes to meet one so odd, and
-    ``reason`` names the oddity: an ``amount`` far from ``expected_acv`` for such a deal and
-    customer, a ``region`` or ``channel`` that the manager does not otherwise book in, a rare
-    ``product`` label, or ``dates`` that have the deal close before it was created.
+    A ``surprise`` of 3 means that about one normal booking in 10^3 is as odd. ``reason`` names the
+    oddity: an ``amount`` far from ``expected_acv`` for such a deal and customer, a ``region`` or
+    ``channel`` that the manager does not otherwise book in, a rare ``product`` label, or ``dates``
+    that have the deal close before it was created.
     """
-    passed = conform_dimensions(bookings).where(F.col("dq_check") == PASSED)
-    deals, counted = measured_snapshot(
-        passed.select(
-            *("row_index", "opp_id", "account_id", "manager", "region", "product", "channel_type"),
-            *("opp_type", "type", "amount"),
-            F.col("renews_opp_id").isNotNull().alias("is_renewal"),
-            (F.col("close_date") < F.col("created_date")).alias("is_backdated"),
-        ).join(account_traits(accounts), "account_id", "left"),
-        deals=F.count("*"),
-    )
-    scored = _with_amount_surprise(deals)
-    lookups = {
-        "region": _rarity_for_manager(deals, "region"),
-        "channel": _rarity_for_manager(deals, "channel_type"),
-        "product": _rarity(deals, "product", counted["deals"]),
-        "dates": _rarity(deals.where("is_backdated"), "is_backdated", counted["deals"]),
-    }
-    stored = concurrently(deals.sparkSession, [partial(snapshot, rows) for rows in lookups.values()])
-    for reason, lookup in zip(lookups, stored):
-        keys = [name for name in lookup.columns if name != "surprise"]
-        scored = scored.join(lookup.withColumnRenamed("surprise", f"{reason}_surprise"), keys, "left")
-
-    signals = [
-        F.struct(F.col(f"{reason}_surprise").alias("surprise"), F.lit(reason).alias("reason"))
-        for reason in ("amount", *lookups)
+    deals, counted = measured_snapshot(_with_expected_acv(bookings, accounts), deals=F.count("*"))
+    residual = F.abs(F.log("amount") - F.log("expected_acv"))
+    scatter = F.greatest(F.percentile_approx(residual, 0.5) * _SD_PER_MAD, F.lit(_MIN_SCATTER))
+    norms = [
+        deals.groupBy(*_SCATTER_GROUP).agg(F.round(scatter, 2).alias("scatter")),
+        _rarity_for_manager(deals, "region", "odd_region"),
+        _rarity_for_manager(deals, "channel_type", "odd_channel"),
+        _rarity(deals, "product", counted["deals"], "odd_product"),
+        _rarity(deals.where("is_backdated"), "is_backdated", counted["deals"], "odd_dates"),
     ]
-    suspects = scored.withColumn("oddest", F.greatest(*signals)).select(
-        *("row_index", "opp_id", "account_id", "manager", "region", "product", "channel_type"),
-        F.col("amount").alias("net_new_acv_usd"),
-        "expected_acv",
-        "oddest.reason",
-        F.round("oddest.surprise", 3).alias("surprise"),
+    for norm in concurrently(deals.sparkSession, [partial(snapshot, norm) for norm in norms]):
+        deals = lookup_join(deals, norm, norm.columns[:-1], "left", salt="row_index")
+
+    signals = (
+        F.struct(F.round(f"odd_{reason}", 3).alias("surprise"), F.lit(reason).alias("reason"))
+        for reason in ("amount", "region", "channel", "product", "dates")
+    )
+    suspects = snapshot(
+        deals.withColumn("odd_amount", _normal_tail_surprise(residual / F.col("scatter")))
+        .withColumn("oddest", F.greatest(*signals))
+        .where(F.col("oddest.surprise") >= min_surprise)
+        .select(
+            *_SHOWN,
+            F.col("amount").alias("net_new_acv_usd"),
+            F.round("expected_acv", 2).alias("expected_acv"),
+            "oddest.reason",
+            "oddest.surprise",
+        )
     )
-    suspects = snapshot(suspects.where(F.col("surprise") >= min_surprise))
     return running_totals(suspects, [F.desc("surprise"), F.asc("row_index")], suspect_rank=F.lit(1))
 
 
-def _with_amount_surprise(deals: DataFrame) -> DataFrame:
-    """Judge log amounts by a regression, and by a spread that outliers cannot widen."""
-    log_amount = F.log("amount")
-    model = fit_mean(deals.where(F.col("amount") > 0), [*SIZE_FEATURES, "is_renewal"], log_amount)
-    residual = F.abs(log_amount - F.col("log_expected"))
-    # Renewals, and deals of customers of unknown size, scatter more widely than the others.
-    kind = ["is_renewal", "is_sized"]
-    fitted = model.score(deals, "log_expected").withColumn("is_sized", F.col("size_class").isNotNull())
-    spread = F.greatest(F.percentile_approx(residual, 0.5, 1000) * _SD_PER_MAD, F.lit(_MIN_SPREAD))
-    spreads = snapshot(fitted.groupBy(*kind).agg(F.round(spread, 2).alias("spread")))
-    return fitted.join(spreads, kind).withColumns(
-        {
-            "expected_acv": F.round(F.exp("log_expected"), 2),
-            "amount_surprise": _normal_tail_surprise(residual / F.col("spread")),
-        }
+def _with_expected_acv(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The passed bookings, each with the amount that a regression on all of them expects."""
+    passed = conform_dimensions(bookings).where(F.col("dq_check") == PASSED)
+    described = passed.select(
+        *_SHOWN,
+        "opp_type",
+        "type",
+        "amount",
+        F.col("renews_opp_id").isNotNull().alias("is_renewal"),
+        (F.col("close_date") < F.col("created_date")).alias("is_backdated"),
+    )
+    deals = with_account_traits(described, accounts)
+    examples = deals.where(F.col("amount") > 0)
+    model = fit_mean(examples, [*SIZE_FEATURES, "is_renewal"], F.log("amount"))
+    return model.score(deals, "log_acv").select(
+        *described.columns,
+        F.col("size_class").isNotNull().alias("is_sized"),
+        F.exp("log_acv").alias("expected_acv"),
     )
 
 
@@ -93,13 +95,13 @@ def _normal_tail_surprise(z: Column) -> Column:
     return (z * z / 2 + F.log1p(z * math.sqrt(math.pi / 2))) / math.log(10)
 
 
-def _rarity(deals: DataFrame, column: str, all_deals: int) -> DataFrame:
-    return deals.groupBy(column).agg(F.log10(all_deals / F.count("*")).alias("surprise"))
+def _rarity(deals: DataFrame, column: str, all_deals: int, name: str) -> DataFrame:
+    return deals.groupBy(column).agg(F.log10(all_deals / F.count("*")).alias(name))
 
 
-def _rarity_for_manager(deals: DataFrame, column: str) -> DataFrame:
+def _rarity_for_manager(deals: DataFrame, column: str, name: str) -> DataFrame:
     """How unlikely each value is, judged by the manager's other deals."""
     counts = deals.dropna(subset=["manager", column]).groupBy("manager", column).count()
     others = F.sum("count").over(Window.partitionBy("manager")) - 1
     chance = (F.col("count") - 1 + _UNSEEN_DEALS) / (others + _UNSEEN_DEALS)
-    return counts.select("manager", column, (-F.log10(chance)).alias("surprise"))
+    return counts.select("manager", column, (-F.log10(chance)).alias(name))

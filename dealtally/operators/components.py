@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import measured_snapshot, snapshot
 
 
@@ -18,7 +19,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
     edges = snapshot(edges.where(high != low).select(high.alias("high"), low.alias("low")).distinct())
     while True:
-        edges, step = measured_snapshot(_small_star(_large_star(edges)), moved=F.bool_or("moved"))
+        edges = snapshot(_large_star(edges))
+        edges, step = measured_snapshot(_small_star(edges), moved=F.bool_or("moved"))
         if not step["moved"]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -29,7 +31,7 @@ def _lowest_neighbours(edges: DataFrame, as_end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own lowest neighbour."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").select(
+    return lookup_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left", salt="high").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -39,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     is_rewired = F.col("low") != F.col("lowest")
     high = F.when(is_rewired, F.col("low")).otherwise(F.col("high"))
     return (
-        edges.join(_lowest_neighbours(edges, "high"), "high")
+        lookup_join(edges, _lowest_neighbours(edges, "high"), ["high"], salt="low")
         .groupBy(high.alias("high"), F.col("lowest").alias("low"))
         .agg(F.bool_or(F.col("moved") | is_rewired).alias("moved"))
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealtally.operators.skew import spread
+
 # Texts up to this length are matched by deletions, whose number grows with its square.
 _SHORT_TEXT = 64
 
@@ -37,7 +39,7 @@ def _deletion_keys(rows: DataFrame, text: str, edits: int) -> DataFrame:
     """Close texts become equal when at most ``edits`` characters are deleted from each."""
     rest, at = F.col("_rest"), F.col("_at")
     shorter = F.when(at == 0, rest).otherwise(F.overlay(rest, F.lit(""), at, 1))
-    variants = rows.withColumns({"_rest": F.col(text), "_at": F.length(text) + 1})
+    variants = spread(rows, text).withColumns({"_rest": F.col(text), "_at": F.length(text) + 1})
     for _ in range(edits):
         # Deleting from right to left reaches each set of positions once; position 0 deletes none.
         choices = F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))

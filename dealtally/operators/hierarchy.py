@@ -2,7 +2,7 @@
 
 Every pass doubles the distance that each node looks up, so a depth of a million takes about
 twenty joins, each stored before the next. No node's ancestors or descendants are ever listed.
-Many nodes can share one ancestor; adaptive execution splits such a key across tasks.
+An ancestor that very many nodes share is split across tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import measured_snapshot, snapshot
 
 
@@ -30,11 +31,10 @@ class Climb(NamedTuple):
 
 def as_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """Store rows with the given columns as ``node`` and ``parent``; an unknown parent is null."""
-    known = rows.select(F.col(node).alias("parent"))
-    # A row without a parent looks itself up, so that such rows do not all share one join key.
-    linked = rows.join(known, F.coalesce(parent, node) == F.col("parent"), "left")
-    checked = F.when(F.col(parent).isNotNull(), F.col("parent"))
-    return snapshot(linked.withColumn("parent", checked).withColumnRenamed(node, "node").drop(parent))
+    links = snapshot(rows.withColumnsRenamed({node: "node", parent: "parent"}))
+    known = links.select(F.col("node").alias("parent"), F.col("node").alias("known_parent"))
+    checked = lookup_join(links, known, ["parent"], "left", salt="node")
+    return snapshot(checked.drop("parent").withColumnRenamed("known_parent", "parent"))
 
 
 def climb(hierarchy: DataFrame) -> Climb:
@@ -54,7 +54,7 @@ def climb(hierarchy: DataFrame) -> Climb:
             F.struct("ancestor", "depth", "arrived", "lowest").alias("above"),
         )
         finished.append(frontier.where("arrived"))
-        jumped = frontier.where("NOT arrived").join(above, "ancestor").select(
+        jumped = lookup_join(frontier.where("NOT arrived"), above, ["ancestor"], salt="node").select(
             "node",
             "above.ancestor",
             (F.col("depth") + F.col("above.depth")).alias("depth"),
@@ -97,8 +97,9 @@ def subtree_sums(hierarchy: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = _sum_upwards(snapshot(tree.join(marks, "node", "left")), [*columns, "head"])
 
     # Whatever reaches one node of a loop reaches all of them.
-    source = sums.select("node", F.coalesce("head", "node").alias("source"))
-    return source.join(sums.select(F.col("node").alias("source"), *columns), "source").drop("source")
+    totals = sums.where(F.col("node") == F.col("head")).select("head", *columns)
+    on_loops = lookup_join(sums.select("node", "head").dropna(), totals, ["head"], salt="node")
+    return stack([sums.where(F.col("head").isNull()), on_loops]).select("node", *columns)
 
 
 def _sum_upwards(tree: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,7 +112,7 @@ def _sum_upwards(tree: DataFrame, columns: Sequence[str]) -> DataFrame:
         parts = [
             tree.select("node", *columns),
             linked.select(F.col("ancestor").alias("node"), *columns),
-            linked.join(above, "ancestor").select("node", "next"),
+            lookup_join(linked, above, ["ancestor"], salt="node").select("node", "next"),
         ]
         doubled = stack(parts).groupBy("node").agg(F.max("next").alias("ancestor"), *sums)
         tree, remaining = measured_snapshot(doubled, links=F.count("ancestor"))

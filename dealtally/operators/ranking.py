@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import snapshot
 
 
@@ -30,13 +31,14 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **addends: Co
     return ranged.join(F.broadcast(offsets), "_range").withColumns(sums).drop("_range", "_start")
 
 
-def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
+def rank_descending(rows: DataFrame, value: str, rank: str, identity: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``value``, which is never null.
 
-    Only distinct values are ordered, so a value that many rows share costs no more than another.
+    Only distinct values are ordered, and the rows that share one are dealt out by their
+    ``identity`` column, so a value that very many rows have costs no more than another.
     """
     rows = snapshot(rows)
     ties = rows.groupBy(value).agg(F.count("*").alias("_ties"))
     counted = running_totals(ties, [F.desc(value)], _through=F.col("_ties"))
     ranks = counted.select(value, (F.col("_through") - F.col("_ties") + 1).alias(rank))
-    return rows.join(snapshot(ranks), value).select(*rows.columns, rank)
+    return lookup_join(rows, snapshot(ranks), [value], salt=identity).select(*rows.columns, rank)

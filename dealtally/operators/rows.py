@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealtally.runtime import measured_snapshot, snapshot
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -46,15 +44,3 @@ def join_groups(
     twins = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
-
-
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that are small enough for one task, and those of the others, if any."""
-    rows = snapshot(rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large, found = measured_snapshot(sizes.where(F.col("_size") > limit), groups=F.count("*"))
-    if not found["groups"]:
-        return rows, None
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")

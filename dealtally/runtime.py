@@ -58,6 +58,12 @@ def measured_snapshot(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, measures.first().asDict()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill idle executors."""
     with ThreadPoolExecutor() as pool:

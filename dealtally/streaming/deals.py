@@ -92,11 +92,17 @@ class WonDealMatchingStream(StreamJob):
     A streaming outer join needs a watermark, which would drop late rows and hold back new wins.
     Instead every win is stored as unmatched, with a null ``row_index``, and each match from an
     inner join deletes that row.
+
+    The bookings of one deal are held in time slots, each in several ``pieces``, so that a deal with
+    very many rows is spread over the state and a win meets only those near it in time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, tolerance_days: int = 14) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, tolerance_days: int = 14, pieces: int = 4
+    ) -> None:
         super().__init__(spark, location)
         self._tolerance_days = tolerance_days
+        self._pieces = pieces
         self.table = KeyedTable(spark, f"{location}/matches", _MATCH, ["record_id", "row_index"])
 
     def transform(self, raw_history: DataFrame, raw_bookings: DataFrame) -> DataFrame:
@@ -109,16 +115,21 @@ class WonDealMatchingStream(StreamJob):
         bookings = (
             read_fields(raw_bookings, BOOKINGS)
             .where(F.col("opp_id").isNotNull())
-            .select("row_index", "opp_id", "received_at", F.col("net_new_acv_usd").alias("booked_acv"))
+            .select(
+                "row_index",
+                "opp_id",
+                "received_at",
+                F.col("net_new_acv_usd").alias("booked_acv"),
+                self._slot(F.col("received_at")).alias("slot"),
+                F.pmod(F.hash("row_index"), self._pieces).alias("piece"),
+            )
         )
-        # Joining on a time slot too splits a deal with very many rows, and spares a win from
-        # meeting bookings that are far away in time.
         tolerance = F.make_dt_interval(F.lit(self._tolerance_days))
         earliest, latest = F.col("sent_at") - tolerance, F.col("sent_at") + tolerance
-        slots = F.explode(F.sequence(self._slot(earliest), self._slot(latest)))
         matches = (
-            wins.withColumn("slot", slots)
-            .join(bookings.withColumn("slot", self._slot(F.col("received_at"))), ["opp_id", "slot"])
+            wins.withColumn("slot", F.explode(F.sequence(self._slot(earliest), self._slot(latest))))
+            .withColumn("piece", F.explode(F.lit(list(range(self._pieces)))))
+            .join(bookings, ["opp_id", "slot", "piece"])
             .where(F.col("received_at").between(earliest, latest))
         )
         amounts_agree = (F.col("won_acv") == F.col("booked_acv")).eqNullSafe(True)

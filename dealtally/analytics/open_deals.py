@@ -19,7 +19,7 @@ from dealtally.runtime import snapshot
 def attribute_open_deals(
     open_deals: DataFrame, bookings: DataFrame, period: Period = REPORTING_QUARTER
 ) -> DataFrame:
-    """Each deal that coverage counts, once per channel of its manager; ``copies`` says how often."""
+    """Each deal that coverage counts, once per channel of its manager; ``copies`` times in all."""
     copies = F.count("*").over(Window.partitionBy("manager"))
     channels = snapshot(manager_channels(bookings).withColumn("copies", copies))
     deals = positive_only(in_period(open_deals, period)).drop("channel_type")

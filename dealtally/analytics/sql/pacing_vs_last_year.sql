@@ -5,7 +5,8 @@ WITH deals AS (
     WHERE region IS NOT NULL AND product IS NOT NULL
         AND (in_quarter OR close_date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30')
 )
-SELECT *, if(last_year_acv > 0, rounded_ratio(cumulative_acv, last_year_acv, 2), NULL) AS growth_ratio
+SELECT *,
+    if(last_year_acv > 0, rounded_ratio(cumulative_acv, last_year_acv, 2), NULL) AS growth_ratio
 FROM (
     SELECT region, product, pacing_day,
         CAST(coalesce(sum(amount) FILTER (day_number <= pacing_day AND in_quarter), 0)

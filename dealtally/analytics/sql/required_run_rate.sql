@@ -2,7 +2,8 @@ WITH goals AS (
     SELECT region, product, channel_type, CAST(sum(amount) AS DECIMAL(28, 2)) AS target
     FROM leaf_targets GROUP BY ALL HAVING sum(amount) > 0
 ), so_far AS (
-    SELECT *, sum(amount) OVER (PARTITION BY region, product, channel_type ORDER BY close_date) AS running
+    SELECT *,
+        sum(amount) OVER (PARTITION BY region, product, channel_type ORDER BY close_date) AS running
     FROM booked_deals WHERE in_quarter AND close_date <= DATE '2025-06-01'
 ), progress AS (
     SELECT region, product, channel_type, target,

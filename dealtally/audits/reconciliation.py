@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.functions.fields import is_label
 from dealtally.functions.money import or_zero, total, total_or_zero
 from dealtally.model import CELL, REPORTING_QUARTER, TOTAL, Period
 from dealtally.operators.cells import closes_in, conform_dimensions, has_whole_cell
-from dealtally.operators.pacing import DAY, last_booking_date, sum_by_day
+from dealtally.operators.pacing import DAY, attach_last_booking, sum_by_day
 from dealtally.operators.rows import stack
 
 # The label that makes a target a subtotal over each dimension.
@@ -93,14 +93,14 @@ def bookings_control_totals(bookings: DataFrame, period: Period = REPORTING_QUAR
     )
     keys = ["bucket", *CELL]
     days = sum_by_day(conform_dimensions(bookings).withColumn("bucket", set_aside), keys)
-    is_shown = F.col(DAY) <= last_booking_date().over(Window.partitionBy(*keys))
+    is_shown = F.col(DAY) <= F.col("last_booking_date")
     bucket = F.coalesce("bucket", F.when(is_shown, "shown").otherwise("after_cutoff"))
 
     every_bucket = bookings.sparkSession.range(1).select(
         F.explode(F.lit(_BUCKETS)).alias("bucket"), F.lit(0).alias("booking_rows")
     )
     return (
-        stack([days.withColumn("bucket", bucket), every_bucket])
+        stack([attach_last_booking(days, keys).withColumn("bucket", bucket), every_bucket])
         .groupBy("bucket")
         .agg(F.sum("booking_rows").alias("row_count"), total_or_zero("daily_acv").alias("amount"))
     )

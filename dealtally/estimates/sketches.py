@@ -67,7 +67,7 @@ def approx_frequent_accounts(history: DataFrame, min_share: float = 0.005) -> Da
     """
     rows = history.select("account_id").dropna()
     (candidates,) = rows.freqItems(["account_id"], support=min_share / 2).first()
-    listed = F.when(F.expr(f"account_id IN ({', '.join(map(str, candidates)) or 'NULL'})"), F.col("account_id"))
+    listed = F.when(F.col("account_id").isin(candidates), F.col("account_id"))
     counts = rows.groupBy(listed.alias("account_id")).agg(F.count("*").alias("estimated_rows"))
     return (
         counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
@@ -79,5 +79,6 @@ def approx_frequent_accounts(history: DataFrame, min_share: float = 0.005) -> Da
 def _buyer_sketches(bookings: DataFrame, *keys: Column | str) -> DataFrame:
     purchases = positive_only(bookings).dropna(subset=["account_id", "close_date"])
     return purchases.groupBy(*keys).agg(
-        F.count("*").alias("booking_rows"), F.hll_sketch_agg("account_id", _HLL_BITS).alias("buyers")
+        F.count("*").alias("booking_rows"),
+        F.hll_sketch_agg("account_id", _HLL_BITS).alias("buyers"),
     )

@@ -64,7 +64,7 @@ def account_family_bookings(accounts: DataFrame, bookings: DataFrame) -> DataFra
 
 
 def renewal_chains(bookings: DataFrame) -> DataFrame:
-    """Each contract from its first deal through all renewals. Deals that run in a loop have none."""
+    """Each contract from its first deal through all renewals. Deals on a loop are in none."""
     newest = latest_bookings(bookings, "renews_opp_id", "net_new_acv_usd", "close_date")
     deals = as_hierarchy(newest, "opp_id", "renews_opp_id")
     return (

@@ -16,5 +16,6 @@ SELECT account_id, root_account_id, depth, count(*) OVER family AS family_size,
     CAST(coalesce(booked, 0) AS DECIMAL(28, 2)) AS own_acv,
     CAST(sum(coalesce(booked, 0)) OVER family AS DECIMAL(28, 2)) AS family_acv
 FROM rooted
-LEFT JOIN (SELECT account_id, sum(amount) AS booked FROM booked_deals GROUP BY ALL) USING (account_id)
+LEFT JOIN (SELECT account_id, sum(amount) AS booked FROM booked_deals GROUP BY ALL)
+    USING (account_id)
 WINDOW family AS (PARTITION BY root_account_id)

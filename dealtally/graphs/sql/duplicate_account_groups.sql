@@ -1,5 +1,6 @@
 WITH RECURSIVE identifiers AS (
-    SELECT account_id, kind, nullif(trim(regexp_replace(lower(text), ' +', ' ', 'g'), ' '), '') AS value
+    SELECT account_id, kind,
+        nullif(trim(regexp_replace(lower(text), ' +', ' ', 'g'), ' '), '') AS value
     FROM accounts UNPIVOT (text FOR kind IN (account_name, web_domain))
 ), links AS (
     SELECT one.account_id AS reached, other.account_id AS neighbour

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.functions.money import total
 from dealtally.model import CELL, REPORTING_QUARTER, Period
 from dealtally.operators import pacing
 from dealtally.operators.cells import conform_dimensions, in_period
 from dealtally.operators.pacing import DAY
 from dealtally.operators.rows import join_groups, stack
 from dealtally.plans.reports import pacing_table
-from dealtally.runtime import snapshot
+from dealtally.runtime import release, snapshot
 from dealtally.sources.stored_tables import KeyedTable, PartitionedTable
 
 _CELL = "region string, product string, channel_type string"
@@ -50,10 +49,11 @@ class IncrementalPacing:
             return
         period = self._period
         arrived = snapshot(pacing.cell_days(in_period(bookings, period)))
-        stored = join_groups(self.table.read(), arrived.select(*CELL), CELL, "left_semi")
-        days = stack([stored, arrived]).groupBy(*CELL, DAY).agg(total("daily_acv").alias("daily_acv"))
+        stored = join_groups(self.table.read(), pacing.active_cells(arrived), CELL, "left_semi")
+        days = pacing.totals_by_day(stack([stored, arrived]), CELL)
         daily = pacing.fill_gaps(days, CELL, period.start, period.end)
         self.table.merge(delivery, pacing_table(daily, self._rates.read(), period))
+        release(arrived)
 
 
 def quarterly_pacing(bookings: DataFrame, periods: DataFrame) -> DataFrame:
@@ -83,6 +83,7 @@ def pacing_backfill(bookings: DataFrame, periods: DataFrame, location: str) -> D
     table.replace_partitions(rows)
     for quarter in emptied:
         table.clear_partition(quarter.period_id)
+    release(rows)
     return table.read()
 
 

@@ -16,7 +16,8 @@ WITH grid AS (
 )
 SELECT period_id, calendar_day, region, product, channel_type, daily_acv,
     CAST(if(max(daily_acv) OVER (cell ORDER BY calendar_day DESC) > 0,
-        sum(daily_acv) OVER (cell ORDER BY calendar_day), NULL) AS DECIMAL(28, 2)) AS cumulative_acv,
+        sum(daily_acv) OVER (cell ORDER BY calendar_day), NULL)
+        AS DECIMAL(28, 2)) AS cumulative_acv,
     pacing_day, CAST(rounded_ratio(pacing_day, length, 3) AS DECIMAL(4, 3)) AS pct_qtr_elapsed
 FROM days
 WINDOW cell AS (PARTITION BY period_id, region, product, channel_type)

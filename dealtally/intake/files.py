@@ -31,13 +31,13 @@ def read_delivered_files(spark: SparkSession, location: str, feed: str) -> DataF
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add what the header tells: ``column_names``, ``missing_columns`` and ``accepted``."""
-    names = F.col("column_names")
-    missing = F.array_except(_required_columns(), F.coalesce(names, F.array()))
+    raw_names = F.col("raw_names")
+    missing = F.array_except(_required_columns(), F.coalesce("column_names", F.array()))
     return (
         files.withColumn("raw_names", csv_text.header_fields(F.col("content")))
-        .withColumn("column_names", column_names(F.col("raw_names"), F.col("feed") == BOOKINGS.name))
+        .withColumn("column_names", column_names(raw_names, F.col("feed") == BOOKINGS.name))
         .withColumn("missing_columns", F.array_join(missing, ","))
-        .withColumn("accepted", F.col("raw_names").isNotNull() & (F.col("missing_columns") == ""))
+        .withColumn("accepted", raw_names.isNotNull() & (F.col("missing_columns") == ""))
     )
 
 

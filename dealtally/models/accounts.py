@@ -80,7 +80,7 @@ def segment_accounts(
     if not moments["customers"]:
         return customers.withColumn("cluster_id", F.lit(0).cast("long"))
 
-    point = [(axis - moments[f"mean_{n}"]) / (moments[f"sd_{n}"] or 1.0) for n, axis in axes.items()]
+    point = [(axes[name] - moments[f"mean_{name}"]) / (moments[f"sd_{name}"] or 1) for name in axes]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(points)
     values = [float(centre[-1]) for centre in model.clusterCenters()]
@@ -107,17 +107,15 @@ def recommend_next_product(bookings: DataFrame, accounts: DataFrame, cutoff: dat
     in_industry = snapshot(owned.groupBy("industry", "product").agg(F.count("*").alias("peers")))
     owners = in_industry.groupBy("product").agg(F.sum("peers").alias("owners"))
     overall = running_totals(owners, [F.desc("owners"), F.asc("product")], place=F.lit(1))
-    by_peers = Window.partitionBy("industry").orderBy(F.desc("peers"), "place")
-    favourites = in_industry.join(overall, "product").withColumn("place", F.row_number().over(by_peers))
+    place = F.row_number().over(Window.partitionBy("industry").orderBy(F.desc("peers"), "place"))
+    favourites = in_industry.join(overall, "product").withColumn("place", place)
 
     peer_choice = _first_unowned(owned, favourites, ["industry"]).select(
         "account_id", F.col("product").alias("peer_choice")
     )
-    return (
-        _first_unowned(owned, overall, [])
-        .join(peer_choice, "account_id", "left")
-        .select("account_id", "owned_products", F.coalesce("peer_choice", "product").alias("product"))
-    )
+    choices = _first_unowned(owned, overall, []).join(peer_choice, "account_id", "left")
+    product = F.coalesce("peer_choice", "product").alias("product")
+    return choices.select("account_id", "owned_products", product)
 
 
 def _first_unowned(owned: DataFrame, ranking: DataFrame, group: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from dealtally.functions.fields import is_label
 from dealtally.functions.money import total
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join, split_by_group_size
-from dealtally.runtime import snapshot
+from dealtally.runtime import release, snapshot
 
 _SHEET = ["division_id", "region"]
 _ENTRY = [*_SHEET, "manager", "product", "forecast_value"]
@@ -56,16 +56,17 @@ def _with_line_sum(
     """Add, as ``name``, the sum of ``value`` in ``source`` for each entry's manager or product."""
     line = [*_SHEET, key]
     sums = source.groupBy(*line).agg(F.sum(value).cast("double").alias(name))
-    return lookup_join(entries, sums, line, "left", salt="product" if key == "manager" else "manager")
+    across = "product" if key == "manager" else "manager"
+    return lookup_join(entries, sums, line, "left", salt=across)
 
 
 def _fit_in_tasks(entries: DataFrame, passes: int) -> DataFrame:
     def fit(sheet: pa.Table) -> pa.Table:
         values = sheet["balanced_value"].to_numpy()
-        margins = [
-            (sheet[key].combine_chunks().dictionary_encode().indices.to_numpy(), sheet[goal].to_numpy())
-            for key, goal in _MARGINS
-        ]
+        margins = []
+        for key, goal in _MARGINS:
+            line_numbers = sheet[key].combine_chunks().dictionary_encode().indices
+            margins.append((line_numbers.to_numpy(), sheet[goal].to_numpy()))
         for _ in range(passes):
             for line, goal in margins:
                 factor = goal / np.bincount(line, weights=values)[line]
@@ -81,5 +82,7 @@ def _fit_by_joins(entries: DataFrame, passes: int) -> DataFrame:
         for key, goal in _MARGINS:
             summed = _with_line_sum(entries, entries, key, "balanced_value", "line_sum")
             scaled = F.col("balanced_value") * F.coalesce(F.try_divide(goal, "line_sum"), F.lit(1))
-            entries = snapshot(summed.withColumn("balanced_value", scaled).drop("line_sum"))
+            rescaled = snapshot(summed.withColumn("balanced_value", scaled).drop("line_sum"))
+            release(entries)
+            entries = rescaled
     return entries.select(*_ENTRY, "balanced_value")

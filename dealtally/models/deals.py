@@ -47,7 +47,7 @@ def predict_deal_win(history: DataFrame, closed_before: date) -> DataFrame:
 
 
 def with_account_traits(deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the customer's ``industry`` and ``size_class``: its segment, or else its staff's scale."""
+    """Add the customer's ``industry`` and ``size_class``: its segment, or else its head count."""
     head_count = F.concat(F.lit("staff 2^"), F.floor(F.log2("employees")).cast("string"))
     size_class = F.coalesce("segment", head_count).alias("size_class")
     traits = accounts.select("account_id", "industry", size_class)
@@ -100,7 +100,8 @@ def predict_deal_channel(
     indirect = F.col("indirect")
     counts = snapshot(
         booked.where(is_training)
-        .groupBy("manager", *_CHANNEL_CONTEXT, (F.col("known_channel") == CHANNEL).alias("indirect"))
+        .withColumn("indirect", F.col("known_channel") == CHANNEL)
+        .groupBy("manager", *_CHANNEL_CONTEXT, "indirect")
         .agg(F.count("*").alias("deals"))
     )
     habits = snapshot(

@@ -29,10 +29,11 @@ def project_quarter_end(
     )
     first, last = (F.trunc(F.lit(day), "quarter") for day in (quarters.start, quarters.end))
     earliest = F.add_months(first, -3 * lookback)
+    every_quarter = F.sequence(earliest, last, F.expr("INTERVAL 3 MONTHS"))
     grid = (
         bookings.sparkSession.range(1)
         .select(F.explode(F.lit(list(SALES_REGIONS))).alias("region"))
-        .withColumn("quarter_start", F.explode(F.sequence(earliest, last, F.expr("INTERVAL 3 MONTHS"))))
+        .withColumn("quarter_start", F.explode(every_quarter))
     )
     early, late = F.col("early_acv"), F.col("booked_acv") - F.col("early_acv")
     past = Window.partitionBy("region").orderBy("quarter_start").rowsBetween(-lookback, -1)
@@ -50,11 +51,12 @@ def project_quarter_end(
     )
 
     company = Window.partitionBy("quarter_start")
-    company_early, company_late = (F.sum(name).over(company) for name in ("usual_early", "usual_late"))
+    company_early = F.sum("usual_early").over(company)
+    company_late = F.sum("usual_late").over(company)
     straight_line = F.datediff(F.add_months("quarter_start", 3), "quarter_start") / early_days - 1
     late_per_early = F.when(company_early > 0, share(company_late, company_early))
     by_pace = early * late_per_early.otherwise(straight_line)
-    to_come = (by_pace + F.coalesce("usual_late", by_pace)) / 2
+    projected = early + (by_pace + F.coalesce("usual_late", by_pace)) / 2
     return history.where(F.col("quarter_start") >= first).select(
-        "region", "quarter_start", "early_acv", "booked_acv", (early + to_come).alias("projected_acv")
+        "region", "quarter_start", "early_acv", "booked_acv", projected.alias("projected_acv")
     )

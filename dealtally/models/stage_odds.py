@@ -11,7 +11,7 @@ from dealtally.model import WON
 from dealtally.operators.history import by_export, is_closed, weekly_records
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join, split_by_group_size
-from dealtally.runtime import measured_snapshot
+from dealtally.runtime import measured_snapshot, release
 
 _ODDS = "product string, stage string, moves bigint, win_probability double"
 _TOLERANCE = 1e-12
@@ -62,14 +62,19 @@ def _solve_by_iteration(moves: DataFrame) -> DataFrame:
     onward = F.when(F.col("next_stage") == WON, 1.0).otherwise(F.zeroifnull("onward"))
     chance = F.zeroifnull(F.try_divide(F.sum(leaving * onward), F.sum(leaving)))
 
-    steps, reached = moves.withColumn("onward", F.lit(0.0)), 0.0
-    while True:
+    def improve(steps: DataFrame) -> tuple[DataFrame, float]:
         stages = steps.groupBy("product", "stage").agg(
             F.sum("moves").alias("moves"), chance.alias("win_probability")
         )
-        odds, measured = measured_snapshot(stages, mass=F.sum("win_probability"))
-        if measured["mass"] - reached <= _TOLERANCE:
-            return odds
-        reached = measured["mass"]
+        stored, measured = measured_snapshot(stages, mass=F.sum("win_probability"))
+        return stored, measured["mass"]
+
+    odds, mass = improve(moves.withColumn("onward", F.lit(0.0)))
+    while True:
         successors = odds.drop("moves").toDF("product", "next_stage", "onward")
         steps = lookup_join(moves, successors, ["product", "next_stage"], "left", salt="stage")
+        better, new_mass = improve(steps)
+        release(odds)
+        if new_mass - mass <= _TOLERANCE:
+            return better
+        odds, mass = better, new_mass

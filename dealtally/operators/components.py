@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import measured_snapshot, snapshot
+from dealtally.runtime import measured_snapshot, release, snapshot
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """``node`` and ``component``, the lowest id that it is connected with, where that is another."""
+    """Each ``node`` that is connected with a lower id, and the lowest such, its ``component``."""
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
-    edges = snapshot(edges.where(high != low).select(high.alias("high"), low.alias("low")).distinct())
+    ordered = edges.where(high != low).select(high.alias("high"), low.alias("low"))
+    edges = snapshot(ordered.distinct())
     while True:
-        edges = snapshot(_large_star(edges))
-        edges, step = measured_snapshot(_small_star(edges), moved=F.bool_or("moved"))
+        lowered = snapshot(_large_star(edges))
+        release(edges)
+        edges, step = measured_snapshot(_small_star(lowered), moved=F.bool_or("moved"))
+        release(lowered)
         if not step["moved"]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -31,7 +34,8 @@ def _lowest_neighbours(edges: DataFrame, as_end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own lowest neighbour."""
-    return lookup_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left", salt="high").select(
+    lowest = _lowest_neighbours(edges, "low")
+    return lookup_join(edges, lowest, ["low"], "left", salt="high").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import measured_snapshot, snapshot
+from dealtally.runtime import measured_snapshot, release, snapshot
 
 
 class Climb(NamedTuple):
@@ -54,7 +54,8 @@ def climb(hierarchy: DataFrame) -> Climb:
             F.struct("ancestor", "depth", "arrived", "lowest").alias("above"),
         )
         finished.append(frontier.where("arrived"))
-        jumped = lookup_join(frontier.where("NOT arrived"), above, ["ancestor"], salt="node").select(
+        climbing = frontier.where("NOT arrived")
+        jumped = lookup_join(climbing, above, ["ancestor"], salt="node").select(
             "node",
             "above.ancestor",
             (F.col("depth") + F.col("above.depth")).alias("depth"),
@@ -115,6 +116,8 @@ def _sum_upwards(tree: DataFrame, columns: Sequence[str]) -> DataFrame:
             lookup_join(linked, above, ["ancestor"], salt="node").select("node", "next"),
         ]
         doubled = stack(parts).groupBy("node").agg(F.max("next").alias("ancestor"), *sums)
-        tree, remaining = measured_snapshot(doubled, links=F.count("ancestor"))
+        doubled, remaining = measured_snapshot(doubled, links=F.count("ancestor"))
+        release(tree)
         if not remaining["links"]:
-            return tree
+            return doubled
+        tree = doubled

@@ -38,17 +38,25 @@ def daily_bookings(bookings: DataFrame, period: Period) -> DataFrame:
     return fill_gaps(cell_days(in_period(bookings, period)), CELL, period.start, period.end)
 
 
-def totals_by_day(daily: DataFrame) -> DataFrame:
-    """Collapse a series per key into one for the whole company."""
-    return daily.groupBy(DAY).agg(total("daily_acv").alias("daily_acv"))
+def active_cells(daily: DataFrame) -> DataFrame:
+    """The cells that have a row, whatever its amount."""
+    return daily.select(*CELL).distinct()
+
+
+def totals_by_day(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sum ``daily_acv`` per day and ``keys``; without keys, for the whole company."""
+    return daily.groupBy(*keys, DAY).agg(total("daily_acv").alias("daily_acv"))
+
+
+def calendar(first_day: Column | date, last_day: Column | date) -> Column:
+    """The days of a range as an array, both ends included; null if it is open or backwards."""
+    first, last = F.lit(first_day), F.lit(last_day)
+    return F.when(first <= last, F.sequence(first, last))
 
 
 def day_grid(rows: DataFrame, first_day: Column | date, last_day: Column | date) -> DataFrame:
-    """Repeat each row for every day of a range; a range that is open or backwards has no days."""
-    first_day, last_day = F.lit(first_day), F.lit(last_day)
-    days = F.when(first_day <= last_day, F.sequence(F.lit(0), F.datediff(last_day, first_day)))
-    numbered = rows.withColumn(DAY, F.explode(days))
-    return numbered.withColumn(DAY, F.date_add(first_day, F.col(DAY)))
+    """Repeat each row for every day of the :func:`calendar`, without a join."""
+    return rows.withColumn(DAY, F.explode(calendar(first_day, last_day)))
 
 
 def period_join(daily: DataFrame, periods: DataFrame) -> DataFrame:
@@ -98,11 +106,17 @@ def last_booking_date() -> Column:
     return F.max(F.when(F.col("daily_acv") > 0, F.col(DAY)))
 
 
+def attach_last_booking(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the key's ``last_booking_date`` to each of its days."""
+    whole_key = Window.partitionBy(*keys)
+    return daily.withColumn("last_booking_date", last_booking_date().over(whole_key))
+
+
 def running_total_to_last_booking(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As :func:`running_total`, but null after the key's last positive day, where a chart ends."""
-    is_charted = F.col(DAY) <= last_booking_date().over(Window.partitionBy(*keys))
-    cumulative = F.when(is_charted, F.col("cumulative_acv"))
-    return running_total(daily, keys).withColumn("cumulative_acv", cumulative)
+    series = attach_last_booking(running_total(daily, keys), keys)
+    charted = F.when(F.col(DAY) <= F.col("last_booking_date"), F.col("cumulative_acv"))
+    return series.withColumn("cumulative_acv", charted).drop("last_booking_date")
 
 
 def period_elapsed(

@@ -27,7 +27,9 @@ def lookup_join(
     key, and only their part of the lookup is repeated.
     """
     keys = list(keys)
-    pieces = None if fits_broadcast(lookup) else _pieces_per_key(rows, keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    pieces = _pieces_per_key(rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     dealt = rows.withColumn("_piece", F.pmod(F.hash(salt), pieces))

@@ -10,7 +10,8 @@ WITH judged AS (
         net_new_acv_usd,
         concat(
             split_part(dq_flag, 'Deal type changed', 1),
-            if(retyped, 'Deal type changed from ''Net New'' to ''Renewal'' due to churn status; ', ''),
+            if(retyped,
+                'Deal type changed from ''Net New'' to ''Renewal'' due to churn status; ', ''),
             if(unmarked, 'ACV is negative, but opportunity is not marked as churn; ', '')
         ) AS dq_flag,
         outcome

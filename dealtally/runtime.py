@@ -4,39 +4,42 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dealtally.sources.filesystem import Folder
+from dealtally.sources.filesystem import TemporaryFolder
 
 T = TypeVar("T")
 
+_SNAPSHOT_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session has no separate executors."""
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach; it is removed when the application ends.
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate data, which ``spark.checkpoint.dir`` names.
 
-    The folder lies under ``spark.checkpoint.dir``. Only a single-process session may leave that
-    unset, since a machine's own temporary folder is neither shared nor safe from node loss.
+    Only a single-process session may leave that unset, since a machine's own temporary folder is
+    neither shared nor safe from the loss of a node.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    folder = Folder(spark, f"{root.rstrip('/')}/dealtally-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    if not root and not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root or tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under the :func:`scratch_root`; it goes when the application ends."""
+    return TemporaryFolder(spark, scratch_root(spark), f"dealtally-{purpose}").path
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
@@ -46,9 +49,18 @@ def snapshot(rows: DataFrame) -> DataFrame:
     the rows, so that it broadcasts them only when they are small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'snapshot')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, scratch_root(spark), "dealtally-snapshot")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _SNAPSHOT_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the space of snapshots that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if frame in _SNAPSHOT_FOLDERS:
+            _SNAPSHOT_FOLDERS.pop(frame).remove()
 
 
 def measured_snapshot(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

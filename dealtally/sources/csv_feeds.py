@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.functions.fields import quoted
+from dealtally.functions.fields import quoted, read_text
 from dealtally.functions.headers import normalize_columns, resolve_duplicate_headers
 from dealtally.operators.ranking import running_totals
+from dealtally.operators.skew import lookup_join
 from dealtally.runtime import measured_snapshot, snapshot
 from dealtally.sources.layouts import BOOKINGS, FeedError, Layout
 
+_log = logging.getLogger(__name__)
+
 _SPLIT = ["_file", "_split_start"]
 
 
@@ -23,7 +27,8 @@ def read_feed(
 
     All files are checked before this returns, so that a load can fail before it replaces
     anything: :class:`FeedError` reports a missing required column, a file with another header,
-    or a record whose values run past the header. Columns outside the layout stay, as text.
+    or a record whose values run past the header. Columns outside the layout stay, as text; so
+    does an id or timestamp column that would lose values in its declared type.
 
     ``multi_line`` allows line breaks in quoted fields, at the price of one task per file. Turn it
     off for very large files without such fields, so that Spark can split them.
@@ -32,37 +37,32 @@ def read_feed(
     names = _table_columns(header, feed)
     feed.require(names)
 
-    lines = _scan_with_positions(spark, location, names, multi_line)
-    splits = _check_splits(lines, header, names)
+    options = {"multiLine": multi_line}
+    if any("\n" in field for field in header):
+        # Spark would take a wrapped header's line break for the line ending; this accepts either.
+        options = {"multiLine": True, "lineSep": "\r\n"}
+    lines = _scan_with_positions(spark, location, names, options)
+    declared = {name: kind for name, kind in feed.types.items() if name in names}
     if "row_index" in names:
-        rows = csv_scan(spark, location, names, multi_line)
+        _, types = _check_splits(lines, header, names, declared)
+        rows = csv_scan(spark, location, names, header=True, **options)
     else:
+        # How files are split depends on the size of the cluster, so positions must be taken once.
+        lines = snapshot(lines)
+        splits, types = _check_splits(lines, header, names, declared)
         rows = _number_records(lines, splits).select("row_index", *map(quoted, names))
-
-    types = feed.types
-    return rows.selectExpr(
-        *(
-            f"try_cast({quoted(name)} AS {types.get(name, 'string')}) AS {quoted(name)}"
-            for name in rows.columns
-        )
-    )
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
-def csv_scan(
-    spark: SparkSession,
-    location: str,
-    names: Sequence[str],
-    multi_line: bool = True,
-    skip_header: bool = True,
-) -> DataFrame:
+def csv_scan(spark: SparkSession, location: str, names: Sequence[str], **options) -> DataFrame:
     """Scan CSV files into the text columns ``names``, by position. Short records get nulls."""
     schema = ", ".join(f"{quoted(name)} string" for name in names)
-    return spark.read.csv(location, schema, header=skip_header, escape='"', multiLine=multi_line)
+    return spark.read.csv(location, schema, escape='"', **options)
 
 
 def _read_header(spark: SparkSession, location: str) -> list[str]:
     first = spark.read.csv(location, escape='"', multiLine=True).first()
-    return [field or "" for field in first or ()]
+    return [(field or "").removesuffix("\r") for field in first or ()]
 
 
 def _table_columns(header: Sequence[str], feed: Layout) -> list[str]:
@@ -77,12 +77,11 @@ def _table_columns(header: Sequence[str], feed: Layout) -> list[str]:
 
 
 def _scan_with_positions(
-    spark: SparkSession, location: str, names: Sequence[str], multi_line: bool
+    spark: SparkSession, location: str, names: Sequence[str], options: Mapping[str, object]
 ) -> DataFrame:
     """Every record, headers too, with its file split and a number that counts up in the split."""
     # With a column left unselected, Spark pads short records instead of treating each as an error.
-    scan = csv_scan(spark, location, [*names, "_overflow", "_unread"], multi_line, False)
-    return scan.select(
+    return csv_scan(spark, location, [*names, "_overflow", "_unread"], **options).select(
         *map(quoted, names),
         "_overflow",
         F.col("_metadata.file_path").alias("_file"),
@@ -91,27 +90,39 @@ def _scan_with_positions(
     )
 
 
-def _check_splits(lines: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Check all records in one pass; give each split's data records and the first one's line."""
+def _check_splits(
+    lines: DataFrame, header: Sequence[str], names: Sequence[str], declared: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Check all records in one pass.
+
+    Returns each split's number of data records with the line of the first, and those of the
+    ``declared`` types that every value fits.
+    """
+    types = {name: kind for name, kind in declared.items() if kind != "string"}
     fields = F.expr("array(" + ", ".join(f"coalesce({quoted(n)}, '')" for n in names) + ")")
-    header_lines = (F.col("_split_start") == 0).cast("long")
+    headers = (F.col("_split_start") == 0).cast("long")
+    checks = {
+        "_other_header": (headers > 0) & F.min_by(fields != F.lit(list(header)), "_line"),
+        "_overlong": F.count("_overflow") > 0,
+    }
+    for name, kind in types.items():
+        checks[name] = F.count(read_text(name)) - headers > F.count(F.col(name).try_cast(kind))
     per_split = lines.groupBy(*_SPLIT).agg(
-        (F.count("*") - header_lines).alias("_records"),
-        (F.min("_line") + header_lines).alias("_first_line"),
-        F.min_by(fields == F.lit(list(header)), "_line").alias("_starts_with_header"),
-        F.count("_overflow").alias("_overlong"),
+        (F.count("*") - headers).alias("_records"),
+        (F.min("_line") + headers).alias("_first_line"),
+        *(failed.alias(check) for check, failed in checks.items()),
     )
-    other_header = (header_lines == 1) & ~F.col("_starts_with_header")
-    splits, faults = measured_snapshot(
-        per_split,
-        other_header=F.min(F.when(other_header, F.col("_file"))),
-        overlong=F.min(F.when(F.col("_overlong") > 0, F.col("_file"))),
-    )
-    if faults["other_header"]:
-        raise FeedError(f"{faults['other_header']} has another header than the rest of its feed")
-    if faults["overlong"]:
-        raise FeedError(f"{faults['overlong']} has a record with more fields than its header")
-    return splits.select(*_SPLIT, "_records", "_first_line")
+    first_faulty_file = {check: F.min(F.when(F.col(check), F.col("_file"))) for check in checks}
+    splits, faulty = measured_snapshot(per_split, **first_faulty_file)
+
+    if faulty["_other_header"]:
+        raise FeedError(f"{faulty['_other_header']} has another header than the rest of its feed")
+    if faulty["_overlong"]:
+        raise FeedError(f"{faulty['_overlong']} has a record with more fields than its header")
+    for name in filter(faulty.get, types):
+        _log.warning("%s stays text: it is not all %s in %s", name, types[name], faulty[name])
+    fitting = {name: kind for name, kind in types.items() if not faulty[name]}
+    return splits.select(*_SPLIT, "_records", "_first_line"), fitting
 
 
 def _number_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def _number_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     offsets = snapshot(running_totals(splits, _SPLIT, _through=F.col("_records")))
     position = F.col("_line") - F.col("_first_line")
     return (
-        lines.join(offsets, _SPLIT)
+        lookup_join(lines, offsets, _SPLIT, salt="_line")
         .where(position >= 0)
         .withColumn("row_index", F.col("_through") - F.col("_records") + position)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path.getFileSystem(settings)
@@ -17,20 +20,32 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._hadoop_path)
-        self._files.deleteOnExit(self._hadoop_path)
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._hadoop_path))
+        if not len(paths):
+            return []
+        # As the one text "{folder/a,folder/b}", a long listing crosses to Python in a single call.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        entries = listing.split(f"{paths[0].getParent().toString()}/")[1:]
+        return sorted(entry[:-1] for entry in entries)
 
     def add_marker(self, name: str) -> None:
         """Create an empty file; this fails if the name is taken."""
         self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder in ``parent``, removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._hadoop_path)
+        self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)

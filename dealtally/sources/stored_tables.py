@@ -23,9 +23,12 @@ class PartitionedTable:
     schema: str
     partition_by: Sequence[str]
 
+    @property
+    def columns(self) -> list[str]:
+        return _no_rows(self.spark, self.schema).columns
+
     def replace_partitions(self, rows: DataFrame) -> None:
-        columns = _no_rows(self.spark, self.schema).columns
-        writer = rows.select(columns).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
     def clear_partition(self, number: int) -> None:

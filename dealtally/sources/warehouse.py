@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
 from collections.abc import Sequence
@@ -27,9 +28,11 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty schema under a new name, whose files lie in scratch space."""
+        """An empty schema under a new name, in scratch space, which ends with the application."""
         warehouse = cls(spark, f"sales_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
         warehouse.create_schema()
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(lambda: SparkSession.getActiveSession() and warehouse._drop_schema())
         return warehouse
 
     def create_schema(self) -> None:
@@ -42,7 +45,7 @@ class Warehouse:
         # A catalog without a metastore forgets the schema between sessions; its tables stay on
         # disk and are dropped only once the catalog knows the schema again.
         self.create_schema()
-        self.spark.sql(f"DROP SCHEMA {quoted(self.schema)} CASCADE")
+        self._drop_schema()
         self.create_schema()
 
     def table_load(self, rows: DataFrame, name: str) -> None:
@@ -80,5 +83,8 @@ class Warehouse:
         finally:
             catalog.setCurrentDatabase(earlier)
 
+    def _drop_schema(self) -> None:
+        self.spark.sql(f"DROP SCHEMA IF EXISTS {quoted(self.schema)} CASCADE")
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.schema)}.{quoted(name)}"

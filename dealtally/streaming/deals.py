@@ -29,8 +29,9 @@ class DedupHistoryStream(StreamJob):
         self.table = self.batch_table("records", _RECORD)
 
     def transform(self, raw_history: DataFrame) -> DataFrame:
-        # Deduplicating by id keeps only the ids in the state.
-        records = read_fields(raw_history, DEAL_HISTORY).select(self.result().columns)
+        columns = [name for name in self.table.columns if name != "batch_id"]
+        records = read_fields(raw_history, DEAL_HISTORY).select(columns)
+        # Only the ids are kept in the state.
         return records.dropDuplicates(["record_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

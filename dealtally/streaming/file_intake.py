@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtally.intake.files import scan_feed_files, with_header, with_record_counts
-from dealtally.runtime import concurrently, snapshot
+from dealtally.runtime import concurrently, release, snapshot
 from dealtally.streaming.job import StreamJob
 
 LOADED = "loaded"
@@ -42,7 +42,8 @@ class FileIntakeStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         files = snapshot(batch.withColumn("batch_id", F.lit(batch_id)))
         status = F.when(~F.col("accepted"), REJECTED).when(F.col("is_new"), LOADED)
-        judged = files.join(snapshot(self._new_files(files, batch_id)), "file_id", "left")
+        new_files = snapshot(self._new_files(files, batch_id))
+        judged = files.join(new_files, "file_id", "left")
         records = scan_feed_files(judged.where("is_new"), keep=["feed", "file_id", "batch_id"])
         outputs = [
             (self.records, records.where("NOT malformed")),
@@ -51,6 +52,7 @@ class FileIntakeStream(StreamJob):
         ]
         concurrently(self.spark, [partial(t.replace_partitions, rows) for t, rows in outputs])
         self.ledger.replace_partitions(judged.withColumn("status", status.otherwise(REPEATED)))
+        release(files, new_files)
 
     def result(self) -> DataFrame:
         """Per feed: what became of its files, and how many records are stored or set aside."""

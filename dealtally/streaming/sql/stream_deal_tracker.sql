@@ -3,7 +3,8 @@ SELECT opp_id, min(export_date) OVER deal AS first_export, export_date AS last_e
     arg_max(stage, progress) OVER deal AS furthest_stage,
     (progress < max(progress) OVER deal) IS TRUE AS fell_back
 FROM (
-    SELECT *, list_position(['Prospect', 'Qualify', 'Propose', 'Negotiate', 'Commit'], stage) AS progress
+    SELECT *,
+        list_position(['Prospect', 'Qualify', 'Propose', 'Negotiate', 'Commit'], stage) AS progress
     FROM typed_history WHERE opp_id IS NOT NULL
 )
 WINDOW deal AS (PARTITION BY opp_id)

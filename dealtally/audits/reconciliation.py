@@ -14,6 +14,8 @@ from dealtally.model import CELL, REPORTING_QUARTER, TOTAL, Period
 from dealtally.operators.cells import closes_in, conform_dimensions, has_whole_cell
 from dealtally.operators.pacing import DAY, attach_last_booking, sum_by_day
 from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
+from dealtally.runtime import snapshot
 
 # The label that makes a target a subtotal over each dimension.
 _SUBTOTAL_LABELS = {"region": "global", "type": "total", "product": "total"}
@@ -71,7 +73,8 @@ def target_subtotal_check(typed_targets: DataFrame) -> DataFrame:
         .drop(*_SUBTOTAL_LABELS)
     )
     subtotals = typed_targets.where(is_subtotal).select("*", *join_keys(labelled.get))
-    matched = subtotals.join(sums, ["division_id", "_region", "_type", "_product"], "left")
+    keys = ["division_id", "_region", "_type", "_product"]
+    matched = lookup_join(subtotals, snapshot(sums), keys, "left", salt="row_index")
     return _with_difference(
         matched.select(
             "row_index",

@@ -56,7 +56,7 @@ def normalize_feed_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def with_record_counts(files: DataFrame) -> DataFrame:
+def _with_record_counts(files: DataFrame) -> DataFrame:
     """Add ``record_count``, and ``malformed_count`` for records that outrun the header."""
 
     def counts(widths: Column) -> Column:
@@ -73,7 +73,7 @@ def with_record_counts(files: DataFrame) -> DataFrame:
 
 def validate_feed_files(files: DataFrame) -> DataFrame:
     """One row per file, saying whether it has its feed's required columns and what it holds."""
-    return with_header(with_record_counts(files)).select(
+    return with_header(_with_record_counts(files)).select(
         "file_id", "feed", "missing_columns", "record_count", "malformed_count", "accepted"
     )
 

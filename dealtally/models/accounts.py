@@ -82,7 +82,8 @@ def segment_accounts(
 
     point = [(axes[name] - moments[f"mean_{name}"]) / (moments[f"sd_{name}"] or 1) for name in axes]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
     values = [float(centre[-1]) for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
     cluster_id = F.array_position(F.lit(by_value), F.col("prediction")) - 1

@@ -1,14 +1,16 @@
-"""Project a quarter's final bookings from its first weeks."""
+"""Where a quarter's bookings will end: from the shape of past quarters, or from its open deals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealtally.functions.money import share, total_or_zero
-from dealtally.model import SALES_REGIONS, Period
-from dealtally.operators.cells import conform_dimensions
+from dealtally.functions.fields import is_label
+from dealtally.functions.money import or_zero, ratio, share, total, total_or_zero
+from dealtally.model import REPORTING_QUARTER, SALES_REGIONS, TOTAL, Period
+from dealtally.operators.cells import conform_dimensions, in_period, positive_only, target_rows
 from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
 
 
 def project_quarter_end(
@@ -60,3 +62,42 @@ def project_quarter_end(
     return history.where(F.col("quarter_start") >= first).select(
         "region", "quarter_start", "early_acv", "booked_acv", projected.alias("projected_acv")
     )
+
+
+def quarter_outlook(
+    bookings: DataFrame,
+    open_deals: DataFrame,
+    targets: DataFrame,
+    stage_odds: DataFrame,
+    period: Period = REPORTING_QUARTER,
+) -> DataFrame:
+    """Per selling region and product: bookings plus the open ACV likely to be won, against target.
+
+    Each open deal that is due in the period and not booked yet is weighted by the
+    ``win_probability`` of its product and stage in ``stage_odds``; without one it counts as 0.
+    """
+    market = ["region", "product"]
+    due = positive_only(in_period(open_deals, period))
+    booked_ids = bookings.groupBy("opp_id").agg(F.lit(True).alias("is_booked"))
+    weighted = (
+        lookup_join(due, booked_ids, ["opp_id"], "left", salt="row_index")
+        .where(F.col("is_booked").isNull())
+        .groupBy(*market, "stage")
+        .agg(total("amount").alias("open_acv"))
+        .join(stage_odds, ["product", "stage"], "left")
+        .withColumn("likely_acv", or_zero(F.col("open_acv") * F.col("win_probability")))
+    )
+    sides = [
+        weighted,
+        in_period(bookings, period).select(*market, F.col("amount").alias("bookings")),
+        target_rows(targets).select(*market, F.col("amount").alias("target")),
+    ]
+    measures = ("bookings", "open_acv", "likely_acv", "target")
+    return (
+        stack(sides)
+        .where(F.col("region").isin(*SALES_REGIONS) & ~is_label("product", "total"))
+        .groupBy(*market)
+        .agg(*(total_or_zero(name).alias(name) for name in measures))
+        .withColumn("outlook", (F.col("bookings") + F.col("likely_acv")).cast(TOTAL))
+        .withColumn("outlook_ratio", ratio("outlook", "target", 2))
+    )

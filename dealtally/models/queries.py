@@ -59,6 +59,13 @@ def project_quarter_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_end.project_quarter_end(SalesFolder(spark, data_dir).bookings, quarters)
 
 
+def quarter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings plus open deals weighted by their stage's odds, against target."""
+    data = SalesFolder(spark, data_dir)
+    odds = stage_odds.stage_win_probability(data.history)
+    return quarter_end.quarter_outlook(data.bookings, data.open_deals, data.targets, odds)
+
+
 def predict_account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's risk of a churn booking in the year from June 2024."""
     data = SalesFolder(spark, data_dir)

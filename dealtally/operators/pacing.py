@@ -62,9 +62,16 @@ def day_grid(rows: DataFrame, first_day: Column | date, last_day: Column | date)
 def period_join(daily: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each day's row with every period whose ``first_day`` to ``last_day`` holds it.
 
-    Listing the days of each period turns the range condition into an equi-join.
+    Listing the years that each period touches turns the range condition into an equi-join.
     """
-    return daily.join(day_grid(periods, F.col("first_day"), F.col("last_day")), DAY)
+    first_day, last_day = F.col("first_day"), F.col("last_day")
+    years = F.explode(F.sequence(F.year(first_day), F.year(last_day)))
+    return (
+        daily.withColumn("_year", F.year(DAY))
+        .join(periods.withColumn("_year", years), "_year")
+        .where(F.col(DAY).between(first_day, last_day))
+        .drop("_year")
+    )
 
 
 def gather_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:

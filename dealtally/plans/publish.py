@@ -78,7 +78,7 @@ def export_dashboard_extracts(tables: Mapping[str, DataFrame], output: str) -> N
     def export(name: str) -> None:
         rows = tables[name]
         absent = {c: F.lit(None).cast("string") for c in EXTRACTS[name] if c not in rows.columns}
-        csv_export(rows.withColumns(absent).select(*EXTRACTS[name]), f"{output}/{name}")
+        csv_export(rows.withColumns(absent).select(*EXTRACTS[name]), output, name)
 
     concurrently(tables["forecast"].sparkSession, [partial(export, name) for name in EXTRACTS])
 

@@ -40,6 +40,13 @@ def dq_issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.store_issue_log(_cleaned_feeds(spark, data_dir), Warehouse.temporary(spark))
 
 
+def dq_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule fires and the value it logs most, by SQL on the stored issue log."""
+    warehouse = Warehouse.temporary(spark)
+    load.store_issue_log(_cleaned_feeds(spark, data_dir), warehouse)
+    return load.issue_summary(warehouse)
+
+
 def reclassify_net_new_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings cleaned under the narrow churn rule, which retypes only negative Net New deals."""
     raw = SalesFolder(spark, data_dir).raw(BOOKINGS)

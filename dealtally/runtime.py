@@ -70,10 +70,15 @@ def measured_snapshot(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, measures.first().asDict()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of the rows, which for a table is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtally.functions.csv_text import split_records
+from dealtally.sources.filesystem import Folder
 
 # A longer extract continues in further files, which a spreadsheet or one task can hold whole.
 RECORDS_PER_FILE = 200_000
 
 
-def csv_export(rows: DataFrame, path: str) -> None:
-    """Replace the extract at ``path``: UTF-8, a header in every file, and ``NULL`` for null.
+def csv_export(rows: DataFrame, output: str, name: str) -> None:
+    """Replace the extract ``<output>/<name>``: UTF-8, a header in every file, ``NULL`` for null.
 
     Empty text is written as nothing, outer spaces stay, and only fields that hold a comma, quote
-    or line break are quoted.
+    or line break are quoted. A folder of that name that is not an earlier extract is refused.
     """
+    path, register = f"{output}/{name}", Folder(rows.sparkSession, f"{output}/_extracts")
+    if name not in register.names():
+        if Folder(rows.sparkSession, path).exists():
+            raise ValueError(f"{path} exists and is not an extract; choose another output folder")
+        register.add_marker(name)
     rows.write.options(
         header=True,
         encoding="UTF-8",

@@ -17,6 +17,8 @@ from dealtally.sources.layouts import BOOKINGS, FeedError, Layout
 
 _log = logging.getLogger(__name__)
 
+# A quote is escaped by doubling it. Without the second option Spark drops NULs in quoted fields.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPLIT = ["_file", "_split_start"]
 
 
@@ -57,11 +59,11 @@ def read_feed(
 def csv_scan(spark: SparkSession, location: str, names: Sequence[str], **options) -> DataFrame:
     """Scan CSV files into the text columns ``names``, by position. Short records get nulls."""
     schema = ", ".join(f"{quoted(name)} string" for name in names)
-    return spark.read.csv(location, schema, escape='"', **options)
+    return spark.read.csv(location, schema, **_QUOTING, **options)
 
 
 def _read_header(spark: SparkSession, location: str) -> list[str]:
-    first = spark.read.csv(location, escape='"', multiLine=True).first()
+    first = spark.read.csv(location, multiLine=True, **_QUOTING).first()
     return [(field or "").removesuffix("\r") for field in first or ()]
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,38 +33,38 @@ class PartitionedTable:
         writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
-    def clear_partition(self, number: int) -> None:
-        """Leave no rows in one partition of a table that is partitioned by a single number."""
+    def clear_partition(self, value: int | date) -> None:
+        """Leave no rows in one partition of a table that is partitioned by a single column."""
         empty = _no_rows(self.spark, self.schema).drop(*self.partition_by)
-        empty.write.parquet(self._partition_path(number), mode="overwrite")
+        empty.write.parquet(self._partition_path(value), mode="overwrite")
 
-    def read_partition(self, number: int) -> DataFrame:
-        """One partition of such a table, without listing the files of the others."""
-        return self._read(self._partition_path(number))
+    def read_partitions(self, values: Iterable[int | date]) -> DataFrame:
+        """The rows with these values in the first partition column, without listing the others."""
+        return self._read(map(self._partition_path, values))
 
     def read(self) -> DataFrame:
-        return self._read(self.path)
+        return self._read([self.path])
 
-    def _read(self, folder: str) -> DataFrame:
-        empty = _no_rows(self.spark, self.schema)
-        if not Folder(self.spark, folder).exists():
-            return empty
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        present = [folder for folder in folders if Folder(self.spark, folder).exists()]
+        if not present:
+            return _no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(folder).select(empty.columns)
+        return reader.parquet(*present).select(self.columns)
 
-    def _partition_path(self, number: int) -> str:
-        (column,) = self.partition_by
-        return f"{self.path}/{column}={number:d}"
+    def _partition_path(self, value: int | date) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
 
 
 class _Commit(NamedTuple):
     number: int
     kind: str
+    attempt: str
     delivery: str
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.delivery}"
+        return f"{self.number:010d}-{self.kind}-{self.attempt}-{self.delivery}"
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,8 @@ class KeyedTable:
 
         live = _since_full_copy(commits)
         is_full = not live or len(live) >= self.rewrite_every
-        commit = _Commit(len(commits), "full" if is_full else "changes", delivery)
+        kind = "full" if is_full else "changes"
+        commit = _Commit(len(commits), kind, uuid.uuid4().hex[:8], delivery)
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
         rows = changes.select(
             *(F.col(f.name).cast(f.dataType) for f in _no_rows(self.spark, self.schema).schema),
@@ -117,22 +120,23 @@ class KeyedTable:
         )
         if is_full:
             rows = self._resolve(rows.unionByName(self._scan(live)) if live else rows)
-        rows.write.parquet(f"{self.path}/{commit.folder}", mode="overwrite")
+        rows.write.parquet(f"{self.path}/{commit.folder}")
         self._markers().add_marker(commit.folder)
         return True
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the current table no longer reads, for a retention job to expire."""
-        commits = self._commits()
-        superseded = commits[: len(commits) - len(_since_full_copy(commits))]
-        return [f"{self.path}/{commit.folder}" for commit in superseded]
+        """The folders from before the last full copy, for a retention job to expire."""
+        live = _since_full_copy(self._commits())
+        oldest_needed = live[0].folder if live else ""
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if "0" < name < oldest_needed]
 
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_applied")
 
     def _commits(self) -> list[_Commit]:
-        parts = (name.split("-", 2) for name in self._markers().names())
-        return [_Commit(int(number), kind, delivery) for number, kind, delivery in parts]
+        parts = (name.split("-", 3) for name in self._markers().names())
+        return [_Commit(int(number), *rest) for number, *rest in parts]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _commit int, _deleted boolean")

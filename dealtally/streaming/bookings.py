@@ -38,7 +38,7 @@ class CleanBookingsStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.bookings.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        stored = self.bookings.read_partition(batch_id)
+        stored = self.bookings.read_partitions([batch_id])
         issues = issue_log({BOOKINGS.name: stored})
         self.issues.replace_partitions(issues.withColumn("batch_id", F.lit(batch_id)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealtally.model import OPEN_STAGES, WON
 from dealtally.operators.cleaning import read_fields
 from dealtally.operators.rows import stack
+from dealtally.runtime import measured_snapshot, release
 from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY
 from dealtally.sources.stored_tables import KeyedTable
 from dealtally.streaming.job import StreamJob, upsert_batch
@@ -22,20 +23,26 @@ _MATCH = """record_id bigint, row_index bigint, opp_id bigint, won_acv decimal(1
 
 
 class DedupHistoryStream(StreamJob):
-    """Append each export record to a typed table once, however much later it is sent again."""
+    """Append each export record to a typed table once, however much later it is sent again.
+
+    The table itself remembers what was seen, so there is no state that grows without end. Copies
+    agree in their export, so a batch is checked only against the stored exports that it touches.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.table = self.batch_table("records", _RECORD)
+        self.table = self.batch_table("records", _RECORD, "export_date")
 
     def transform(self, raw_history: DataFrame) -> DataFrame:
         columns = [name for name in self.table.columns if name != "batch_id"]
-        records = read_fields(raw_history, DEAL_HISTORY).select(columns)
-        # Only the ids are kept in the state.
-        return records.dropDuplicates(["record_id"])
+        return read_fields(raw_history, DEAL_HISTORY).select(columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+        records, touched = measured_snapshot(batch.distinct(), exports=F.collect_set("export_date"))
+        seen = self.table.read_partitions(touched["exports"]).where(F.col("batch_id") < batch_id)
+        unseen = records.join(seen, "record_id", "left_anti")
+        self.table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
+        release(records)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id")

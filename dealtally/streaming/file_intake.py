@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.intake.files import scan_feed_files, with_header, with_record_counts
+from dealtally.intake.files import scan_feed_files, with_header
+from dealtally.operators.rows import stack
 from dealtally.runtime import concurrently, release, snapshot
 from dealtally.streaming.job import StreamJob
 
@@ -16,7 +17,7 @@ REPEATED = "repeated"
 REJECTED = "rejected"
 
 _LEDGER_ENTRY = """file_id bigint, feed string, file_name string, digest string, status string,
-    column_names array<string>, record_count bigint, malformed_count bigint"""
+    column_names array<string>"""
 _RECORD = "feed string, file_id bigint, row_index bigint, fields array<string>"
 _REJECTED_FILE = """file_id bigint, feed string, file_name string, missing_columns string,
     content string"""
@@ -37,7 +38,7 @@ class FileIntakeStream(StreamJob):
         self.rejected_files = self.batch_table("rejected_files", _REJECTED_FILE)
 
     def transform(self, files: DataFrame) -> DataFrame:
-        return with_header(with_record_counts(files)).withColumn("digest", F.sha2("content", 256))
+        return with_header(files).withColumn("digest", F.sha2("content", 256))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         files = snapshot(batch.withColumn("batch_id", F.lit(batch_id)))
@@ -56,17 +57,24 @@ class FileIntakeStream(StreamJob):
 
     def result(self) -> DataFrame:
         """Per feed: what became of its files, and how many records are stored or set aside."""
-        status, malformed = F.col("status"), F.col("malformed_count")
-        loaded = (status == LOADED).cast("long")
-        feeds = self.ledger.read().groupBy("feed")
-        return feeds.agg(
-            F.count("*").alias("files"),
-            F.count_if(status == REJECTED).alias("rejected_files"),
-            F.count_if(status == REPEATED).alias("repeated_files"),
-            F.sum(loaded).alias("loaded_files"),
-            F.sum(loaded * (F.col("record_count") - malformed)).alias("loaded_records"),
-            F.sum(loaded * malformed).alias("malformed_records"),
+        entries = stack(
+            [
+                self.ledger.read().select("feed", F.col("status").alias("kind")),
+                self.records.read().select("feed", F.lit("record").alias("kind")),
+                self.malformed_records.read().select("feed", F.lit("malformed").alias("kind")),
+            ]
         )
+        counted_kinds = {
+            "files": [REJECTED, REPEATED, LOADED],
+            "rejected_files": [REJECTED],
+            "repeated_files": [REPEATED],
+            "loaded_files": [LOADED],
+            "loaded_records": ["record"],
+            "malformed_records": ["malformed"],
+        }
+        counts = (F.count_if(F.col("kind").isin(k)).alias(n) for n, k in counted_kinds.items())
+        # A folder name cannot hold empty text, so a feed without a name is read back as null.
+        return entries.fillna({"feed": ""}).groupBy("feed").agg(*counts)
 
     def _new_files(self, files: DataFrame, batch_id: int) -> DataFrame:
         """The first accepted file of each content that no earlier batch has loaded."""

@@ -36,7 +36,7 @@ def replay(table: DataFrame, layout: Layout, batches: int) -> DataFrame:
     """Stream the rows of a stored raw table in about ``batches`` batches, to backfill a job."""
     spark = table.sparkSession
     folder = f"{scratch_folder(spark, 'replay')}/{layout.name}"
-    rows_per_file = math.ceil(table.count() / batches / max(table.rdd.getNumPartitions(), 1))
+    rows_per_file = math.ceil(table.count() / batches / spark.sparkContext.defaultParallelism)
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(layout.schema).parquet(folder).inputFiles())
     return read_landing(spark, folder, layout, math.ceil(files / batches))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtally.runtime import scratch_folder
+from dealtally.runtime import estimated_bytes, scratch_folder
 from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY, FEED_FILES, OPEN_DEALS, Layout
 from dealtally.sources.sales_folder import SalesFolder
 from dealtally.streaming.bookings import CleanBookingsStream, DailyPacingStream, FailureRateStream
@@ -14,14 +14,16 @@ from dealtally.streaming.file_intake import FileIntakeStream
 from dealtally.streaming.job import StreamJob, replay
 
 _BACKFILL_BATCHES = 3
+_BYTES_PER_STATE_PARTITION = 1 << 30
 
 
 def _backfill(job: StreamJob, data_dir: str, *inputs: Layout) -> DataFrame:
-    """Replay stored tables through a job, with one state partition per split of the input."""
+    """Replay stored tables through a job, with its state partitioned to suit their size."""
     tables = {layout: SalesFolder(job.spark, data_dir).raw(layout) for layout in inputs}
     streams = [replay(table, layout, _BACKFILL_BATCHES) for layout, table in tables.items()]
-    splits = sum(table.rdd.getNumPartitions() for table in tables.values())
-    return job.catch_up(*streams, state_partitions=max(splits, 4))
+    for_size = sum(map(estimated_bytes, tables.values())) // _BYTES_PER_STATE_PARTITION
+    partitions = max(for_size, job.spark.sparkContext.defaultParallelism)
+    return job.catch_up(*streams, state_partitions=partitions)
 
 
 def stream_clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

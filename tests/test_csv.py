@@ -1,5 +1,8 @@
 """Reading feeds from CSV files and writing extracts. The broken files are made up for the test."""
 
+import csv
+import io
+import random
 from datetime import datetime
 
 import pytest
@@ -38,6 +41,15 @@ def test_spreadsheet_export(spark, tmp_path):
     )
 
 
+def test_any_text_is_read_as_it_was_written(spark, tmp_path):
+    chance, text = random.Random(0), io.StringIO()
+    letters = '",\r\n \t\\#\0é🙂'
+    rows = [["".join(chance.choices(letters, k=size)) for size in (1, 2, 3, 9)] for _ in range(500)]
+    csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows(rows)
+    targets = read_feed(spark, folder_of(tmp_path, sheet=HEADER + text.getvalue()), TARGETS)
+    assert_same_rows(targets, [(number, *row) for number, row in enumerate(rows)])
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, multi_line, no_broadcasts):
     def sheet(numbers):
@@ -82,9 +94,17 @@ def test_extract_quotes_only_what_it_must(spark, tmp_path, monkeypatch):
         ("", "a\nb"): ',"a\nb"',
     }
     folder = tmp_path / "extract"
-    csv_extracts.csv_export(spark.range(3), str(folder))
-    csv_extracts.csv_export(spark.createDataFrame(list(lines), "x string, y string"), str(folder))
+    for rows in (spark.range(3), spark.createDataFrame(list(lines), "x string, y string")):
+        csv_extracts.csv_export(rows, str(tmp_path), folder.name)
 
     written = csv_extracts.read_extract_lines(spark, str(folder))
     assert_same_rows(written, [(line,) for line in lines.values()])
     assert all(file.read_bytes().startswith(b"x,y\n") for file in folder.glob("*.csv"))
+
+
+def test_an_extract_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "targets").mkdir()
+    folder_of(tmp_path / "targets", sheet=HEADER)
+    with pytest.raises(ValueError, match="not an extract"):
+        csv_extracts.csv_export(spark.range(3), str(tmp_path), "targets")
+    assert (tmp_path / "targets" / "sheet.csv").exists()

@@ -216,6 +216,29 @@ def test_projection_covers_every_region_and_ignores_what_comes_later(awkward):
     assert_same_rows(again.drop("booked_acv"), projected.drop("booked_acv"))
 
 
+def test_outlook_weights_only_deals_that_are_due_and_not_booked(spark):
+    open_deals = cleaned(
+        spark,
+        OPEN_DEALS,
+        "opp_id stage close_date",
+        (1, "Commit", "6/1/25"),
+        (2, "Commit", "6/1/25"),
+        (None, "Prospect", "6/1/25"),
+        (3, None, "6/1/25"),
+        (4, "Commit", "7/1/25"),
+    )
+    odds = spark.createDataFrame(
+        [("Keel", "Commit", 0.9), ("Keel", "Prospect", 0.2), ("Vane", "Commit", 0.5)],
+        "product string, stage string, win_probability double",
+    )
+    bookings = cleaned(spark, BOOKINGS, "opp_id", (1,), (None,))
+    targets = cleaned(spark, TARGETS, "region net_new_acv_target", ("AMER", "400"), ("EMEA", "0"))
+    assert_same_rows(
+        quarter_end.quarter_outlook(bookings, open_deals, targets, odds).drop("product"),
+        [("AMER", 200, 300, 110, 400, 310, Decimal("0.78")), ("EMEA", 0, 0, 0, 0, 0, None)],
+    )
+
+
 def test_segments_are_tight(sample):
     customers = result(queries.segment_accounts, sample)
     expected = sql_rows(
@@ -236,9 +259,10 @@ def test_segments_are_tight(sample):
     assert list(means[:, 2]) == sorted(means[:, 2])
 
 
-def test_equal_customers_share_a_segment(spark):
-    bookings = cleaned(spark, BOOKINGS, "account_id", (1,), (2,), (3,))
-    assert tuples(accounts.segment_accounts(bookings), "cluster_id") == [(0,)] * 3
+@pytest.mark.parametrize("customers", [1, 3])
+def test_equal_customers_share_a_segment(spark, customers):
+    bookings = cleaned(spark, BOOKINGS, "account_id", *zip(range(customers)))
+    assert tuples(accounts.segment_accounts(bookings), "cluster_id") == [(0,)] * customers
 
 
 def purchases(data, condition):

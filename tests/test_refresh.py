@@ -44,6 +44,7 @@ AMER,Total,Keel,"$2,000"
 AMER,Channel,Keel,$0
 """,
 }
+DERBY_CLASS = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 LOADED = [
     ("bookings", 2, 1, 800),
     ("forecast", 2, 0, 3000),
@@ -183,7 +184,7 @@ def test_refresh_command(feeds, warehouse, tmp_path, capsys):
 def test_load_database_command(spark, feeds, tmp_path):
     with embedded_database(spark, "sales") as database:
         options = tmp_path / "jdbc.json"
-        options.write_text(json.dumps(database.options))
+        options.write_text(json.dumps({**database.options, "driver": DERBY_CLASS}))
         cli.main(["load-database", *feed_flags(feeds), "--schema=sales", f"--jdbc={options}"])
         assert database.table("dq_issues_log").count() == 5
 

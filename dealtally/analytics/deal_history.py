@@ -6,7 +6,7 @@ row per export.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.functions.money import or_zero, ratio, total
@@ -27,19 +27,15 @@ def open_deal_waterfall(history: DataFrame, period: Period = REPORTING_QUARTER)
         closes_in(period).eqNullSafe(True).alias("due"),
         F.coalesce(_open_amount(period), F.lit(0)).alias("value"),
     )
-    # At most one row per calendar day, so it fits one task and can be broadcast.
-    exports = history.select("export_date").distinct()
-    calendar = exports.select(
-        "export_date",
-        F.lag("export_date").over(Window.orderBy("export_date")).alias("export_before"),
-        F.lead("export_date").over(Window.orderBy("export_date")).alias("export_after"),
-    )
+    # At most one value per calendar day, whatever the size of the history.
+    (dates,) = history.agg(F.sort_array(F.collect_set("export_date"))).first()
+    exports = F.lit(dates).cast("array<date>")
 
-    deal = by_export()
-    steps = records.join(F.broadcast(calendar), "export_date").withColumns(
+    deal, week = by_export(), F.col("week")
+    steps = records.withColumn("week", F.array_position(exports, F.col("export_date"))).withColumns(
         {
-            "was_listed": F.lag("export_date").over(deal).eqNullSafe(F.col("export_before")),
-            "stays_listed": F.lead("export_date").over(deal).eqNullSafe(F.col("export_after")),
+            "was_listed": F.lag(week).over(deal).eqNullSafe(week - 1),
+            "stays_listed": F.lead(week).over(deal).eqNullSafe(week + 1),
             "was_due": F.lag("due").over(deal),
             "old_value": F.lag("value").over(deal),
         }
@@ -52,17 +48,20 @@ def open_deal_waterfall(history: DataFrame, period: Period = REPORTING_QUARTER)
         .when(~F.col("was_due"), "pulled_in")
         .otherwise("resized")
     )
-    # The first export has no old values, which leaves its changes null.
-    change = F.col("value") - F.when(F.col("was_listed"), F.col("old_value")).otherwise(0)
-    arrival = F.struct("export_date", movement.alias("movement"), change.alias("change"))
+    old_value = F.when(F.col("was_listed"), F.col("old_value")).otherwise(0)
+    arrival = F.struct(
+        F.when(week > 1, F.col("export_date")).alias("export_date"),
+        movement.alias("movement"),
+        (F.col("value") - old_value).alias("change"),
+    )
     departure = F.struct(
-        F.col("export_after").alias("export_date"),
+        F.when(~F.col("stays_listed"), F.get(exports, week.cast("int"))).alias("export_date"),
         F.lit("dropped").alias("movement"),
-        F.when(~F.col("stays_listed"), -F.col("value")).alias("change"),
+        (-F.col("value")).alias("change"),
     )
     return (
         steps.select(F.inline(F.array(arrival, departure)))
-        .where(F.col("change") != 0)
+        .where(F.col("export_date").isNotNull() & (F.col("change") != 0))
         .groupBy("export_date", "movement")
         .agg(F.count("*").alias("deals"), total("change").alias("acv_change"))
     )

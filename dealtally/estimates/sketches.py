@@ -9,6 +9,7 @@ from dealtally.model import AMOUNT, CELL
 from dealtally.operators.cells import positive_only, with_global_rollup
 from dealtally.operators.pacing import DAY
 from dealtally.operators.rows import stack
+from dealtally.runtime import measured_snapshot
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_BITS = 15
@@ -68,9 +69,12 @@ def approx_frequent_accounts(history: DataFrame, min_share: float = 0.005) -> Da
     rows = history.select("account_id").dropna()
     (candidates,) = rows.freqItems(["account_id"], support=min_share / 2).first()
     listed = F.when(F.col("account_id").isin(candidates), F.col("account_id"))
-    counts = rows.groupBy(listed.alias("account_id")).agg(F.count("*").alias("estimated_rows"))
+    counts, whole = measured_snapshot(
+        rows.groupBy(listed.alias("account_id")).agg(F.count("*").alias("estimated_rows")),
+        rows=F.sum("estimated_rows"),
+    )
     return (
-        counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+        counts.withColumn("total_rows", F.lit(whole["rows"]).cast("long"))
         .where(F.col("estimated_rows") > F.col("total_rows") * min_share)
         .dropna()
     )

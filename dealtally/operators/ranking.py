@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from dealtally.runtime import snapshot
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **addends: Column) -> DataFrame:
-    """Add, for each named addend, its sum over all rows up to this one. ``order`` has no ties.
+    """Add the running sum of each addend, which is never null, in an ``order`` without ties.
 
     The rows are cut into ranges of the order and summed within each range; each range then starts
     from the totals of those before it. The cut is stored, because it comes from a sample and
@@ -20,11 +22,14 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **addends: Co
     """
     ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
-    # One row per shuffle partition, whatever the size of the table.
     totals = ranged.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in addends.items()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in addends]
-    offsets = totals.select("_range", F.struct(*starts).alias("_start"))
+    # One row per shuffle partition, whatever the size of the table.
+    per_range = totals.toArrow().sort_by("_range")
+    starts = per_range.to_pydict()
+    for name in addends:
+        starts[name] = list(accumulate(starts[name], initial=0))[:-1]
+    offsets = rows.sparkSession.createDataFrame(pa.table(starts, schema=per_range.schema))
+    offsets = offsets.select("_range", F.struct(*addends).alias("_start"))
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.col("_start")[name] + F.sum(v).over(so_far) for name, v in addends.items()}

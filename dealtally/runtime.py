@@ -63,7 +63,7 @@ def release(*frames: DataFrame) -> None:
             _SNAPSHOT_FOLDERS.pop(frame).remove()
 
 
-def measured_snapshot(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def measured_snapshot(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Take a :func:`snapshot`, and evaluate the named aggregates on what was stored."""
     stored = snapshot(rows)
     measures = stored.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))

@@ -17,6 +17,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path.getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, such as ``hdfs://cluster/data``."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -26,11 +31,9 @@ class Folder:
             return []
         apache = self._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._hadoop_path))
-        if not len(paths):
-            return []
         # As the one text "{folder/a,folder/b}", a long listing crosses to Python in a single call.
         listing = apache.commons.lang3.ArrayUtils.toString(paths)
-        entries = listing.split(f"{paths[0].getParent().toString()}/")[1:]
+        entries = listing.split(f"{paths[0].getParent().toString()}/")[1:] if len(paths) else []
         return sorted(entry[:-1] for entry in entries)
 
     def add_marker(self, name: str) -> None:

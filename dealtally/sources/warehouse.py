@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtally.functions.fields import quoted, sql_text
 from dealtally.runtime import scratch_folder
+from dealtally.sources.filesystem import Folder
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,11 @@ class Warehouse:
 
     def create_schema(self) -> None:
         """Create the schema unless it exists."""
-        location = f" LOCATION {sql_text(f'{self.root}/{self.schema}.db')}" if self.root else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)}{location}")
+        statement = f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)}"
+        if self.root:
+            folder = Folder(self.spark, f"{self.root}/{self.schema}.db")
+            statement += f" LOCATION {sql_text(folder.uri)}"
+        self.spark.sql(statement)
 
     def schema_refresh(self) -> None:
         """Drop the schema with all that is in it, and create it again, empty."""

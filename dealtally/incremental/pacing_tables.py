@@ -35,7 +35,7 @@ class IncrementalPacing:
 
     def set_plan(self, forecast: DataFrame, targets: DataFrame) -> None:
         """Store the daily rates of the cleaned plan. The first plan stays for the whole period."""
-        self._rates.merge("plan", pacing.daily_plan_rates(forecast, targets, self._period))
+        self._rates.merge("plan", pacing.daily_rates(forecast, targets, self._period))
 
     def fold_in(self, delivery: str, bookings: DataFrame) -> None:
         """Add a delivery of cleaned bookings, unless one of that name was added before.

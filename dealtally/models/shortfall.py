@@ -41,6 +41,7 @@ def explain_target_shortfall(
         target=F.zeroifnull(F.sum("target")),
         bookings=F.zeroifnull(F.sum("bookings")).cast("double"),
     )
+    whole_shortfall = F.lit(left["target"] - left["bookings"]).cast(TOTAL)
     unexplained, found = leaves, []
     while len(found) < slices and left["target"] > 0:
         worst = _worst_slice(unexplained, attainment=left["bookings"] / left["target"])
@@ -56,6 +57,7 @@ def explain_target_shortfall(
         leaves.groupBy(F.coalesce(*labels, _label(len(found) + 1, None)).alias("slice"))
         .agg(*(total(name).alias(name) for name in ("target", "bookings", "open_acv")))
         .select("slice.*", "target", "bookings", shortfall.alias("shortfall"), "open_acv")
+        .withColumn("shortfall_share", ratio("shortfall", whole_shortfall, 3))
         .withColumn("booked_ratio", ratio("bookings", "target", 2))
         .withColumn("coverage_ratio", ratio("open_acv", "shortfall", 2))
         .orderBy("slice_rank")

@@ -34,7 +34,9 @@ def as_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     links = snapshot(rows.withColumnsRenamed({node: "node", parent: "parent"}))
     known = links.select(F.col("node").alias("parent"), F.col("node").alias("known_parent"))
     checked = lookup_join(links, known, ["parent"], "left", salt="node")
-    return snapshot(checked.drop("parent").withColumnRenamed("known_parent", "parent"))
+    hierarchy = snapshot(checked.drop("parent").withColumnRenamed("known_parent", "parent"))
+    release(links)
+    return hierarchy
 
 
 def climb(hierarchy: DataFrame) -> Climb:

@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dealtally.functions.fields import is_label
 from dealtally.functions.money import or_zero, ratio, total
-from dealtally.model import CELL, DIRECT, TOTAL, Period
-from dealtally.operators.cells import has_whole_cell, in_period, leaf_targets, manager_forecasts
+from dealtally.model import CELL, DIRECT, GLOBAL, TOTAL, Period
+from dealtally.operators.cells import has_whole_cell, in_period, manager_forecasts, target_rows
 from dealtally.operators.rows import stack
 
 DAY = "calendar_day"
@@ -148,17 +149,23 @@ def daily_forecast_rate(forecast: DataFrame, period: Period) -> DataFrame:
 
 
 def daily_target_rate(targets: DataFrame, period: Period) -> DataFrame:
-    """Each cell's target spread evenly over the period."""
-    return _daily_rate(leaf_targets(targets), period, "target_value")
+    """Each region's targets spread evenly over the period, under whatever product they name."""
+    regional = target_rows(targets).where(~is_label("region", GLOBAL) & has_whole_cell())
+    return _daily_rate(regional, period, "target_value")
 
 
-def daily_plan_rates(forecast: DataFrame, targets: DataFrame, period: Period) -> DataFrame:
-    """Both daily rates for every cell that has a forecast or a target."""
+def daily_rates(forecast: DataFrame, targets: DataFrame, period: Period) -> DataFrame:
+    """Both daily rates side by side, as pacing looks them up for its cells."""
     rates = stack([daily_forecast_rate(forecast, period), daily_target_rate(targets, period)])
     return rates.groupBy(*CELL).agg(
         F.max("forecast_value").alias("forecast_value"), F.max("target_value").alias("target_value")
     )
 
 
+def daily_plan_rates(forecast: DataFrame, targets: DataFrame, period: Period) -> DataFrame:
+    """The :func:`daily_rates` of every planned cell, without the targets' product subtotals."""
+    return daily_rates(forecast, targets, period).where(~is_label("product", "total"))
+
+
 def _daily_rate(rows: DataFrame, period: Period, name: str) -> DataFrame:
     return rows.groupBy(*CELL).agg(ratio(total("amount"), period.days, 3).alias(name))

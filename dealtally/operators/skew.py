@@ -57,8 +57,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of pieces that a key needs; None if no key is hot."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    piece_size = max(sum(sizes.values()) * _MAX_SHARE, _SMALL_PIECE)
+    weights = rows.select(bucket.alias("bucket")).rollup("bucket").count()
+    sizes = dict(weights.where(F.col("count") > _SMALL_PIECE).collect())
+    all_rows = sizes.pop(None, 0)
+    piece_size = max(all_rows * _MAX_SHARE, _SMALL_PIECE)
     hot = [f"{b}, {math.ceil(size / piece_size)}" for b, size in sizes.items() if size > piece_size]
     if not hot:
         return None

@@ -60,7 +60,7 @@ def daily_pacing(
     period: Period = REPORTING_QUARTER,
 ) -> DataFrame:
     """Daily and cumulative bookings of every active cell, beside its flat daily plan rates."""
-    rates = pacing.daily_plan_rates(forecast, targets, period)
+    rates = pacing.daily_rates(forecast, targets, period)
     return pacing_table(pacing.daily_bookings(bookings, period), rates, period)
 
 

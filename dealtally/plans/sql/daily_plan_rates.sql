@@ -1,9 +1,3 @@
-SELECT region, product, channel_type, rounded_ratio(forecast, 91, 3) AS forecast_value,
-    rounded_ratio(target, 91, 3) AS target_value
-FROM (
-    SELECT region, product, 'Direct' AS channel_type, sum(amount) AS forecast
-    FROM manager_forecasts WHERE region IS NOT NULL GROUP BY ALL
-)
-FULL JOIN (
-    SELECT region, product, channel_type, sum(amount) AS target FROM leaf_targets GROUP BY ALL
-) USING (region, product, channel_type)
+SELECT *
+FROM daily_rates
+WHERE region IS NOT NULL AND lower(product) <> 'total' AND channel_type IS NOT NULL

@@ -125,6 +125,14 @@ def test_a_cell_with_a_null_key_has_days_but_no_money(spark, forecast, targets):
     assert tuples(reports.pacing_rollup(bookings), "cumulative_acv") == [(0,)] * 91
 
 
+def test_pacing_takes_any_regional_target_that_a_booking_names(spark, forecast):
+    labels = [("AMER", "Total"), ("GLOBAL", "Keel")]
+    bookings = cleaned(spark, BOOKINGS, "reporting_region product_flag", *labels)
+    targets = cleaned(spark, TARGETS, "region product", *labels)
+    rates = reports.daily_pacing(bookings, forecast, targets).select("region", "target_value")
+    assert_same_rows(rates.distinct(), [("AMER", D("1.099")), ("GLOBAL", None)])
+
+
 def test_rates_follow_the_length_of_the_period(bookings, forecast, targets):
     spring = Period(date(2025, 3, 1), date(2025, 5, 31))
     pacing = reports.daily_pacing(bookings, forecast, targets, spring).where("region = 'EMEA'")

@@ -113,6 +113,8 @@ def required_run_rate(
 
     Bookings count up to the day before ``today``, which is the first of the remaining days.
     """
+    if today > period.end:
+        raise ValueError(f"no days are left of the period on {today}")
     days_left = Period(max(today, period.start), period.end).days
     goals = leaf_targets(targets).groupBy(*CELL).agg(total("amount").alias("target"))
     so_far = in_period(bookings, period).where(F.col("close_date") < today)

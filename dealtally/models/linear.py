@@ -62,7 +62,7 @@ def fit_mean(examples: DataFrame, features: Sequence[str], value: Column) -> Sco
 
 def in_steps(number: Column, step: float) -> Column:
     """A numeric feature rounded to multiples of ``step``, so that more examples are equal."""
-    return F.round(number / step) * step
+    return F.rint(number / step) * step
 
 
 def _featureless(like: DataFrame, labels: list[float], weight: float) -> DataFrame:

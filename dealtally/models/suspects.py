@@ -51,7 +51,7 @@ def flag_suspect_bookings(
         deals = lookup_join(deals, norm, norm.columns[:-1], "left", salt="row_index")
 
     signals = (
-        F.struct(F.round(f"odd_{reason}", 3).alias("surprise"), F.lit(reason).alias("reason"))
+        F.struct(F.col(f"odd_{reason}").alias("surprise"), F.lit(reason).alias("reason"))
         for reason in ("amount", "region", "channel", "product", "dates")
     )
     suspects = snapshot(
@@ -63,7 +63,7 @@ def flag_suspect_bookings(
             F.col("amount").alias("net_new_acv_usd"),
             F.round("expected_acv", 2).alias("expected_acv"),
             "oddest.reason",
-            "oddest.surprise",
+            F.round("oddest.surprise", 3).alias("surprise"),
         )
     )
     return running_totals(suspects, [F.desc("surprise"), F.asc("row_index")], suspect_rank=F.lit(1))

@@ -5,5 +5,5 @@ SELECT calendar_day, region, product, channel_type, daily_acv, forecast_value, t
     pacing_day, CAST(rounded_ratio(pacing_day, 91, 3) AS DECIMAL(4, 3)) AS pct_qtr_elapsed
 FROM daily_bookings
 JOIN quarter_days USING (calendar_day)
-LEFT JOIN daily_plan_rates USING (region, product, channel_type)
+LEFT JOIN daily_rates USING (region, product, channel_type)
 WINDOW cell AS (PARTITION BY region, product, channel_type)

@@ -39,7 +39,7 @@ class BookedDeals:
         if delivery in self.table.applied():
             return
         rows = clean_bookings(raw_bookings).withColumn("delivery", F.lit(delivery))
-        self.quarantine.replace_partitions(rows.where(F.col("opp_id").isNull()))
+        self.quarantine.replace_partitions(_without_deal(rows))
         self.table.merge(delivery, rows.where(F.col("opp_id").isNotNull()))
 
 
@@ -72,9 +72,14 @@ class CurrentOpenDeals:
         if applied and pending and pending[0] < applied[-1]:
             raise ValueError(f"the export of {pending[0]} is older than the last one applied")
 
-        self.quarantine.replace_partitions(records.where(F.col("opp_id").isNull()))
+        self.quarantine.replace_partitions(_without_deal(records))
         deals = records.where(F.col("opp_id").isNotNull())
         for day in pending:
             export = deals.where(F.col("export_date") == day)
             self.table.merge(day.isoformat(), export, delete_if=is_closed())
         return pending
+
+
+def _without_deal(rows: DataFrame) -> DataFrame:
+    """The rows that name no deal, regrouped so that they do not make a tiny file per task."""
+    return rows.where(F.col("opp_id").isNull()).hint("rebalance")

@@ -39,11 +39,13 @@ def ingest_booking_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     tables, so that the sender can be told what to deliver again.
     """
     checked = with_header(files.where(F.col("feed") == BOOKINGS.name))
-    accepted, rejected = checked.where("accepted"), checked.where("NOT accepted")
+    accepted = checked.where("accepted")
+    rejected = checked.where("NOT accepted").select("file_id", "file_name", "missing_columns")
+    malformed = scan_feed_files(accepted).where("malformed").drop("malformed")
     tables = {
         INGESTED_BOOKINGS: clean_bookings(named_records(accepted, _INGESTED_COLUMNS)),
-        REJECTED_FILES: rejected.select("file_id", "file_name", "missing_columns"),
-        MALFORMED_RECORDS: scan_feed_files(accepted).where("malformed").drop("malformed"),
+        REJECTED_FILES: rejected.hint("rebalance"),
+        MALFORMED_RECORDS: malformed.hint("rebalance"),
     }
     warehouse.create_schema()
     writes = [partial(warehouse.materialize, rows, name) for name, rows in tables.items()]

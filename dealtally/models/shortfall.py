@@ -19,6 +19,8 @@ from dealtally.runtime import measured_snapshot, snapshot
 UNKNOWN = "(unknown)"
 _MARKET = ["region", "product"]
 _DIMENSIONS = [*_MARKET, "manager", "segment"]
+# Added to a slice's share of the target, so that one without a target has a finite score.
+_MIN_WEIGHT = 0.01
 
 
 def explain_target_shortfall(
@@ -43,8 +45,8 @@ def explain_target_shortfall(
     )
     whole_shortfall = F.lit(left["target"] - left["bookings"]).cast(TOTAL)
     unexplained, found = leaves, []
-    while len(found) < slices and left["target"] > 0:
-        worst = _worst_slice(unexplained, attainment=left["bookings"] / left["target"])
+    while len(found) < slices and left["target"] >= 0.01:
+        worst = _worst_slice(unexplained, **left)
         if worst is None:
             break
         found.append(worst)
@@ -103,9 +105,16 @@ def _targeted_leaves(
     )
 
 
-def _worst_slice(leaves: DataFrame, attainment: float) -> Row | None:
-    """The slice that is furthest below ``attainment``; of equal ones, the simplest."""
-    excess = F.round(F.col("target") * min(attainment, 1.0) - F.col("bookings"), 2)
+def _worst_slice(leaves: DataFrame, target: float, bookings: float) -> Row | None:
+    """The lagging slice that explains most of the spread in attainment; of equals, the simplest.
+
+    This is the measure by which a regression tree splits: of two slices with the same excess, it
+    prefers the smaller, where the lag is deeper.
+    """
+    excess = F.rint((F.col("target") * min(bookings / target, 1.0) - F.col("bookings")) * 100) / 100
+    weight = F.col("target") / target
+    # In single precision, slices that differ only in the order of their sums compare as equal.
+    explained = (F.col("excess") / F.sqrt(weight * (1 - weight) + _MIN_WEIGHT)).cast("float")
     fixed_dimensions = sum(F.col(name).isNotNull().cast("int") for name in _DIMENSIONS)
     sums = (F.sum(F.col(name).cast("double")).alias(name) for name in ("target", "bookings"))
     return (
@@ -114,7 +123,7 @@ def _worst_slice(leaves: DataFrame, attainment: float) -> Row | None:
         .agg(*sums)
         .withColumn("excess", excess)
         .where((F.col("excess") > 0) & (fixed_dimensions > 0))
-        .orderBy(F.desc("excess"), fixed_dimensions, *_DIMENSIONS)
+        .orderBy(explained.desc(), fixed_dimensions, *_DIMENSIONS)
         .first()
     )
 

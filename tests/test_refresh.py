@@ -86,7 +86,7 @@ def test_a_load_replaces_all_that_was_in_the_schema(spark, feeds, warehouse):
     assert_same_rows(load.load_all_feeds(feeds, warehouse), LOADED)
 
     warehouse.materialize(spark.range(3), "leftover")
-    assert_same_rows(load.load_all_feeds(feeds, warehouse), LOADED)
+    assert_same_rows(load.load_all_feeds(replace(feeds, multi_line=False), warehouse), LOADED)
     tables = {table.name for table in spark.catalog.listTables(warehouse.schema)}
     assert tables == {name for name, *_ in LOADED}
     assert Path(feeds.bookings).exists()

@@ -13,6 +13,15 @@ from dealtally.operators.pacing import DAY, days_so_far, last_booking_date, peri
 _CONTRACT_DAYS = 365
 # The bit that marks each dimension of the cube as summed over.
 _CUBE_BITS = {"region": 8, "product": 4, "channel_type": 2, "outcome": 1}
+# Every subset of those dimensions is the beginning of one of these orders.
+_CUBE_ORDERS = (
+    ("region", "product", "channel_type", "outcome"),
+    ("product", "channel_type", "outcome"),
+    ("channel_type", "outcome", "region"),
+    ("outcome", "region", "product"),
+    ("region", "channel_type"),
+    ("product", "outcome"),
+)
 
 
 def bookings_by_cell(bookings: DataFrame, period: Period = REPORTING_QUARTER) -> DataFrame:
@@ -41,33 +50,48 @@ def bookings_by_period(bookings: DataFrame, periods: DataFrame) -> DataFrame:
 def bookings_cube(bookings: DataFrame) -> DataFrame:
     """Quarterly bookings and distinct accounts for all 16 subsets of the four dimensions.
 
-    Rows are first reduced to one per account and combination. An account's rows are then brought
-    together, so that the 16-fold expansion is made distinct where it arises and is never shuffled.
+    A plain cube with a distinct count would shuffle every account 16 times. Here one row of each
+    account is marked to stand for it in each subset, which makes the count a sum; only the small
+    table of those sums is expanded.
     """
-    sums = [F.sum("booking_rows").alias("booking_rows"), total("net_acv").alias("net_acv")]
     per_account = (
         conform_dimensions(bookings)
         .groupBy(F.trunc("close_date", "quarter").alias("quarter_start"), "account_id", *_CUBE_BITS)
         .agg(F.count("*").alias("booking_rows"), total("amount").alias("net_acv"))
         .where(F.col("quarter_start").isNotNull())
-        .repartition("quarter_start", "account_id")
     )
-    subset = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sum(_CUBE_BITS.values()))))
-    masked = {
-        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+    marks = _account_marks()
+    sums = [F.sum("booking_rows").alias("booking_rows"), total("net_acv").alias("net_acv")]
+    finest = (
+        per_account.withColumns(marks)
+        .groupBy("quarter_start", *_CUBE_BITS)
+        .agg(*sums, F.array(*map(F.count_if, marks)).alias("marked"))
+    )
+    masked = [
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in _CUBE_BITS.items()
-    }
-    keys = ["quarter_start", "rolled_up", *_CUBE_BITS]
+    ]
     return (
-        per_account.withColumn("rolled_up", subset)
-        .withColumns(masked)
-        .groupBy(*keys, "account_id")
-        .agg(*sums)
-        .groupBy(*keys)
-        .agg(*sums, F.count("account_id").alias("accounts"))
+        finest.select("*", F.posexplode("marked").alias("rolled_up", "accounts"))
+        .groupBy("quarter_start", F.col("rolled_up").cast("long").alias("rolled_up"), *masked)
+        .agg(*sums, F.sum("accounts").alias("accounts"))
     )
 
 
+def _account_marks() -> dict[str, Column]:
+    """Per subset, in the order of their bits: is this the account's first row with its values?"""
+    marks = {}
+    for order in _CUBE_ORDERS:
+        account = Window.partitionBy("quarter_start", "account_id").orderBy(*order)
+        is_first, rolled_up = F.row_number().over(account) == 1, sum(_CUBE_BITS.values())
+        marks.setdefault(rolled_up, is_first)
+        for name in order:
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(account))
+            rolled_up -= _CUBE_BITS[name]
+            marks.setdefault(rolled_up, is_first)
+    return {f"mark_{bits}": marks[bits] & F.col("account_id").isNotNull() for bits in sorted(marks)}
+
+
 def monthly_acv_bridge(bookings: DataFrame) -> DataFrame:
     """Each month's walk from opening to closing ACV through new business, expansion and churn."""
     amount = F.col("amount")

@@ -18,7 +18,7 @@ from dealtally.plans.publish import refresh_and_report
 from dealtally.sources.database import Database
 from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY, FEED_FILES, FEEDS
 from dealtally.sources.warehouse import Warehouse
-from dealtally.streaming import bookings, deals, file_intake
+from dealtally.streaming import bookings, deals, file_intake, won_deals
 from dealtally.streaming.job import read_landing
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -34,7 +34,7 @@ _STREAMS = {
     "failure-rate": (bookings.FailureRateStream, [BOOKINGS]),
     "dedup-history": (deals.DedupHistoryStream, [DEAL_HISTORY]),
     "deal-tracker": (deals.DealTrackerStream, [DEAL_HISTORY]),
-    "won-deals": (deals.WonDealMatchingStream, [DEAL_HISTORY, BOOKINGS]),
+    "won-deals": (won_deals.WonDealMatchingStream, [DEAL_HISTORY, BOOKINGS]),
     "file-intake": (file_intake.FileIntakeStream, [FEED_FILES]),
 }
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.model import OPEN_STAGES, WON
+from dealtally.model import OPEN_STAGES
 from dealtally.operators.cleaning import read_fields
-from dealtally.operators.rows import stack
 from dealtally.runtime import measured_snapshot, release
-from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY
+from dealtally.sources.layouts import DEAL_HISTORY
 from dealtally.sources.stored_tables import KeyedTable
 from dealtally.streaming.job import StreamJob, upsert_batch
 
@@ -18,8 +17,6 @@ _RECORD = """record_id bigint, export_date date, sent_at timestamp_ntz, opp_id b
 _DEAL = """opp_id bigint, first_export date, last_export date, stage string,
     open_acv decimal(18,2), close_date date, peak_acv decimal(18,2), furthest_stage string,
     fell_back boolean"""
-_MATCH = """record_id bigint, row_index bigint, opp_id bigint, won_acv decimal(18,2),
-    booked_acv decimal(18,2), amounts_agree boolean"""
 
 
 class DedupHistoryStream(StreamJob):
@@ -92,68 +89,3 @@ class DealTrackerStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-class WonDealMatchingStream(StreamJob):
-    """Match wins with the bookings of their deal that arrive within ``tolerance_days`` of them.
-
-    A streaming outer join needs a watermark, which would drop late rows and hold back new wins.
-    Instead every win is stored as unmatched, with a null ``row_index``, and each match from an
-    inner join deletes that row.
-
-    The bookings of one deal are held in time slots, each in several ``pieces``, so that a deal with
-    very many rows is spread over the state and a win meets only those near it in time.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: str, tolerance_days: int = 14, pieces: int = 4
-    ) -> None:
-        super().__init__(spark, location)
-        self._tolerance_days = tolerance_days
-        self._pieces = pieces
-        self.table = KeyedTable(spark, f"{location}/matches", _MATCH, ["record_id", "row_index"])
-
-    def transform(self, raw_history: DataFrame, raw_bookings: DataFrame) -> DataFrame:
-        wins = (
-            read_fields(raw_history, DEAL_HISTORY)
-            .where((F.col("stage") == WON) & F.col("opp_id").isNotNull())
-            .select("record_id", "opp_id", "sent_at", F.col("net_new_acv_usd").alias("won_acv"))
-            .dropDuplicates(["record_id"])
-        )
-        bookings = (
-            read_fields(raw_bookings, BOOKINGS)
-            .where(F.col("opp_id").isNotNull())
-            .select(
-                "row_index",
-                "opp_id",
-                "received_at",
-                F.col("net_new_acv_usd").alias("booked_acv"),
-                self._slot(F.col("received_at")).alias("slot"),
-                F.pmod(F.hash("row_index"), self._pieces).alias("piece"),
-            )
-        )
-        tolerance = F.make_dt_interval(F.lit(self._tolerance_days))
-        earliest, latest = F.col("sent_at") - tolerance, F.col("sent_at") + tolerance
-        matches = (
-            wins.withColumn("slot", F.explode(F.sequence(self._slot(earliest), self._slot(latest))))
-            .withColumn("piece", F.explode(F.lit(list(range(self._pieces)))))
-            .join(bookings, ["opp_id", "slot", "piece"])
-            .where(F.col("received_at").between(earliest, latest))
-        )
-        amounts_agree = (F.col("won_acv") == F.col("booked_acv")).eqNullSafe(True)
-        return stack([wins, matches]).withColumn("amounts_agree", amounts_agree)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_match, retracts = F.col("row_index").isNotNull(), F.col("retracts")
-        changes = (
-            batch.withColumn("retracts", F.explode(F.lit([False, True])))
-            .where(is_match | ~retracts)
-            .withColumn("row_index", F.when(~retracts, F.col("row_index")))
-        )
-        upsert_batch(self.table, changes, batch_id, delete_if=retracts)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def _slot(self, moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / (2 * self._tolerance_days + 1))

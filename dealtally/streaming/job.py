@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealtally.runtime import scratch_folder, session_settings
@@ -42,11 +42,9 @@ def replay(table: DataFrame, layout: Layout, batches: int) -> DataFrame:
     return read_landing(spark, folder, layout, math.ceil(files / batches))
 
 
-def upsert_batch(
-    table: KeyedTable, changes: DataFrame, batch_id: int, delete_if: Column | None = None
-) -> None:
+def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
     """Merge the output of a stateful query into a table, once."""
-    if not table.merge(str(batch_id), changes, delete_if):
+    if not table.merge(str(batch_id), changes):
         # The table has this batch already, but Spark saves its state only if the batch is run.
         changes.write.format("noop").mode("append").save()
 

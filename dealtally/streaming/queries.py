@@ -9,9 +9,10 @@ from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY, FEED_FILES, OPEN_D
 from dealtally.sources.sales_folder import SalesFolder
 from dealtally.streaming.bookings import CleanBookingsStream, DailyPacingStream, FailureRateStream
 from dealtally.streaming.coverage import CoverageStream
-from dealtally.streaming.deals import DealTrackerStream, DedupHistoryStream, WonDealMatchingStream
+from dealtally.streaming.deals import DealTrackerStream, DedupHistoryStream
 from dealtally.streaming.file_intake import FileIntakeStream
 from dealtally.streaming.job import StreamJob, replay
+from dealtally.streaming.won_deals import WonDealMatchingStream
 
 _BACKFILL_BATCHES = 3
 _BYTES_PER_STATE_PARTITION = 1 << 30

@@ -12,9 +12,10 @@ from dealtally.operators.quality import issue_log
 from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY, FEED_FILES, OPEN_DEALS
 from dealtally.streaming.bookings import CleanBookingsStream, DailyPacingStream, FailureRateStream
 from dealtally.streaming.coverage import CoverageStream
-from dealtally.streaming.deals import DealTrackerStream, DedupHistoryStream, WonDealMatchingStream
+from dealtally.streaming.deals import DealTrackerStream, DedupHistoryStream
 from dealtally.streaming.file_intake import FileIntakeStream
 from dealtally.streaming.job import read_landing, replay
+from dealtally.streaming.won_deals import WonDealMatchingStream
 from tests.support import Stop, arrow_table, as_dicts, assert_same_rows, run_sql, tuples
 
 JOBS = {
@@ -108,6 +109,19 @@ def test_a_late_booking_replaces_the_unmatched_win(spark, tmp_path):
     assert_same_rows(matches(), [(7, 2, True), (7, 3, True)])
 
 
+def test_matches_are_found_across_every_slot_boundary(spark, tmp_path):
+    wins, bookings = (Landing(spark, tmp_path, layout) for layout in (DEAL_HISTORY, BOOKINGS))
+    noons = {day: datetime(2025, 3, 1, 12) + timedelta(days=day) for day in range(12)}
+    for part in (0, 1):
+        days = [(day, noon) for day, noon in noons.items() if day // 3 % 2 == part]
+        wins.add("record_id sent_at opp_id stage", *[(*day, 1, "Won") for day in days])
+        bookings.add("row_index received_at opp_id", *[(*day, 1) for day in days])
+
+    job = WonDealMatchingStream(spark, str(tmp_path / "job"), tolerance_days=2)
+    matches = job.catch_up(wins.stream, bookings.stream).select("record_id", "row_index")
+    assert_same_rows(matches, [(a, b) for a in noons for b in noons if abs(a - b) <= 2])
+
+
 def test_file_intake_skips_a_file_sent_again_after_a_restart(spark, tmp_path):
     # The overlong record and the cut-off header are made up for the test.
     sheet = "Region,Type,Product,Net New ACV Target\nAMER,Direct,Keel,1\nAMER,Direct,Keel,1,000\n"

@@ -10,9 +10,10 @@ from dealtally.model import TOTAL
 from dealtally.operators.cells import conform_dimensions
 from dealtally.operators.pacing import days_so_far
 from dealtally.operators.ranking import running_totals
-from dealtally.runtime import measured_snapshot
+from dealtally.runtime import measured_snapshot, releasing_snapshots
 
 
+@releasing_snapshots
 def account_concentration(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
     """All customers with positive net bookings, largest first, with their cumulative share."""
     customers, company = measured_snapshot(

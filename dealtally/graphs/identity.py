@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dealtally.operators.components import connected_components
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import snapshot
+from dealtally.runtime import releasing_snapshots, snapshot
 
 
+@releasing_snapshots
 def duplicate_account_groups(accounts: DataFrame) -> DataFrame:
     """Group the accounts that a chain of shared names or shared web domains connects.
 

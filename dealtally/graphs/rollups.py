@@ -12,9 +12,10 @@ from dealtally.operators.hierarchy import as_hierarchy, climb, find_roots, subtr
 from dealtally.operators.history import latest_bookings
 from dealtally.operators.measures import side_by_side
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import snapshot
+from dealtally.runtime import releasing_snapshots, snapshot
 
 
+@releasing_snapshots
 def org_forecast_rollup(
     managers: DataFrame,
     forecast: DataFrame,
@@ -32,7 +33,7 @@ def org_forecast_rollup(
     people = managers.join(owners.join(amounts, "manager"), "manager_id", "left").select(
         "manager_id", "reports_to", F.lit(1).cast("long").alias("team_size"), "forecast", "bookings"
     )
-    roster = as_hierarchy(people, "manager_id", "reports_to")
+    roster = as_hierarchy(snapshot(people), "manager_id", "reports_to")
     teams = subtree_sums(roster, ["team_size", "forecast", "bookings"])
     return teams.select(
         F.col("node").alias("manager_id"),
@@ -42,6 +43,7 @@ def org_forecast_rollup(
     )
 
 
+@releasing_snapshots
 def account_family_bookings(accounts: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each account's ultimate owner, with its own bookings and those of the whole family."""
     links = accounts.select("account_id", "parent_account_id")
@@ -63,13 +65,14 @@ def account_family_bookings(accounts: DataFrame, bookings: DataFrame) -> DataFra
     )
 
 
+@releasing_snapshots
 def renewal_chains(bookings: DataFrame) -> DataFrame:
     """Each contract from its first deal through all renewals. Deals on a loop are in none."""
-    newest = latest_bookings(bookings, "renews_opp_id", "net_new_acv_usd", "close_date")
-    deals = as_hierarchy(newest, "opp_id", "renews_opp_id")
+    deals = snapshot(latest_bookings(bookings, "renews_opp_id", "net_new_acv_usd", "close_date"))
+    links = as_hierarchy(deals.select("opp_id", "renews_opp_id"), "opp_id", "renews_opp_id")
     return (
-        climb(deals)
-        .rooted.join(deals, "node")
+        climb(links)
+        .rooted.join(deals.withColumnRenamed("opp_id", "node"), "node")
         .groupBy(F.col("root").alias("origin_opp_id"))
         .agg(
             F.count("*").alias("deals"),

@@ -15,12 +15,13 @@ from dealtally.models.linear import fit_probability, in_steps
 from dealtally.operators.cells import conform_dimensions, positive_only
 from dealtally.operators.ranking import running_totals
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import measured_snapshot, snapshot
+from dealtally.runtime import measured_snapshot, releasing_snapshots, snapshot
 
 _YEAR = timedelta(days=365)
 _CHURN_FEATURES = ("segment", "industry", "recent_purchases", "has_churned")
 
 
+@releasing_snapshots
 def predict_account_churn(bookings: DataFrame, accounts: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's risk of a churn booking in the 365 days from ``cutoff``.
 
@@ -55,6 +56,7 @@ def _customers_on(day: date, bookings: DataFrame) -> DataFrame:
     )
 
 
+@releasing_snapshots
 def segment_accounts(
     bookings: DataFrame, today: date = REPORTING_DAY, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -90,6 +92,7 @@ def segment_accounts(
     return model.transform(points).select(*customers.columns, cluster_id.alias("cluster_id"))
 
 
+@releasing_snapshots
 def recommend_next_product(bookings: DataFrame, accounts: DataFrame, cutoff: date) -> DataFrame:
     """For each customer, the product it lacked at ``cutoff`` that most of its industry owned.
 

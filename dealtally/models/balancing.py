@@ -11,7 +11,7 @@ from dealtally.functions.fields import is_label
 from dealtally.functions.money import total
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join, split_by_group_size
-from dealtally.runtime import release, snapshot
+from dealtally.runtime import release, releasing_snapshots, snapshot
 
 _SHEET = ["division_id", "region"]
 _ENTRY = [*_SHEET, "manager", "product", "forecast_value"]
@@ -19,6 +19,7 @@ _ENTRY = [*_SHEET, "manager", "product", "forecast_value"]
 _MARGINS = (("manager", "manager_total"), ("product", "product_total"))
 
 
+@releasing_snapshots
 def balance_forecast_sheets(
     forecast_with_subtotals: DataFrame, passes: int = 20, max_entries_in_task: int = 500_000
 ) -> DataFrame:

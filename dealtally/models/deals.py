@@ -13,13 +13,14 @@ from dealtally.operators.cells import conform_dimensions, positive_only
 from dealtally.operators.history import is_closed
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import snapshot
+from dealtally.runtime import releasing_snapshots, snapshot
 
 SIZE_FEATURES = ("product", "opp_type", "type", "size_class", "industry")
 _WIN_FEATURES = ("opp_type", "type", "stage", "product_flag", "log_amount", "has_amount")
 _CHANNEL_CONTEXT = ("type", "product", "region")
 
 
+@releasing_snapshots
 def predict_deal_win(history: DataFrame, closed_before: date) -> DataFrame:
     """Each deal's chance of being won, judged from the first record of the typed history alone.
 
@@ -54,6 +55,7 @@ def with_account_traits(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(deals, traits, ["account_id"], "left", salt="row_index")
 
 
+@releasing_snapshots
 def estimate_missing_acv(
     bookings: DataFrame, open_deals: DataFrame, accounts: DataFrame
 ) -> DataFrame:
@@ -72,6 +74,7 @@ def estimate_missing_acv(
     )
 
 
+@releasing_snapshots
 def predict_deal_channel(
     bookings: DataFrame, open_deals: DataFrame, closed_before: date
 ) -> DataFrame:

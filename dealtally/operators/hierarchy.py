@@ -8,6 +8,7 @@ An ancestor that very many nodes share is split across tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import measured_snapshot, release, snapshot
+from dealtally.runtime import concurrently, measured_snapshot, release, snapshot
 
 
 class Climb(NamedTuple):
@@ -30,13 +31,14 @@ class Climb(NamedTuple):
 
 
 def as_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
-    """Store rows with the given columns as ``node`` and ``parent``; an unknown parent is null."""
-    links = snapshot(rows.withColumnsRenamed({node: "node", parent: "parent"}))
+    """Store rows with the given columns as ``node`` and ``parent``; an unknown parent is null.
+
+    The rows are read more than once, so they should come straight from a table or snapshot.
+    """
+    links = rows.withColumnsRenamed({node: "node", parent: "parent"})
     known = links.select(F.col("node").alias("parent"), F.col("node").alias("known_parent"))
     checked = lookup_join(links, known, ["parent"], "left", salt="node")
-    hierarchy = snapshot(checked.drop("parent").withColumnRenamed("known_parent", "parent"))
-    release(links)
-    return hierarchy
+    return snapshot(checked.drop("parent").withColumnRenamed("known_parent", "parent"))
 
 
 def climb(hierarchy: DataFrame) -> Climb:
@@ -55,7 +57,6 @@ def climb(hierarchy: DataFrame) -> Climb:
             F.col("node").alias("ancestor"),
             F.struct("ancestor", "depth", "arrived", "lowest").alias("above"),
         )
-        finished.append(frontier.where("arrived"))
         climbing = frontier.where("NOT arrived")
         jumped = lookup_join(climbing, above, ["ancestor"], salt="node").select(
             "node",
@@ -65,9 +66,18 @@ def climb(hierarchy: DataFrame) -> Climb:
             F.least("lowest", "above.lowest").alias("lowest"),
             (F.col("above.arrived") | (F.col("above.lowest") < F.col("lowest"))).alias("advanced"),
         )
-        frontier, progress = measured_snapshot(
-            jumped, advanced=F.bool_or("advanced"), unfinished=F.bool_or(~F.col("arrived"))
+        measures = {"advanced": F.bool_or("advanced"), "unfinished": F.bool_or(~F.col("arrived"))}
+        # Finished nodes are stored apart, so that a pass reads every node just once.
+        (next_frontier, progress), arrived = concurrently(
+            hierarchy.sparkSession,
+            [
+                partial(measured_snapshot, jumped, **measures),
+                partial(snapshot, frontier.where("arrived")),
+            ],
         )
+        release(frontier)
+        frontier = next_frontier
+        finished.append(arrived)
         # If no node arrived or met a lower id, those left have seen all that lies above them.
         if not (progress["advanced"] and progress["unfinished"]):
             break

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import snapshot
+from dealtally.runtime import releasing_snapshots, snapshot
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **addends: Column) -> DataFrame:
@@ -36,6 +36,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **addends: Co
     return ranged.join(F.broadcast(offsets), "_range").withColumns(sums).drop("_range", "_start")
 
 
+@releasing_snapshots
 def rank_descending(rows: DataFrame, value: str, rank: str, identity: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``value``, which is never null.
 

@@ -7,7 +7,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -15,9 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from dealtally.sources.filesystem import TemporaryFolder
 
+P = ParamSpec("P")
 T = TypeVar("T")
 
 _SNAPSHOT_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+# The snapshots of the innermost running job that is marked with releasing_snapshots.
+_TAKEN: ContextVar[list[TemporaryFolder]] = ContextVar("taken")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -50,6 +55,7 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, scratch_root(spark), "dealtally-snapshot")
+    _TAKEN.get([]).append(folder)
     rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _SNAPSHOT_FOLDERS[stored] = folder
@@ -63,6 +69,34 @@ def release(*frames: DataFrame) -> None:
             _SNAPSHOT_FOLDERS.pop(frame).remove()
 
 
+def releasing_snapshots(job: Callable[P, T]) -> Callable[P, T]:
+    """Have a job free its snapshots when it ends, except those that a returned DataFrame reads."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **keywords: P.kwargs) -> T:
+        taken, result = [], None
+        outer = _TAKEN.set(taken)
+        try:
+            result = job(*arguments, **keywords)
+            return result
+        finally:
+            _TAKEN.reset(outer)
+            read = _input_listing(result) if taken and isinstance(result, DataFrame) else ""
+            for folder in taken:
+                if folder.path.rpartition("/")[2] in read:
+                    _TAKEN.get([]).append(folder)
+                else:
+                    folder.remove()
+
+    return run
+
+
+def _input_listing(rows: DataFrame) -> str:
+    """The files that the rows are read from, as one text, which crosses to Python in one call."""
+    arrays = rows.sparkSession._jvm.org.apache.commons.lang3.ArrayUtils
+    return arrays.toString(rows._jdf.inputFiles())
+
+
 def measured_snapshot(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Take a :func:`snapshot`, and evaluate the named aggregates on what was stored."""
     stored = snapshot(rows)
@@ -84,7 +118,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill idle executors."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

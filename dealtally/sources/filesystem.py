@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,15 +41,35 @@ class Folder:
         """Create an empty file; this fails if the name is taken."""
         self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; this fails if the name is taken."""
+        with closing(self._files.create(self._hadoop_path.suffix(f"/{name}"), False)) as stream:
+            stream.write(text.encode())
 
-class TemporaryFolder(Folder):
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path.suffix(f"/{name}"))) as stream:
+            return stream.readAllBytes().decode()
+
+
+class NewFolder(Folder):
+    """A folder that this object makes. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._files.mkdirs(self._hadoop_path)
+
+    def remove(self, name: str = "") -> None:
+        """Remove one entry or, without a name, the whole folder."""
+        path = self._hadoop_path.suffix(f"/{name}") if name else self._hadoop_path
+        self._files.delete(path, True)
+        self._files.cancelDeleteOnExit(path)
+
+
+class TemporaryFolder(NewFolder):
     """A newly made folder in ``parent``, removed on request or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
-
-    def remove(self) -> None:
-        self._files.delete(self._hadoop_path, True)
-        self._files.cancelDeleteOnExit(self._hadoop_path)

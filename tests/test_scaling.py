@@ -102,6 +102,25 @@ def test_snapshots_lie_in_the_shared_folder_until_released(spark):
     assert not file.exists()
 
 
+def test_a_job_keeps_only_the_snapshots_that_its_result_reads(spark):
+    files = {}
+
+    def taken(name):
+        stored = runtime.snapshot(spark.range(3))
+        files[name] = Path(stored.inputFiles()[0].removeprefix("file:"))
+        return stored
+
+    @runtime.releasing_snapshots
+    def job(given):
+        runtime.concurrently(spark, [lambda: taken("in a thread")])
+        runtime.releasing_snapshots(taken)("from an inner job")
+        given.count()
+        return taken("returned").where("id > 0")
+
+    assert job(taken("given")).count() == 2
+    assert {name for name, file in files.items() if file.exists()} == {"given", "returned"}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)

@@ -1,38 +1,85 @@
-"""An exact edit-distance join that never compares all pairs."""
+"""An exact edit-distance join that compares only texts which share a selective key.
+
+Two texts within ``n`` edits become equal when at most ``n`` characters are deleted from each, and
+so do any two pieces cut from them at the same places. A short text is keyed by its own deletions.
+A long one is keyed by those of one piece: the piece that meets the fewest texts of the other side,
+so that a prefix or suffix which many texts share does not pair them all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.operators.skew import spread
 
-# Texts up to this length are matched by deletions, whose number grows with its square.
+# The number of deletions grows with the square of a length, so longer texts are cut into pieces.
 _SHORT_TEXT = 64
+# Pieces overlap by half, so that any short stretch that sets a text apart lies whole in one.
+_PIECE = 24
+# The probes under a key of a piece are dealt out to this many tasks.
+_SALTS = 8
 
 
 def similar_pairs(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
     """Pair the rows whose ``probe`` and ``target`` texts are within ``max_distance`` edits.
 
-    Both sides are given keys such that any close pair shares one, and only rows that share a key
-    are compared. The result has the columns of both sides and ``distance``; a pair appears once
-    for each key that it shares.
+    The result has the columns of both sides and ``distance``. A pair may appear more than once.
     """
+    distance = F.levenshtein("probe", "target", max_distance)
+    candidates = candidate_pairs(probes, targets, max_distance)
+    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    """Pairs of rows among which are all those within ``edits`` of each other."""
     probe_length, target_length = F.length("probe"), F.length("target")
-    short_probes = probes.where(probe_length <= _SHORT_TEXT + max_distance)
-    long_probes = probes.where(probe_length > _SHORT_TEXT - max_distance)
-    keyed_probes = _deletion_keys(short_probes, "probe", max_distance).unionByName(
-        _segment_keys(long_probes, "probe", max_distance, slack=max_distance)
+    short_probes = _deletion_keys(probes.where(probe_length <= _SHORT_TEXT + edits), "probe", edits)
+    short_targets = _deletion_keys(targets.where(target_length <= _SHORT_TEXT), "target", edits)
+    # Spark estimates the sides' size before the keys multiply it, and might broadcast one.
+    short = short_probes.join(short_targets.hint("merge"), "_key").drop("_key")
+    long_probes = probes.where(probe_length > _SHORT_TEXT - edits)
+    long = _by_rarest_piece(long_probes, targets.where(target_length > _SHORT_TEXT), edits)
+    return short.unionByName(long)
+
+
+def _by_rarest_piece(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    # Rows travel as a digest of their text, which is much shorter than the text under every key.
+    probes = probes.withColumn("_probe", F.unhex(F.md5("probe")))
+    targets = targets.withColumn("_target", F.unhex(F.md5("target")))
+    probe_keys = _piece_keys(probes, "probe", edits).drop("_start")
+    uses = probe_keys.groupBy("_key").count()
+    rarest = (
+        _piece_keys(targets, "target", edits)
+        .join(uses.hint("merge"), "_key", "left")
+        .groupBy("_target", "_start")
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("meetings"),
+            F.collect_set(F.when(F.col("count") > 0, F.col("_key"))).alias("keys"),
+        )
+        .groupBy("_target")
+        .agg(F.min_by("keys", F.struct("meetings", "_start")).alias("keys"))
+        .select("_target", F.explode("keys").alias("_key"))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     )
-    short_targets = targets.where(target_length <= _SHORT_TEXT)
-    long_targets = targets.where(target_length > _SHORT_TEXT)
-    keyed_targets = _deletion_keys(short_targets, "target", max_distance).unionByName(
-        _segment_keys(long_targets, "target", max_distance, slack=0)
+    dealt = probe_keys.withColumn("_salt", F.pmod(F.hash("_probe"), F.lit(_SALTS)))
+    pairs = dealt.join(rarest.hint("merge"), ["_key", "_salt"]).select("_probe", "_target")
+    paired = pairs.distinct().join(probes, "_probe").join(targets, "_target")
+    return paired.drop("_probe", "_target")
+
+
+def _piece_keys(rows: DataFrame, text: str, edits: int) -> DataFrame:
+    """The deletion keys of each piece of a text, bound to the piece's ``_start``.
+
+    A probe may be shorter than its target, so its pieces start up to ``edits`` further on.
+    """
+    last_start = F.length(text) - _PIECE // 2 + (edits if text == "probe" else 0)
+    starts = F.sequence(F.lit(1), last_start, F.lit(_PIECE // 2))
+    pieces = rows.select(f"_{text}", text, F.explode(starts).alias("_start")).select(
+        f"_{text}", "_start", F.col(text).substr(F.col("_start"), F.lit(_PIECE)).alias("_piece")
     )
-    # Spark estimates the sides' size before the keys multiply it, and might broadcast one.
-    candidates = keyed_probes.join(keyed_targets.hint("merge"), "_key").drop("_key")
-    distance = F.levenshtein("probe", "target", max_distance)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+    keys = _deletion_keys(pieces, "_piece", edits)
+    return keys.select(f"_{text}", "_start", F.xxhash64("_start", "_key").alias("_key"))
 
 
 def _deletion_keys(rows: DataFrame, text: str, edits: int) -> DataFrame:
@@ -45,24 +92,3 @@ def _deletion_keys(rows: DataFrame, text: str, edits: int) -> DataFrame:
         choices = F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))
         variants = variants.withColumn("_at", F.explode(choices)).withColumn("_rest", shorter)
     return variants.select(*rows.columns, F.xxhash64(rest).alias("_key"))
-
-
-def _segment_keys(rows: DataFrame, text: str, edits: int, slack: int) -> DataFrame:
-    """Of ``edits + 1`` segments of a target, one stands unedited in any close probe.
-
-    A probe tries every target length and segment position within ``slack`` of its own.
-    """
-
-    def each(low: int, high: int) -> Column:
-        return F.explode(F.sequence(F.lit(low), F.lit(high)))
-
-    tried = (
-        rows.withColumn("_segment", each(0, edits))
-        .withColumn("_stretch", each(-slack, slack))
-        .withColumn("_shift", each(-slack, slack))
-    )
-    length = F.length(text) + F.col("_stretch")
-    size = F.floor(length / (edits + 1)).cast("int")
-    start = F.col("_segment") * size + F.col("_shift")
-    key = F.xxhash64(length, "_segment", F.col(text).substr(start + 1, size))
-    return tried.where(start >= 0).select(*rows.columns, key.alias("_key"))

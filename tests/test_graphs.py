@@ -7,7 +7,7 @@ import pytest
 
 from dealtally.audits.queries import match_manager_names
 from dealtally.operators.components import connected_components
-from dealtally.operators.fuzzy import similar_pairs
+from dealtally.operators.fuzzy import candidate_pairs, similar_pairs
 from dealtally.operators.hierarchy import as_hierarchy, find_roots, subtree_sums
 from tests.support import assert_same_rows, sql_rows, tuples
 
@@ -101,6 +101,20 @@ def test_no_close_pair_is_missed_at_any_length(spark, limit):
     assert_same_rows(found.distinct(), expected)
 
 
+@pytest.mark.parametrize("frame", ["{shared}{own}", "{shared}{own}{shared}"])
+def test_long_names_with_much_in_common_are_not_all_compared(spark, frame):
+    chance, shared = random.Random(0), "regional vice president of enterprise sales, north-east: "
+    names = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(1000)]
+    targets = [frame.format(shared=shared, own=name) for name in names]
+    probes = [text[:at] + text[at + 1 :] for text in targets for at in [chance.randrange(60)]]
+    sides = (
+        spark.createDataFrame(zip(probes), "probe string"),
+        spark.createDataFrame(zip(targets), "target string"),
+    )
+    candidates = tuples(candidate_pairs(*sides, 2))
+    assert set(zip(probes, targets)) <= set(candidates) and len(candidates) < 2000
+
+
 def test_manager_names_get_the_closest_roster_entry(data):
     roster = tuples(data.managers.dropna(subset="manager"), "manager_id", "manager")
     names = sql_rows(

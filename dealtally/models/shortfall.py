@@ -14,15 +14,18 @@ from dealtally.model import REPORTING_QUARTER, TOTAL, Period
 from dealtally.operators.cells import in_period, leaf_targets, positive_only
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join, spread
-from dealtally.runtime import measured_snapshot, snapshot
+from dealtally.runtime import measured_snapshot, releasing_snapshots, snapshot
 
 UNKNOWN = "(unknown)"
+# The kinds of row in an explanation.
+LAGGING, REST, UNTARGETED = "lagging", "rest", "without target"
 _MARKET = ["region", "product"]
 _DIMENSIONS = [*_MARKET, "manager", "segment"]
 # Added to a slice's share of the target, so that one without a target has a finite score.
 _MIN_WEIGHT = 0.01
 
 
+@releasing_snapshots
 def explain_target_shortfall(
     bookings: DataFrame,
     open_deals: DataFrame,
@@ -36,15 +39,18 @@ def explain_target_shortfall(
     A slice fixes some of region, product, manager and segment, and has null for the others. Its
     ``excess_shortfall`` is how much more it would have booked at the attainment of all business
     not yet explained. The worst slice is taken out and the search repeated, so slices never share
-    a dollar. A last row, all null, holds what is left, so that ``shortfall`` adds up to the whole.
+    a dollar. These rows have the ``kind`` lagging. Two more hold the rest of the targeted business
+    and all business without a positive target, so that every column of money adds up to the whole.
     """
+    is_targeted = F.col("is_targeted")
     leaves, left = measured_snapshot(
-        _targeted_leaves(bookings, open_deals, targets, accounts, period),
-        target=F.zeroifnull(F.sum("target")),
-        bookings=F.zeroifnull(F.sum("bookings")).cast("double"),
+        _leaves(bookings, open_deals, targets, accounts, period),
+        target=F.zeroifnull(F.sum(F.when(is_targeted, F.col("target")))),
+        bookings=total_or_zero("bookings", is_targeted).cast("double"),
+        shortfall=F.sum("target") - F.sum("bookings"),
     )
-    whole_shortfall = F.lit(left["target"] - left["bookings"]).cast(TOTAL)
-    unexplained, found = leaves, []
+    whole_shortfall = F.lit(left.pop("shortfall")).cast(TOTAL)
+    unexplained, found = leaves.where(is_targeted), []
     while len(found) < slices and left["target"] >= 0.01:
         worst = _worst_slice(unexplained, **left)
         if worst is None:
@@ -53,10 +59,14 @@ def explain_target_shortfall(
         unexplained = unexplained.where(~_lies_in(worst))
         left = {name: amount - worst[name] for name, amount in left.items()}
 
-    labels = [F.when(_lies_in(row), _label(rank, row)) for rank, row in enumerate(found, start=1)]
+    labels = [
+        F.when(~is_targeted, _label(len(found) + 2, UNTARGETED)),
+        *(F.when(_lies_in(row), _label(rank, LAGGING, row)) for rank, row in enumerate(found, 1)),
+        _label(len(found) + 1, REST),
+    ]
     shortfall = (F.col("target") - F.col("bookings")).cast(TOTAL)
     return (
-        leaves.groupBy(F.coalesce(*labels, _label(len(found) + 1, None)).alias("slice"))
+        leaves.groupBy(F.coalesce(*labels).alias("slice"))
         .agg(*(total(name).alias(name) for name in ("target", "bookings", "open_acv")))
         .select("slice.*", "target", "bookings", shortfall.alias("shortfall"), "open_acv")
         .withColumn("shortfall_share", ratio("shortfall", whole_shortfall, 3))
@@ -66,7 +76,7 @@ def explain_target_shortfall(
     )
 
 
-def _targeted_leaves(
+def _leaves(
     bookings: DataFrame,
     open_deals: DataFrame,
     targets: DataFrame,
@@ -100,8 +110,9 @@ def _targeted_leaves(
         .where(F.col("market_goal") > 0)
     )
     target = F.coalesce(F.col("market_goal") * share("sold_before", "market_before"), "goal")
-    return lookup_join(leaves, markets, _MARKET, salt="manager").select(
-        *_DIMENSIONS, target.alias("target"), "bookings", "open_acv"
+    is_targeted = F.col("market_goal").isNotNull().alias("is_targeted")
+    return lookup_join(leaves, markets, _MARKET, "left", salt="manager").select(
+        *_DIMENSIONS, is_targeted, target.alias("target"), "bookings", "open_acv"
     )
 
 
@@ -132,10 +143,11 @@ def _lies_in(found: Row) -> Column:
     return reduce(and_, (F.col(d) == found[d] for d in _DIMENSIONS if found[d] is not None))
 
 
-def _label(rank: int, found: Row | None) -> Column:
+def _label(rank: int, kind: str, found: Row | None = None) -> Column:
     values = found.asDict() if found else {}
     return F.struct(
         F.lit(rank).cast("long").alias("slice_rank"),
         *(F.lit(values.get(name)).cast("string").alias(name) for name in _DIMENSIONS),
+        F.lit(kind).alias("kind"),
         F.lit(values.get("excess")).cast(TOTAL).alias("excess_shortfall"),
     )

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import numpy as np
+import heapq
+import sys
+from collections import defaultdict
+from collections.abc import Iterable
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealtally.model import WON
+from dealtally.model import LOST, WON
 from dealtally.operators.history import by_export, is_closed, weekly_records
-from dealtally.operators.rows import stack
-from dealtally.operators.skew import lookup_join, split_by_group_size
-from dealtally.runtime import measured_snapshot, release
+
+# Tasks carry the solver with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ODDS = "product string, stage string, moves bigint, win_probability double"
-_TOLERANCE = 1e-12
 
 
-def stage_win_probability(history: DataFrame, max_kinds_of_move: int = 2_000) -> DataFrame:
+def stage_win_probability(history: DataFrame) -> DataFrame:
     """For each product and stage that deals move on from, the chance of ever reaching Won.
 
-    The history shrinks to a count per kind of move. A product with at most ``max_kinds_of_move``
-    of them is solved exactly in one task; one with more is iterated to its limit by joins.
+    The history shrinks to a count per kind of move, which grows with the stage labels and not
+    with the deals. Each product's chain is then solved exactly.
     """
     records = weekly_records(history, "stage", F.col("product_flag").alias("product"))
     moves = (
@@ -31,50 +35,55 @@ def stage_win_probability(history: DataFrame, max_kinds_of_move: int = 2_000) ->
         .groupBy("product", "stage", "next_stage")
         .agg(F.count("*").alias("moves"))
     )
-    small, large = split_by_group_size(moves, ["product"], max_kinds_of_move)
-    solved = _solve_in_tasks(small)
-    return solved if large is None else stack([solved, _solve_by_iteration(large)])
-
-
-def _solve_in_tasks(moves: DataFrame) -> DataFrame:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        counts = chain.pivot(index="stage", columns="next_stage", values="moves").fillna(0)
-        totals = chain.groupby("stage")["moves"].sum().reindex(counts.index)
-        shares = counts.div(totals, axis=0).reindex(columns=[*counts.index, WON], fill_value=0.0)
-        step, win = shares.to_numpy()[:, :-1], shares.to_numpy()[:, -1]
-
-        # Loops that never lead to a win would make the equations singular; their chance is 0.
-        can_win = win > 0
-        while (found := step[:, can_win].any(axis=1) & ~can_win).any():
-            can_win |= found
-        chance = np.zeros(len(win))
-        system = np.eye(can_win.sum()) - step[np.ix_(can_win, can_win)]
-        chance[can_win] = np.linalg.solve(system, win[can_win]).clip(0, 1)
-        return totals.reset_index().assign(product=chain["product"].iloc[0], win_probability=chance)
-
-    return moves.groupBy("product").applyInPandas(solve, _ODDS)
-
-
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    """Raise every stage's chance from 0 to the mean of its successors' until none rises further."""
-    # Staying in a stage only delays the outcome, so leaving those moves out saves passes.
-    leaving = F.when(F.col("stage") != F.col("next_stage"), F.col("moves"))
-    onward = F.when(F.col("next_stage") == WON, 1.0).otherwise(F.zeroifnull("onward"))
-    chance = F.zeroifnull(F.try_divide(F.sum(leaving * onward), F.sum(leaving)))
-
-    def improve(steps: DataFrame) -> tuple[DataFrame, float]:
-        stages = steps.groupBy("product", "stage").agg(
-            F.sum("moves").alias("moves"), chance.alias("win_probability")
-        )
-        stored, measured = measured_snapshot(stages, mass=F.sum("win_probability"))
-        return stored, measured["mass"]
-
-    odds, mass = improve(moves.withColumn("onward", F.lit(0.0)))
-    while True:
-        successors = odds.drop("moves").toDF("product", "next_stage", "onward")
-        steps = lookup_join(moves, successors, ["product", "next_stage"], "left", salt="stage")
-        better, new_mass = improve(steps)
-        release(odds)
-        if new_mass - mass <= _TOLERANCE:
-            return better
-        odds, mass = better, new_mass
+    return moves.groupBy("product").applyInPandas(_solve, _ODDS)
+
+
+def _solve(chain: pd.DataFrame) -> pd.DataFrame:
+    odds = _win_odds(zip(chain["stage"], chain["next_stage"], chain["moves"]))
+    stages = chain.groupby(["product", "stage"], as_index=False)["moves"].sum()
+    return stages.assign(win_probability=stages["stage"].map(odds))
+
+
+def _win_odds(moves: Iterable[tuple[str, str, int]]) -> dict[str, float]:
+    """Take the stages out one by one, routing the moves into each on to where it leads.
+
+    The stage with the fewest such routes goes first, which keeps the chain sparse. Weights are
+    never subtracted, so slow loops lose no precision (Grassmann, Taksar and Heyman, 1985).
+    """
+    moves = list(moves)
+    onward = {stage: defaultdict(float) for stage, _, _ in moves}
+    sources = defaultdict(set)
+
+    def add(stage: str, successor: str, weight: float) -> None:
+        # Staying in a stage only delays the outcome.
+        if stage != successor:
+            onward[stage][successor] += weight
+            sources[successor].add(stage)
+
+    def routes(stage: str) -> tuple[int, str]:
+        return len(sources[stage]) * len(onward[stage]), stage
+
+    for stage, successor, count in moves:
+        add(stage, successor if successor in onward or successor == WON else LOST, count)
+
+    queue, shares = sorted(map(routes, onward)), {}
+    while queue:
+        _, stage = entry = heapq.heappop(queue)
+        if stage not in onward or entry != routes(stage):
+            continue
+        exits = onward.pop(stage)
+        leaving = sum(exits.values())
+        shares[stage] = {to: w / leaving for to, w in exits.items()} if leaving else {LOST: 1.0}
+        for successor in exits:
+            sources[successor].remove(stage)
+        for source in sources[stage]:
+            weight = onward[source].pop(stage)
+            for successor, share in shares[stage].items():
+                add(source, successor, weight * share)
+        for neighbour in filter(onward.__contains__, sources[stage] | exits.keys()):
+            heapq.heappush(queue, routes(neighbour))
+
+    odds = {WON: 1.0, LOST: 0.0}
+    for stage, exits in reversed(shares.items()):
+        odds[stage] = min(sum(share * odds[to] for to, share in exits.items()), 1.0)
+    return odds

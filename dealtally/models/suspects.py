@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from dealtally.models.deals import SIZE_FEATURES, with_account_traits
 from dealtally.models.linear import fit_mean
 from dealtally.operators.cells import conform_dimensions
+from dealtally.operators.fuzzy import similar_pairs
 from dealtally.operators.quality import PASSED
 from dealtally.operators.ranking import running_totals
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import concurrently, measured_snapshot, snapshot
+from dealtally.runtime import concurrently, measured_snapshot, releasing_snapshots, snapshot
 
 _SHOWN = ("row_index", "opp_id", "account_id", "manager", "region", "product", "channel_type")
 # Renewals, and deals of customers of unknown size, scatter more widely than the others.
@@ -25,17 +26,25 @@ _SD_PER_MAD = 1.4826
 _MIN_SCATTER = 0.1
 # A value that a manager has never used counts as this share of one deal.
 _UNSEEN_DEALS = 0.02
+# Up to this share of a manager's deals may be mistakes, and so cannot vouch for each other.
+_MISTAKEN_SHARE = 0.05
+# The least surprise of what cannot be right, however often it happens.
+_IMPOSSIBLE = 4.0
+# A label is taken for a misspelling of one that is a keystroke away and this much more common.
+_MISSPELLING_ODDS = 5
 
 
+@releasing_snapshots
 def flag_suspect_bookings(
     bookings: DataFrame, accounts: DataFrame, min_surprise: float = 3.0
 ) -> DataFrame:
-    """Rank the passed bookings that are unlike the rest, most surprising first.
+    """Rank all passed bookings by how far they depart from normal ones, furthest first.
 
-    A ``surprise`` of 3 means that about one normal booking in 10^3 is as odd. ``reason`` names the
-    oddity: an ``amount`` far from ``expected_acv`` for such a deal and customer, a ``region`` or
-    ``channel`` that the manager does not otherwise book in, a rare ``product`` label, or ``dates``
-    that have the deal close before it was created.
+    A ``surprise`` of 3 means that about one sound booking in 10^3 would be as odd, and
+    ``is_suspect`` is true from ``min_surprise`` on. ``reason`` names a booking's oddest trait: an
+    ``amount`` far from ``expected_acv`` for such a deal and customer, a ``region`` or ``channel``
+    outside the manager's habit, a rare or misspelt ``product`` label, or ``dates`` that have the
+    deal close before it was created. A mistake does not become normal by being made often.
     """
     deals, counted = measured_snapshot(_with_expected_acv(bookings, accounts), deals=F.count("*"))
     residual = F.abs(F.log("amount") - F.log("expected_acv"))
@@ -44,8 +53,7 @@ def flag_suspect_bookings(
         deals.groupBy(*_SCATTER_GROUP).agg(F.round(scatter, 2).alias("scatter")),
         _rarity_for_manager(deals, "region", "odd_region"),
         _rarity_for_manager(deals, "channel_type", "odd_channel"),
-        _rarity(deals, "product", counted["deals"], "odd_product"),
-        _rarity(deals.where("is_backdated"), "is_backdated", counted["deals"], "odd_dates"),
+        _odd_labels(deals, counted["deals"]),
     ]
     for norm in concurrently(deals.sparkSession, [partial(snapshot, norm) for norm in norms]):
         deals = lookup_join(deals, norm, norm.columns[:-1], "left", salt="row_index")
@@ -54,16 +62,18 @@ def flag_suspect_bookings(
         F.struct(F.col(f"odd_{reason}").alias("surprise"), F.lit(reason).alias("reason"))
         for reason in ("amount", "region", "channel", "product", "dates")
     )
-    suspects = snapshot(
+    surprise = F.round(F.zeroifnull("oddest.surprise"), 3)
+    suspects = (
         deals.withColumn("odd_amount", _normal_tail_surprise(residual / F.col("scatter")))
+        .withColumn("odd_dates", _IMPOSSIBLE + F.log10("days_backdated"))
         .withColumn("oddest", F.greatest(*signals))
-        .where(F.col("oddest.surprise") >= min_surprise)
         .select(
             *_SHOWN,
             F.col("amount").alias("net_new_acv_usd"),
             F.round("expected_acv", 2).alias("expected_acv"),
             "oddest.reason",
-            F.round("oddest.surprise", 3).alias("surprise"),
+            surprise.alias("surprise"),
+            (surprise >= min_surprise).alias("is_suspect"),
         )
     )
     return running_totals(suspects, [F.desc("surprise"), F.asc("row_index")], suspect_rank=F.lit(1))
@@ -78,7 +88,7 @@ def _with_expected_acv(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
         "type",
         "amount",
         F.col("renews_opp_id").isNotNull().alias("is_renewal"),
-        (F.col("close_date") < F.col("created_date")).alias("is_backdated"),
+        F.datediff("created_date", "close_date").alias("days_backdated"),
     )
     deals = with_account_traits(described, accounts)
     examples = deals.where(F.col("amount") > 0)
@@ -95,13 +105,25 @@ def _normal_tail_surprise(z: Column) -> Column:
     return (z * z / 2 + F.log1p(z * math.sqrt(math.pi / 2))) / math.log(10)
 
 
-def _rarity(deals: DataFrame, column: str, all_deals: int, name: str) -> DataFrame:
-    return deals.groupBy(column).agg(F.log10(all_deals / F.count("*")).alias(name))
+def _odd_labels(deals: DataFrame, all_deals: int) -> DataFrame:
+    """Each product label's rarity or, if it is a misspelling, how far it trails the right one."""
+    labels = snapshot(deals.dropna(subset="product").groupBy("product").count())
+    spelling = F.lower(F.trim("product"))
+    lookalikes = similar_pairs(
+        labels.withColumn("probe", spelling),
+        labels.groupBy(spelling.alias("target")).agg(F.max("count").alias("other_count")),
+        max_distance=1,
+    )
+    odds = F.max("other_count") / F.col("count")
+    misspelt = F.when(odds >= _MISSPELLING_ODDS, _IMPOSSIBLE + F.log10(odds))
+    oddity = F.greatest(misspelt, F.log10(all_deals / F.col("count")))
+    return lookalikes.groupBy("product", "count").agg(oddity.alias("odd_product")).drop("count")
 
 
 def _rarity_for_manager(deals: DataFrame, column: str, name: str) -> DataFrame:
     """How unlikely each value is, judged by the manager's other deals."""
     counts = deals.dropna(subset=["manager", column]).groupBy("manager", column).count()
     others = F.sum("count").over(Window.partitionBy("manager")) - 1
-    chance = (F.col("count") - 1 + _UNSEEN_DEALS) / (others + _UNSEEN_DEALS)
+    vouching = F.greatest(F.col("count") - 1 - _MISTAKEN_SHARE * others, F.lit(0))
+    chance = (vouching + _UNSEEN_DEALS) / (others + _UNSEEN_DEALS)
     return counts.select("manager", column, (-F.log10(chance)).alias(name))

@@ -63,8 +63,37 @@ def test_stage_odds_are_the_limit_of_stepping(data):
     assert_same_rows(queries.stage_win_probability(data.spark, data.path), expected)
 
 
-@pytest.mark.parametrize("max_kinds_of_move", [100, 1])
-def test_loops_and_dead_ends_never_win(spark, max_kinds_of_move):
+def test_a_long_slow_chain_is_solved_exactly(spark):
+    # A fair walk between Lost and Won, which takes about a million steps to end.
+    stages = ["Lost", *(f"step {number}" for number in range(1, 2000)), "Won"]
+    moves = [(stages[at], stages[at + way]) for at in range(1, 2000) for way in (-1, 1)]
+    records = [(deal, week(n), move[n]) for deal, move in enumerate(moves) for n in (0, 1)]
+    assert_same_rows(
+        stage_odds.stage_win_probability(history(spark, "opp_id export_date stage", *records)),
+        [("Keel", stages[at], 2, at / 2000) for at in range(1, 2000)],
+    )
+
+
+def test_outlook_weighs_the_open_deals_by_the_stage_odds(sample):
+    odds = result(queries.stage_win_probability, sample).set_index(["product", "stage"])
+    unbooked = sql_rows(
+        sample,
+        """SELECT reporting_region, product_flag, stage, sum(net_new_acv_usd)
+        FROM clean_open_deals ANTI JOIN bookings USING (opp_id)
+        WHERE net_new_acv_usd > 0 AND close_date BETWEEN '2025-04-01' AND '2025-06-30'
+        GROUP BY ALL""",
+    )
+    likely = Counter()
+    for region, product, stage, amount in unbooked:
+        likely[region, product] += float(amount) * odds.win_probability.get((product, stage), 0)
+    rows = queries.quarter_outlook(sample.spark, sample.path).collect()
+    assert sum(row.likely_acv > 0 for row in rows) > 20
+    for row in rows:
+        assert float(row.likely_acv) == pytest.approx(likely[row.region, row.product], abs=0.05)
+        assert row.outlook == row.bookings + row.likely_acv
+
+
+def test_loops_and_dead_ends_never_win(spark):
     paths = ["A A B Won", "A B Lost A C", "A X Y X", "Z Z"]
     records = [
         (deal, week(n), stage, "Keel")
@@ -74,7 +103,7 @@ def test_loops_and_dead_ends_never_win(spark, max_kinds_of_move):
     records += [(9, week(0), "A", "Vane"), (9, week(1), "Won", None)]
     deals = history(spark, "opp_id export_date stage product_flag", *records)
     assert_same_rows(
-        stage_odds.stage_win_probability(deals, max_kinds_of_move),
+        stage_odds.stage_win_probability(deals),
         [("Keel", "A", 5, 0.25), ("Keel", "B", 2, 0.5), ("Vane", "A", 1, 1.0)]
         + [("Keel", stage, 1, 0.0) for stage in "XYZ"],
     )
@@ -302,8 +331,9 @@ def test_recommendation_falls_back_on_the_whole_catalogue(spark):
     )
 
 
-def test_planted_mistakes_are_the_suspects(spark):
-    # Ordinary deals, then five with a mistake that is made up for the test.
+@pytest.mark.parametrize("copies", [1, 20])
+def test_planted_mistakes_are_the_suspects_however_common(spark, copies):
+    # Ordinary deals, then five kinds with a mistake that is made up for the test.
     chance, price = random.Random(0), {"Keel": 100, "Vane": 10_000}
     rows = [
         (size, product, str(price[product] * size * chance.uniform(0.7, 1.4)), *seller, "1/1/25")
@@ -321,13 +351,30 @@ def test_planted_mistakes_are_the_suspects(spark):
     already_flagged = (1, "Keel", "900000", "Ada", "amer", "Direct", "1/1/25")
     columns = """account_id product_flag net_new_acv_usd reporting_manager reporting_region
         deal_type created_date"""
-    bookings = cleaned(spark, BOOKINGS, columns, *planted.values(), already_flagged, *rows)
+    mistakes = [*planted.values()] * copies
+    bookings = cleaned(spark, BOOKINGS, columns, *mistakes, already_flagged, *rows)
     customers = raw(spark, ACCOUNTS, "account_id segment", (1, "Small"), (10, "Large"))
 
-    found = suspects.flag_suspect_bookings(bookings, customers).orderBy("suspect_rank").collect()
-    assert sorted((row.row_index, row.reason) for row in found) == list(enumerate(planted))
-    assert [row.suspect_rank for row in found] == [1, 2, 3, 4, 5]
-    assert found[0].expected_acv == pytest.approx(100, rel=0.1)
+    ranked = suspects.flag_suspect_bookings(bookings, customers).orderBy("suspect_rank").collect()
+    assert [row.suspect_rank for row in ranked] == list(range(1, len(rows) + len(mistakes) + 1))
+    found = [row for row in ranked if row.is_suspect]
+    assert found == ranked[: len(mistakes)]
+    reasons = sorted((row.row_index, row.reason) for row in found)
+    assert reasons == list(enumerate([*planted] * copies))
+    # The hundredfold amounts pull their own expectation up a little.
+    assert found[0].expected_acv == pytest.approx(100, rel=0.1 if copies == 1 else 0.25)
+
+
+def test_every_backdated_booking_is_a_suspect(large_sample):
+    ranked = result(queries.flag_suspect_bookings, large_sample).set_index("row_index")
+    passed = sql_rows(
+        large_sample,
+        "SELECT row_index, close_date < created_date FROM clean_bookings WHERE dq_check = 'Pass'",
+    )
+    backdated = [row_index for row_index, is_backdated in passed if is_backdated]
+    assert len(ranked) == len(passed) and len(backdated) > len(passed) / 1000
+    assert ranked.is_suspect[backdated].all()
+    assert ranked.is_suspect.mean() < 0.05
 
 
 def test_shortfall_is_traced_to_the_slices_that_stopped_selling(spark):
@@ -360,9 +407,9 @@ def test_slices_add_up_to_the_whole_shortfall(sample):
     slices = result(queries.explain_target_shortfall, sample)
     ((target, booked),) = sql_rows(
         sample,
-        """SELECT sum(goal), sum(bookings)
-        FROM (SELECT region, product, sum(amount) AS goal FROM leaf_targets GROUP BY ALL)
-        JOIN plan_vs_actual USING (region, product) WHERE goal > 0""",
+        """SELECT (SELECT sum(amount) FROM leaf_targets),
+            (SELECT sum(amount) FROM booked_deals WHERE in_quarter)""",
     )
+    assert list(slices.kind[-2:]) == [shortfall.REST, shortfall.UNTARGETED]
     assert slices.bookings.sum() == booked
     assert abs(slices.shortfall.sum() - (target - booked)) < Decimal("0.05")

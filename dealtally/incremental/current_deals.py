@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtally.operators.cleaning import clean_bookings
-from dealtally.operators.history import BOOKING_ORDER, is_closed
-from dealtally.runtime import scratch_folder
-from dealtally.sources.stored_tables import KeyedTable, PartitionedTable
+from dealtally.operators.history import BOOKING_ORDER, is_closed, records_digest
+from dealtally.runtime import scratch_root
+from dealtally.sources.filesystem import TemporaryFolder
+from dealtally.sources.keyed_table import KeyedTable
+from dealtally.sources.stored_tables import PartitionedTable
 
 _BOOKED_DEAL = """opp_id bigint, row_index bigint, opp_name string, reporting_region string,
     product_flag string, deal_type string, net_new_acv_usd decimal(18,2), close_date date,
@@ -51,32 +54,34 @@ class CurrentOpenDeals:
         self.table = KeyedTable(
             spark, f"{location}/deals", _OPEN_DEAL, ["opp_id"], ["export_date", "record_id"]
         )
-        self.quarantine = PartitionedTable(
-            spark, f"{location}/quarantine", _OPEN_DEAL, ["export_date"]
-        )
+        self.quarantine = KeyedTable(spark, f"{location}/quarantine", _OPEN_DEAL, ["record_id"])
 
     def merge_exports(self, history: DataFrame) -> list[date]:
-        """Merge, oldest first, the exports in the typed history that are not applied yet.
+        """Merge records of the typed history, export by export and oldest first.
 
         A won or lost deal is deleted, any other is inserted or replaced, and records without
-        ``opp_id`` go to the quarantine. Returns the dates of the exports that were merged.
+        ``opp_id`` go to the quarantine. A deal follows its latest record, so late records and
+        corrections may come at any time. An export is skipped only if exactly these records of it
+        were merged before. Returns the dates of the exports that were merged.
         """
-        applied = [date.fromisoformat(name) for name in self.table.applied()]
+        # One row per export, whatever the size of the history.
+        offered = sorted(history.groupBy("export_date").agg(records_digest()).collect())
+        deliveries = {day: f"{digest}-{day}" for day, digest in offered}
+        applied = set(self.table.applied())
+        pending = [day for day, delivery in deliveries.items() if delivery not in applied]
+        if not pending:
+            return []
+
         # One pass lays the new records out by export, so that each merge reads only its own.
-        staged = PartitionedTable(
-            self._spark, scratch_folder(self._spark, "exports"), _OPEN_DEAL, ["export_date"]
-        )
-        staged.replace_partitions(history.where(~F.col("export_date").isin(applied)))
-        records = staged.read()
-        pending = sorted(row[0] for row in records.select("export_date").distinct().collect())
-        if applied and pending and pending[0] < applied[-1]:
-            raise ValueError(f"the export of {pending[0]} is older than the last one applied")
-
-        self.quarantine.replace_partitions(_without_deal(records))
-        deals = records.where(F.col("opp_id").isNotNull())
+        folder = TemporaryFolder(self._spark, scratch_root(self._spark), "dealtally-exports")
+        staged = PartitionedTable(self._spark, folder.path, _OPEN_DEAL, ["export_date"])
+        staged.replace_partitions(history.where(F.col("export_date").isin(pending)))
+        all_pending = hashlib.sha256(" ".join(map(deliveries.get, pending)).encode()).hexdigest()
+        self.quarantine.merge(all_pending, _without_deal(staged.read()))
         for day in pending:
-            export = deals.where(F.col("export_date") == day)
-            self.table.merge(day.isoformat(), export, delete_if=is_closed())
+            export = staged.read_partitions([day]).where(F.col("opp_id").isNotNull())
+            self.table.merge(deliveries[day], export, delete_if=is_closed())
+        folder.remove()
         return pending
 
 

@@ -12,7 +12,8 @@ from dealtally.operators.pacing import DAY
 from dealtally.operators.rows import join_groups, stack
 from dealtally.plans.reports import pacing_table
 from dealtally.runtime import release, snapshot
-from dealtally.sources.stored_tables import KeyedTable, PartitionedTable
+from dealtally.sources.keyed_table import KeyedTable
+from dealtally.sources.stored_tables import PartitionedTable
 
 _CELL = "region string, product string, channel_type string"
 _RATES = f"{_CELL}, forecast_value decimal(28,3), target_value decimal(28,3)"
@@ -31,7 +32,7 @@ class IncrementalPacing:
     ) -> None:
         self._period = period
         self._rates = KeyedTable(spark, f"{location}/rates", _RATES, CELL)
-        self.table = KeyedTable(spark, f"{location}/pacing", _PACING, [*CELL, DAY], rewrite_every=1)
+        self.table = KeyedTable(spark, f"{location}/pacing", _PACING, [*CELL, DAY], fold_every=1)
 
     def set_plan(self, forecast: DataFrame, targets: DataFrame) -> None:
         """Store the daily rates of the cleaned plan. The first plan stays for the whole period."""

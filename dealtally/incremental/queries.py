@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,8 @@ def deal_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = DealVersions(spark, scratch_folder(spark, "deal-versions"))
     history = SalesFolder(spark, data_dir).history
     latest = history.agg(F.max("export_date")).first()[0]
-    if latest is not None:
-        versions.merge_exports(history, through=latest - timedelta(days=1))
-        versions.merge_exports(history, through=latest)
+    versions.merge_exports(history.where(F.col("export_date") < latest))
+    versions.merge_exports(history.where(F.col("export_date") == latest))
     return versions.table.read()
 
 

@@ -7,42 +7,52 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.operators.history import by_export, weekly_records
-from dealtally.operators.rows import stack
-from dealtally.sources.stored_tables import KeyedTable
+from dealtally.operators.history import by_export, records_digest, weekly_records
+from dealtally.sources.keyed_table import KeyedTable
 
 _TRACKED = ("stage", "reporting_manager", "net_new_acv_usd", "close_date")
-_VERSION = """opp_id bigint, version_no bigint, valid_from date, valid_to date, stage string,
-    reporting_manager string, net_new_acv_usd decimal(18,2), close_date date"""
+_STATE = "stage string, reporting_manager string, net_new_acv_usd decimal(18,2), close_date date"
+_RECORD = f"opp_id bigint, export_date date, record_id bigint, {_STATE}"
+_VERSION = f"opp_id bigint, version_no bigint, valid_from date, valid_to date, {_STATE}"
+_VERSION_KEY = ["opp_id", "version_no"]
 
 
 class DealVersions:
-    """The version table under ``location``. ``valid_to`` is exclusive, and null while current."""
+    """The version table under ``location``. ``valid_to`` is exclusive, and null while current.
+
+    The weekly records are stored beside it, since a late one may split or join old versions.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = KeyedTable(spark, location, _VERSION, ["opp_id", "version_no"])
+        self.table = KeyedTable(spark, f"{location}/versions", _VERSION, _VERSION_KEY)
+        self._records = KeyedTable(
+            spark, f"{location}/records", _RECORD, ["opp_id", "export_date"], ["record_id"]
+        )
 
-    def merge_exports(self, history: DataFrame, through: date) -> None:
-        """Take in the exports of the typed history from after the last merge up to ``through``.
+    def merge_exports(self, history: DataFrame) -> None:
+        """Take in records of the typed history: new exports, late records and corrections alike.
 
-        Each deal's current version stands in for all its earlier records. Only versions that are
-        closed or begun are written.
+        The versions of the deals that they name are worked out again, and only those that differ
+        are written. Records may come in any order and more than once.
         """
-        applied = self.table.applied()
-        since = date.fromisoformat(applied[-1]) if applied else None
-        if since and through <= since:
+        delivery = history.agg(records_digest()).first()[0]
+        if delivery in self.table.applied():
             return
-        exports = history.where(F.col("export_date") <= through)
-        if since:
-            exports = exports.where(F.col("export_date") > since)
-        current = (
-            self.table.read()
-            .where(F.col("valid_to").isNull())
-            .withColumnsRenamed({"valid_from": "export_date", "version_no": "stored_no"})
+        self._records.merge(delivery, weekly_records(history, *_TRACKED))
+        touched = history.select("opp_id").distinct()
+        records, stored = (
+            table.read().join(touched, "opp_id", "left_semi")
+            for table in (self._records, self.table)
+        )
+        values = F.struct("valid_from", "valid_to", *_TRACKED)
+        changes = (
+            _versions(records)
+            .select(*_VERSION_KEY, values.alias("new"))
+            .join(stored.select(*_VERSION_KEY, values.alias("old")), _VERSION_KEY, "full")
+            .where(~F.col("new").eqNullSafe(F.col("old")))
+            .select(*_VERSION_KEY, "new.*")
         )
-        versions = _versions(stack([current, weekly_records(exports, *_TRACKED)]))
-        is_changed = F.col("stored_no").isNull() | F.col("valid_to").isNotNull()
-        self.table.merge(through.isoformat(), versions.where(is_changed))
+        self.table.merge(delivery, changes, delete_if=F.col("valid_from").isNull())
 
     def as_of(self, day: date) -> DataFrame:
         """The version of each deal that was valid on ``day``."""
@@ -51,13 +61,12 @@ class DealVersions:
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    """Keep the records that differ from the one before, numbered on from ``stored_no``."""
+    """Keep and number the records that differ from the one before."""
     deal, state = by_export(), F.struct(*_TRACKED)
     starts = records.withColumn("differs", ~state.eqNullSafe(F.lag(state).over(deal)))
-    first_no = F.coalesce(F.first("stored_no").over(deal), F.lit(1))
     return starts.where("differs").withColumns(
         {
-            "version_no": first_no + F.row_number().over(deal) - 1,
+            "version_no": F.row_number().over(deal).cast("long"),
             "valid_from": F.col("export_date"),
             "valid_to": F.lead("export_date").over(deal),
         }

@@ -24,6 +24,11 @@ def weekly_records(history: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_rows(records, ["opp_id", "export_date"], ["record_id"])
 
 
+def records_digest() -> Column:
+    """Aggregate: a short name for a collection of history records, whatever their order."""
+    return F.md5(F.zeroifnull(F.sum(F.xxhash64("record_id").cast("decimal(28,0)"))).cast("string"))
+
+
 def by_export() -> WindowSpec:
     """The window over one deal's :func:`weekly_records`, oldest first."""
     return Window.partitionBy("opp_id").orderBy("export_date")

@@ -1,18 +1,14 @@
-"""Parquet tables that take deliveries one at a time, and can take the same one twice."""
+"""A partitioned Parquet table that can take the same delivery twice."""
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.operators.rows import latest_rows
 from dealtally.sources.filesystem import Folder
 
 
@@ -27,7 +23,7 @@ class PartitionedTable:
 
     @property
     def columns(self) -> list[str]:
-        return _no_rows(self.spark, self.schema).columns
+        return no_rows(self.spark, self.schema).columns
 
     def replace_partitions(self, rows: DataFrame) -> None:
         writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
@@ -35,7 +31,7 @@ class PartitionedTable:
 
     def clear_partition(self, value: int | date) -> None:
         """Leave no rows in one partition of a table that is partitioned by a single column."""
-        empty = _no_rows(self.spark, self.schema).drop(*self.partition_by)
+        empty = no_rows(self.spark, self.schema).drop(*self.partition_by)
         empty.write.parquet(self._partition_path(value), mode="overwrite")
 
     def read_partitions(self, values: Iterable[int | date]) -> DataFrame:
@@ -48,7 +44,7 @@ class PartitionedTable:
     def _read(self, folders: Iterable[str]) -> DataFrame:
         present = [folder for folder in folders if Folder(self.spark, folder).exists()]
         if not present:
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*present).select(self.columns)
 
@@ -56,100 +52,5 @@ class PartitionedTable:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    attempt: str
-    delivery: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.attempt}-{self.delivery}"
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per ``key``, into which named deliveries are merged.
-
-    A merge writes a new folder and then marks it as applied, so a stop at any point leaves the
-    earlier table readable. Most merges write only their changes, which reading lays over the last
-    full copy; every ``rewrite_every``-th one writes a new full copy.
-
-    Among rows with one key, the highest in the ``precedence`` columns wins, then the later merge.
-    Nulls in the key equal each other. The table takes one writer at a time.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-    precedence: Sequence[str] = ()
-    rewrite_every: int = 8
-
-    def applied(self) -> list[str]:
-        """The names of the deliveries merged so far, oldest first."""
-        return [commit.delivery for commit in self._commits()]
-
-    def read(self) -> DataFrame:
-        live = _since_full_copy(self._commits())
-        if not live:
-            return _no_rows(self.spark, self.schema)
-        rows = self._scan(live)
-        return (rows if len(live) == 1 else self._resolve(rows)).drop("_commit", "_deleted")
-
-    def merge(self, delivery: str, changes: DataFrame, delete_if: Column | None = None) -> bool:
-        """Insert or replace rows by key, and delete the keys of rows that meet ``delete_if``.
-
-        Returns false, changing nothing, if a delivery of that name was merged before.
-        """
-        if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
-            raise ValueError(f"{delivery!r} is not a plain delivery name")
-        commits = self._commits()
-        if any(commit.delivery == delivery for commit in commits):
-            return False
-
-        live = _since_full_copy(commits)
-        is_full = not live or len(live) >= self.rewrite_every
-        kind = "full" if is_full else "changes"
-        commit = _Commit(len(commits), kind, uuid.uuid4().hex[:8], delivery)
-        deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        rows = changes.select(
-            *(F.col(f.name).cast(f.dataType) for f in _no_rows(self.spark, self.schema).schema),
-            F.lit(commit.number).alias("_commit"),
-            deleted.alias("_deleted"),
-        )
-        if is_full:
-            rows = self._resolve(rows.unionByName(self._scan(live)) if live else rows)
-        rows.write.parquet(f"{self.path}/{commit.folder}")
-        self._markers().add_marker(commit.folder)
-        return True
-
-    def superseded_folders(self) -> list[str]:
-        """The folders from before the last full copy, for a retention job to expire."""
-        live = _since_full_copy(self._commits())
-        oldest_needed = live[0].folder if live else ""
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if "0" < name < oldest_needed]
-
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_applied")
-
-    def _commits(self) -> list[_Commit]:
-        parts = (name.split("-", 3) for name in self._markers().names())
-        return [_Commit(int(number), *rest) for number, *rest in parts]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _commit int, _deleted boolean")
-        return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        newest = latest_rows(rows, self.key, [*self.precedence, "_commit", "_deleted"])
-        return newest.where(~F.col("_deleted"))
-
-
-def _since_full_copy(commits: list[_Commit]) -> list[_Commit]:
-    return commits[max((c.number for c in commits if c.kind == "full"), default=0) :]
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

@@ -13,8 +13,8 @@ from dealtally.operators.cleaning import clean_bookings
 from dealtally.operators.pacing import DAY
 from dealtally.operators.quality import FAILED, issue_log
 from dealtally.operators.rows import stack
+from dealtally.sources.keyed_table import KeyedTable
 from dealtally.sources.layouts import BOOKINGS
-from dealtally.sources.stored_tables import KeyedTable
 from dealtally.streaming.job import StreamJob, upsert_batch
 
 _CLEANED = f"{BOOKINGS.typed_schema}, dq_flag string, outcome string, dq_check string"

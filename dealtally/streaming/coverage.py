@@ -13,7 +13,7 @@ from dealtally.operators.cleaning import clean_open_deals
 from dealtally.operators.rows import stack
 from dealtally.plans.reports import with_coverage_ratio
 from dealtally.runtime import concurrently, snapshot
-from dealtally.sources.stored_tables import KeyedTable
+from dealtally.sources.keyed_table import KeyedTable
 from dealtally.streaming.job import StreamJob
 
 _COVERAGE = """region string, product string, channel_type string, open_acv decimal(28,2),
@@ -44,7 +44,7 @@ class CoverageStream(StreamJob):
                 lambda: snapshot(measures.targets_supplied_global(targets)),
             ],
         )
-        self.table = KeyedTable(spark, f"{location}/coverage", _COVERAGE, CELL, rewrite_every=1)
+        self.table = KeyedTable(spark, f"{location}/coverage", _COVERAGE, CELL, fold_every=1)
 
     def transform(self, raw_open_deals: DataFrame) -> DataFrame:
         return (

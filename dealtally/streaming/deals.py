@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dealtally.model import OPEN_STAGES
 from dealtally.operators.cleaning import read_fields
 from dealtally.runtime import measured_snapshot, release
+from dealtally.sources.keyed_table import KeyedTable
 from dealtally.sources.layouts import DEAL_HISTORY
-from dealtally.sources.stored_tables import KeyedTable
 from dealtally.streaming.job import StreamJob, upsert_batch
 
 _RECORD = """record_id bigint, export_date date, sent_at timestamp_ntz, opp_id bigint,
@@ -37,7 +37,7 @@ class DedupHistoryStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         records, touched = measured_snapshot(batch.distinct(), exports=F.collect_set("export_date"))
         seen = self.table.read_partitions(touched["exports"]).where(F.col("batch_id") < batch_id)
-        unseen = records.join(seen, "record_id", "left_anti")
+        unseen = records.join(seen, "record_id", "left_anti").hint("rebalance", "export_date")
         self.table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
         release(records)
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealtally.runtime import scratch_folder, session_settings
+from dealtally.sources.keyed_table import KeyedTable
 from dealtally.sources.layouts import Layout
-from dealtally.sources.stored_tables import KeyedTable, PartitionedTable
+from dealtally.sources.stored_tables import PartitionedTable
 
 # State is never evicted, so it lives on disk rather than on the heap.
 _STATE_ON_DISK = {

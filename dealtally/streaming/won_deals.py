@@ -10,8 +10,8 @@ from dealtally.operators.cleaning import read_fields
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join
 from dealtally.runtime import concurrently, measured_snapshot, release, snapshot
+from dealtally.sources.keyed_table import KeyedTable
 from dealtally.sources.layouts import BOOKINGS, DEAL_HISTORY
-from dealtally.sources.stored_tables import KeyedTable
 from dealtally.streaming.job import StreamJob
 
 # An event is a win, which has a record_id, or a booking, which has a row_index.
@@ -66,7 +66,7 @@ class WonDealMatchingStream(StreamJob):
             ]
         )
         changes = _changes(new_wins, matches)
-        new_events = stack([new_wins, new_bookings])
+        new_events = stack([new_wins, new_bookings]).hint("rebalance", "slot")
         concurrently(
             self.spark,
             [

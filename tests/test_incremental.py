@@ -3,15 +3,17 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dealtally.incremental.current_deals import BookedDeals, CurrentOpenDeals
 from dealtally.incremental.pacing_tables import IncrementalPacing, pacing_backfill
 from dealtally.incremental.versions import DealVersions
 from dealtally.plans.reports import daily_pacing
+from dealtally.runtime import session_settings, snapshot
 from dealtally.sources.filesystem import Folder
+from dealtally.sources.keyed_table import KeyedTable
 from dealtally.sources.layouts import BOOKINGS, FISCAL_PERIODS, FORECAST, TARGETS
-from dealtally.sources.stored_tables import KeyedTable
 from tests.awkward_tables import EXPORTS
 from tests.support import Stop, assert_same_rows, cleaned, history, raw, sql_rows, tuples, week
 
@@ -35,10 +37,13 @@ def stop_before_commit(monkeypatch):
     return arm
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 3])
-def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rewrite_every):
+@pytest.mark.parametrize(
+    ("settings", "superseded"),
+    [({"fold_every": 1}, 4), ({"fold_every": 3}, 3), ({"max_waiting_bytes": 0}, 8)],
+)
+def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, settings, superseded):
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], rewrite_every=rewrite_every)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], **settings)
     expected = {}
     steps = [{"a": 1, None: 2, "z": -1}, {"a": None, "b": 3}, {None: -1}, {}, {None: 4, "b": -1}]
     for number, changes in enumerate(steps):
@@ -48,7 +53,46 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, rewrite_every):
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert_same_rows(table.read(), list(expected.items()))
     assert table.applied() == [f"step-{number}" for number in range(5)]
-    assert len(table.superseded_folders()) == {1: 4, 3: 3}[rewrite_every]
+    assert len(table.superseded_paths()) == superseded
+
+
+def test_upkeep_follows_the_size_of_the_changes(spark, tmp_path):
+    def opened(**settings):
+        schema = "key long, version int"
+        return KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"], **settings)
+
+    def rows(version, *keys):
+        return spark.range(*keys).select(F.col("id").alias("key"), F.lit(version).alias("version"))
+
+    def base_files(table):
+        return {file for file in table.read().inputFiles() if "-base-" in file}
+
+    def counts(table):
+        return dict(tuples(table.read().groupBy("version").count()))
+
+    table = opened(fold_every=2, max_waiting_bytes=10_000)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.merge("all", rows(1, 80_000))
+    files = base_files(table)
+    table.merge("deletion", rows(2, 5, 6), delete_if=F.lit(True))
+    for number in range(3):
+        table.merge(f"small-{number}", rows(2, number, number + 1))
+    table.merge("outdated", rows(0, 10))
+    assert len(files) == 8 and base_files(table) == files
+    assert counts(table) == {1: 79_996, 2: 3}
+    steps = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("Exchange hashpartitioning") == 1 and steps.count("BroadcastHashJoin") == 2
+
+    table.merge("large", rows(3, 100, 4_100))
+    assert len(files - base_files(table)) == 1
+    table.merge("outdated-again", rows(1, 10))
+
+    superseded = table.superseded_paths()
+    opened().expire()
+    assert superseded and table.superseded_paths() == superseded
+    table.expire()
+    assert table.superseded_paths() == []
+    assert counts(opened()) == {1: 75_996, 2: 3, 3: 4_000}
 
 
 def test_bookings_may_be_delivered_in_any_order_and_twice(spark, tmp_path, stop_before_commit):
@@ -90,14 +134,52 @@ def test_weekly_merge_resumes_at_the_first_unapplied_export(spark, tmp_path, sto
     stored = deals.table.read().select("opp_id", "stage")
     assert_same_rows(stored, [(2, "Qualify"), (3, "Prospect")])
     assert_same_rows(deals.quarantine.read().select("record_id"), [(3,), (10,)])
-    with pytest.raises(ValueError, match="older than the last one"):
-        deals.merge_exports(history(spark, "export_date opp_id", (week(-1), 1)))
+
+
+def test_late_records_count_and_outdated_ones_do_not(spark, tmp_path):
+    columns = "record_id export_date opp_id stage"
+    on_time = [(n, week(n // 2), 1 + n % 2, "Prospect") for n in range(6)]
+    on_time += [(6, week(2), 3, "Lost"), (7, week(2), None, "Won")]
+    late = [
+        (10, week(2), 1, "Won"),
+        (11, week(2), 4, "Qualify"),
+        (12, week(1), 3, "Commit"),
+        (13, week(1), 2, "Propose"),
+        (14, week(2), None, "Lost"),
+    ]
+    deals, versions = CurrentOpenDeals(spark, f"{tmp_path}/a"), DealVersions(spark, f"{tmp_path}/b")
+    for delivery in (on_time, late):
+        for table in (deals, versions):
+            table.merge_exports(history(spark, columns, *delivery))
+
+    still_open = tuples(deals.table.read(), "opp_id", "stage")
+    assert_same_rows(still_open, [(2, "Prospect"), (4, "Qualify")])
+    assert_same_rows(tuples(deals.quarantine.read(), "record_id"), [(7,), (14,)])
+    assert dict(tuples(versions.table.read().groupBy("opp_id").count())) == {1: 2, 2: 3, 3: 2, 4: 1}
+
+    versions.merge_exports(history(spark, columns, (20, week(1), 2, "Prospect")))
+    rejoined = versions.table.read().where("opp_id = 2")
+    assert tuples(rejoined, "version_no", "valid_from", "valid_to") == [(1, week(0), None)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "name"),
+    [(CurrentOpenDeals, "merge_weekly_exports"), (DealVersions, "deal_version_history")],
+)
+def test_the_history_in_order_of_arrival_gives_the_same_table(spark, awkward, tmp_path, kind, name):
+    table = kind(spark, str(tmp_path))
+    part = F.ntile(3).over(Window.orderBy("sent_at", "record_id"))
+    arrivals = snapshot(awkward.history.withColumn("part", part))
+    assert arrivals.select("export_date", "part").distinct().count() > len(EXPORTS) + 2
+    for number in (1, 2, 3):
+        table.merge_exports(arrivals.where(F.col("part") == number))
+    assert_same_rows(table.table.read(), sql_rows(awkward, f"SELECT * FROM {name}"))
 
 
 def test_versions_merged_export_by_export_equal_those_built_at_once(spark, awkward, tmp_path):
     versions = DealVersions(spark, str(tmp_path))
     for export in [*EXPORTS, EXPORTS[1]]:
-        versions.merge_exports(awkward.history, through=export)
+        versions.merge_exports(awkward.history.where(F.col("export_date") == export))
     assert_same_rows(versions.table.read(), sql_rows(awkward, "SELECT * FROM deal_version_history"))
 
     state_then = f"""SELECT opp_id, last(stage ORDER BY export_date)

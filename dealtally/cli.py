@@ -70,11 +70,6 @@ def _parser() -> argparse.ArgumentParser:
             for feed in FEEDS:
                 flag = "--" + feed.name.replace("_", "-")
                 options.add_argument(flag, required=True, help="CSV file or folder")
-            options.add_argument(
-                "--single-line",
-                action="store_true",
-                help="no field holds a line break, so large files can be split",
-            )
         return options
 
     refresh = add("refresh", _refresh, reads_feeds=True)
@@ -144,8 +139,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _feeds(arguments: argparse.Namespace) -> FeedLocations:
-    locations = {feed.name: getattr(arguments, feed.name) for feed in FEEDS}
-    return FeedLocations(**locations, multi_line=not arguments.single_line)
+    return FeedLocations(**{feed.name: getattr(arguments, feed.name) for feed in FEEDS})
 
 
 def _session() -> SparkSession:

@@ -1,8 +1,8 @@
 """Expressions that split CSV text held in a column into records and fields.
 
-Spark's own CSV reader needs one layout for all of its input; these work where every row holds a
-file with a layout of its own. All quantifiers are possessive, so matching takes linear time and
-no stack, however long a field is.
+This is the one grammar of feeds on disk and of delivered files. A quote opens a quoted field only
+at the start of a field, and is plain text elsewhere. All quantifiers are possessive, so matching
+takes linear time and no stack, however long a field is.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from dealtally.functions.fields import MISSING_MARKERS
 
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'(?:"{_IN_QUOTES}")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A record starts anywhere but on a leading byte-order mark, a line end or the end of the text.
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_BEFORE_COMMA = rf"({_QUOTED}[^,]*+),"
+# Whole fields with their commas, then a quote that opens a field and is not closed.
+_LEAVES_QUOTE_OPEN = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,6 +34,20 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether the line break after a line is part of a quoted field."""
+    pattern = _LEAVES_QUOTE_OPEN
+    if starts_in_quotes:
+        pattern = rf'{_IN_QUOTES}(?:\z|"[^,]*+,{pattern})'
+    return F.when(line.contains('"'), line.rlike(rf"\A{pattern}")).otherwise(starts_in_quotes)
+
+
+def record_fields(record: Column) -> Column:
+    """The unquoted fields of a record."""
+    unquoted = F.transform(_split_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
 def field_count(record: Column) -> Column:
     return F.size(_split_fields(record))
 
@@ -42,7 +59,7 @@ def header_fields(content: Column) -> Column:
 
 def data_fields(record: Column) -> Column:
     """The unquoted fields of a data record, with null for each missing marker."""
-    values = F.transform(_split_fields(record), _unquote)
+    values = record_fields(record)
     return F.transform(values, lambda value: F.when(~value.isin(*MISSING_MARKERS), value))
 
 

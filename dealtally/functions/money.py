@@ -43,6 +43,14 @@ def ratio(dividend: Column | str, divisor: Column | str | int, places: int) -> C
     return (cut * F.lit(1 / shift)).cast(f"decimal(28,{places})")
 
 
+def ratio_sql(dividend: str, divisor: str, places: int) -> str:
+    """:func:`ratio` of two SQL expressions, as SQL."""
+    shift = 10 ** (places + 1)
+    shifted, divisor = f"CAST({dividend} AS {TOTAL}) * {shift}BD", f"CAST({divisor} AS {TOTAL})"
+    cut = f"CAST(try_divide({shifted} - try_mod({shifted}, {divisor}), {divisor}) AS decimal(30,0))"
+    return f"CAST({cut} * {1 / Decimal(shift)}BD AS decimal(28,{places}))"
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """The unrounded quotient as a double; null if ``whole`` is 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))

@@ -1,6 +1,6 @@
 """Read and check a table of whole CSV files, one per row in ``content``.
 
-Each file is handled where it is scanned: nothing here shuffles, and no file affects another.
+Each file is handled where it is scanned: no check shuffles, and no file affects another.
 """
 
 from __future__ import annotations
@@ -13,22 +13,60 @@ from pyspark.sql import functions as F
 from dealtally.functions import csv_text
 from dealtally.functions.fields import sql_list
 from dealtally.functions.headers import column_names
+from dealtally.operators.rows import stack
+from dealtally.operators.skew import lookup_join
+from dealtally.runtime import snapshot
+from dealtally.sources.csv_records import read_records
 from dealtally.sources.layouts import BOOKINGS, FEEDS
 
 
-def read_delivered_files(spark: SparkSession, location: str, feed: str) -> DataFrame:
-    """The CSV files of one feed under ``location``, as rows of a ``feed_files`` table."""
-    return spark.read.text(location, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+def read_delivered_files(
+    spark: SparkSession,
+    location: str,
+    feed: str,
+    max_file_bytes: int = 32 << 20,
+    part_records: int = 20_000,
+) -> DataFrame:
+    """The CSV files of one feed under ``location``, as rows of a ``feed_files`` table.
+
+    A file larger than ``max_file_bytes`` is read by many tasks and comes as several rows. Each has
+    the header, up to ``part_records`` records, and a name like ``big.csv#0``.
+    """
+    about = [
+        F.col("_metadata.file_path").alias("file"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS received_at"),
+    ]
+    is_small = F.col("_metadata.file_size") <= max_file_bytes
+    files = spark.read.text(location, wholetext=True).where(is_small).select(*about, "value")
+
+    large = spark.read.format("binaryFile").load(location).where(~is_small).select(*about, "path")
+    if paths := [row.path for row in large.collect()]:
+        parts = _in_parts(read_records(spark, paths), part_records)
+        files = stack([files, lookup_join(parts, snapshot(large), ["file"], salt="part")])
+    else:
+        files = files.withColumn("part", F.lit(None).cast("long"))
+    return files.select(
+        F.xxhash64("file", "part").alias("file_id"),
         F.lit(feed).alias("feed"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias(
-            "received_at"
-        ),
+        F.concat_ws("#", "file_name", "part").alias("file_name"),
+        "received_at",
         F.col("value").alias("content"),
     )
 
 
+def _in_parts(records: DataFrame, part_records: int) -> DataFrame:
+    """The text of each numbered ``part`` of each ``file``, under a copy of its header."""
+    position = F.col("position")
+    part = F.floor(F.greatest(position - 1, F.lit(0)) / part_records).alias("part")
+    data = F.collect_list(F.when(position > 0, F.struct("position", "record")))
+    parts = records.groupBy("file", part).agg(F.sort_array(data)["record"].alias("data"))
+    headers = snapshot(records.where(position == 0).select("file", "record"))
+    return lookup_join(parts, headers, ["file"], salt="part").select(
+        "file", "part", F.concat_ws("\r\n", "record", "data", F.lit("")).alias("value")
+    )
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add what the header tells: ``column_names``, ``missing_columns`` and ``accepted``."""
     raw_names = F.col("raw_names")

@@ -13,7 +13,7 @@ from dealtally.model import CELL, REPORTING_QUARTER, Period
 from dealtally.operators.cells import order_report
 from dealtally.operators.pacing import DAY
 from dealtally.operators.rows import stack
-from dealtally.plans import reports
+from dealtally.plans import reports, views
 from dealtally.plans.load import FeedLocations, load_all_feeds
 from dealtally.runtime import concurrently
 from dealtally.sources.csv_extracts import csv_export, read_extract_lines
@@ -40,8 +40,7 @@ _CONTROL_AMOUNTS = {
 
 def publish_forecast_attainment(warehouse: Warehouse) -> DataFrame:
     """Replace the view ``forecast_attainment`` and return it."""
-    report = reports.forecast_attainment(*map(warehouse.table, ["forecast", "targets", "bookings"]))
-    warehouse.publish_view(report, "forecast_attainment", order=CELL)
+    warehouse.publish_view(views.forecast_attainment(warehouse), "forecast_attainment")
     return warehouse.table("forecast_attainment")
 
 
@@ -49,12 +48,22 @@ def publish_open_deal_coverage(
     warehouse: Warehouse, period: Period = REPORTING_QUARTER
 ) -> DataFrame:
     """Replace the view ``open_deal_coverage`` and return it."""
-    tables = map(warehouse.table, ["open_deals", "bookings", "targets"])
-    report = reports.open_deal_coverage(*tables, period)
-    warehouse.publish_view(report, "open_deal_coverage", order=CELL)
+    warehouse.publish_view(views.open_deal_coverage(warehouse, period), "open_deal_coverage")
     return warehouse.table("open_deal_coverage")
 
 
+def read_report_views(warehouse: Warehouse) -> DataFrame:
+    """What both views show now, as one list with each cell's ``amount`` and ``ratio``."""
+    measures = {
+        "forecast_attainment": {"forecast": "amount", "attainment_ratio": "ratio"},
+        "open_deal_coverage": {"open_acv": "amount", "coverage_ratio": "ratio"},
+    }
+    return stack(
+        warehouse.table(view).withColumnsRenamed(names).withColumn("report", F.lit(view))
+        for view, names in measures.items()
+    ).select("report", *CELL, "amount", "bookings", "target", "ratio")
+
+
 def publish_daily_pacing(warehouse: Warehouse, period: Period = REPORTING_QUARTER) -> DataFrame:
     """Replace the table ``daily_pacing`` and return it by cell and day."""
     tables = map(warehouse.table, ["bookings", "forecast", "targets"])
@@ -63,10 +72,10 @@ def publish_daily_pacing(warehouse: Warehouse, period: Period = REPORTING_QUARTE
 
 
 def publish_pacing_rollup(warehouse: Warehouse, period: Period = REPORTING_QUARTER) -> DataFrame:
-    """Replace the view ``pacing_rollup`` and return it."""
+    """Replace the table ``pacing_rollup`` and return it by day."""
     report = reports.pacing_rollup(warehouse.table("bookings"), period)
-    warehouse.publish_view(report, "pacing_rollup", order=[DAY])
-    return warehouse.table("pacing_rollup")
+    warehouse.materialize(report, "pacing_rollup")
+    return order_report(warehouse.table("pacing_rollup"), [DAY])
 
 
 def export_dashboard_extracts(tables: Mapping[str, DataFrame], output: str) -> None:

@@ -2,69 +2,57 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtally.functions.fields import quoted, read_text
+from dealtally.functions import csv_text
+from dealtally.functions.fields import MISSING_MARKERS, quoted, sql_list, sql_text
 from dealtally.functions.headers import normalize_columns, resolve_duplicate_headers
-from dealtally.operators.ranking import running_totals
-from dealtally.operators.skew import lookup_join
-from dealtally.runtime import measured_snapshot, snapshot
+from dealtally.runtime import releasing_snapshots, snapshot
+from dealtally.sources.csv_records import read_records
 from dealtally.sources.layouts import BOOKINGS, FeedError, Layout
 
-_log = logging.getLogger(__name__)
 
-# A quote is escaped by doubling it. Without the second option Spark drops NULs in quoted fields.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_SPLIT = ["_file", "_split_start"]
-
-
-def read_feed(
-    spark: SparkSession, location: str, feed: Layout, multi_line: bool = True
-) -> DataFrame:
+@releasing_snapshots
+def read_feed(spark: SparkSession, location: str, feed: Layout) -> DataFrame:
     """The raw rows of a feed under its normalized column names, with a ``row_index``.
 
-    All files are checked before this returns, so that a load can fail before it replaces
-    anything: :class:`FeedError` reports a missing required column, a file with another header,
-    or a record whose values run past the header. Columns outside the layout stay, as text; so
-    does an id or timestamp column that would lose values in its declared type.
+    The files are parsed once, by as many tasks as their size calls for, and checked before this
+    returns, so that a load can fail before it replaces anything. :class:`FeedError` reports a
+    missing required column, a file with another header or an open quote, a value past the end of
+    the header, and an id or timestamp that does not fit its declared type.
 
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file. Turn it
-    off for very large files without such fields, so that Spark can split them.
+    Short records get nulls. Columns outside the layout stay, as text.
     """
-    header = _read_header(spark, location)
+    records = read_records(spark, location)
+    header = _first_header(records)
     names = _table_columns(header, feed)
     feed.require(names)
 
-    options = {"multiLine": multi_line}
-    if any("\n" in field for field in header):
-        # Spark would take a wrapped header's line break for the line ending; this accepts either.
-        options = {"multiLine": True, "lineSep": "\r\n"}
-    lines = _scan_with_positions(spark, location, names, options)
-    declared = {name: kind for name, kind in feed.types.items() if name in names}
-    if "row_index" in names:
-        _, types = _check_splits(lines, header, names, declared)
-        rows = csv_scan(spark, location, names, header=True, **options)
-    else:
-        # How files are split depends on the size of the cluster, so positions must be taken once.
-        lines = snapshot(lines)
-        splits, types = _check_splits(lines, header, names, declared)
-        rows = _number_records(lines, splits).select("row_index", *map(quoted, names))
-    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
-
-
-def csv_scan(spark: SparkSession, location: str, names: Sequence[str], **options) -> DataFrame:
-    """Scan CSV files into the text columns ``names``, by position. Short records get nulls."""
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    return spark.read.csv(location, schema, **_QUOTING, **options)
+    types = [feed.types.get(name, "string") for name in names]
+    columns = [
+        F.expr(f"try_cast({_field(position)} AS {kind}) AS {quoted(name)}")
+        for position, (name, kind) in enumerate(zip(names, types))
+    ]
+    numbering = [] if "row_index" in names else ["row_index"]
+    # Behind a generator, the fields are split once however many columns and filters read them.
+    fields = F.explode(F.array(csv_text.record_fields(F.col("record"))))
+    rows = snapshot(
+        records.withColumn("fields", fields)
+        .withColumn("_fault", _fault(header, names, types))
+        .where("position > 0 OR _fault IS NOT NULL")
+        .select(*numbering, *columns, "_fault")
+    )
+    if fault := rows.agg(F.min("_fault")).first()[0]:
+        raise FeedError(fault)
+    return rows.drop("_fault")
 
 
-def _read_header(spark: SparkSession, location: str) -> list[str]:
-    first = spark.read.csv(location, multiLine=True, **_QUOTING).first()
-    return [(field or "").removesuffix("\r") for field in first or ()]
+def _first_header(records: DataFrame) -> list[str]:
+    first = records.where("position = 0").agg(F.min_by("record", "file").alias("record"))
+    return first.select(csv_text.record_fields(F.col("record"))).first()[0] or []
 
 
 def _table_columns(header: Sequence[str], feed: Layout) -> list[str]:
@@ -78,61 +66,23 @@ def _table_columns(header: Sequence[str], feed: Layout) -> list[str]:
     return names
 
 
-def _scan_with_positions(
-    spark: SparkSession, location: str, names: Sequence[str], options: Mapping[str, object]
-) -> DataFrame:
-    """Every record, headers too, with its file split and a number that counts up in the split."""
-    # With a column left unselected, Spark pads short records instead of treating each as an error.
-    return csv_scan(spark, location, [*names, "_overflow", "_unread"], **options).select(
-        *map(quoted, names),
-        "_overflow",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_line"),
-    )
-
+def _field(position: int) -> str:
+    return f"nullif(get(fields, {position}), '')"
 
-def _check_splits(
-    lines: DataFrame, header: Sequence[str], names: Sequence[str], declared: Mapping[str, str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Check all records in one pass.
 
-    Returns each split's number of data records with the line of the first, and those of the
-    ``declared`` types that every value fits.
-    """
-    types = {name: kind for name, kind in declared.items() if kind != "string"}
-    fields = F.expr("array(" + ", ".join(f"coalesce({quoted(n)}, '')" for n in names) + ")")
-    headers = (F.col("_split_start") == 0).cast("long")
-    checks = {
-        "_other_header": (headers > 0) & F.min_by(fields != F.lit(list(header)), "_line"),
-        "_overlong": F.count("_overflow") > 0,
+def _fault(header: Sequence[str], names: Sequence[str], types: Sequence[str]) -> Column:
+    """What is wrong with a record and where it is; null for a sound one."""
+    cases = {
+        "position = 0": f"IF(fields != array{sql_list(header)}, 'another header', NULL)",
+        f"size(fields) > {len(names)} AND "
+        f"array_join(slice(fields, {len(names) + 1}, size(fields)), '') != ''": (
+            "'more fields than its header'"
+        ),
     }
-    for name, kind in types.items():
-        checks[name] = F.count(read_text(name)) - headers > F.count(F.col(name).try_cast(kind))
-    per_split = lines.groupBy(*_SPLIT).agg(
-        (F.count("*") - headers).alias("_records"),
-        (F.min("_line") + headers).alias("_first_line"),
-        *(failed.alias(check) for check, failed in checks.items()),
-    )
-    first_faulty_file = {check: F.min(F.when(F.col(check), F.col("_file"))) for check in checks}
-    splits, faulty = measured_snapshot(per_split, **first_faulty_file)
-
-    if faulty["_other_header"]:
-        raise FeedError(f"{faulty['_other_header']} has another header than the rest of its feed")
-    if faulty["_overlong"]:
-        raise FeedError(f"{faulty['_overlong']} has a record with more fields than its header")
-    for name in filter(faulty.get, types):
-        _log.warning("%s stays text: it is not all %s in %s", name, types[name], faulty[name])
-    fitting = {name: kind for name, kind in types.items() if not faulty[name]}
-    return splits.select(*_SPLIT, "_records", "_first_line"), fitting
-
-
-def _number_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Number the data records from 0 without gaps, in the order of file names and lines."""
-    offsets = snapshot(running_totals(splits, _SPLIT, _through=F.col("_records")))
-    position = F.col("_line") - F.col("_first_line")
-    return (
-        lookup_join(lines, offsets, _SPLIT, salt="_line")
-        .where(position >= 0)
-        .withColumn("row_index", F.col("_through") - F.col("_records") + position)
-    )
+    for position, (name, kind) in enumerate(zip(names, types)):
+        if kind != "string":
+            field, markers = _field(position), sql_list(MISSING_MARKERS)
+            lost = f"try_cast({field} AS {kind}) IS NULL AND {field} NOT IN {markers}"
+            cases[lost] = sql_text(f"a {name} that is not a {kind}")
+    problem = " ".join(f"WHEN {condition} THEN {text}" for condition, text in cases.items())
+    return F.expr(f"file || ' has ' || CASE {problem} END || ' in record ' || position")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import atexit
 import re
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,41 +53,40 @@ class Warehouse:
 
     def table_load(self, rows: DataFrame, name: str) -> None:
         """Append rows to a table, creating it if it is absent."""
-        rows.write.saveAsTable(self._qualified(name), format="parquet", mode="append")
+        rows.write.saveAsTable(self.qualified(name), format="parquet", mode="append")
 
-    def materialize(self, rows: DataFrame, name: str) -> None:
+    def materialize(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Replace a table with ``rows``."""
-        rows.write.saveAsTable(self._qualified(name), format="parquet", mode="overwrite")
+        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", partition_by)
 
-    def publish_view(self, report: DataFrame, name: str, order: Sequence[str]) -> None:
-        """Create or replace the view ``name``, which shows the report in order, nulls last.
+    def replace_partition(self, rows: DataFrame, name: str, column: str, value: str) -> None:
+        """Replace one partition of a table with ``rows``, even if there are none."""
+        partition = f"{self.qualified(name)} PARTITION ({quoted(column)} = {sql_text(value)})"
+        statement = f"INSERT OVERWRITE TABLE {partition} BY NAME SELECT * FROM {{rows}}"
+        self.spark.sql(statement, rows=rows.drop(column))
 
-        The report is computed now, into ``<name>_rows``, so that a dashboard that reads the view
-        does not scan the deals again.
-        """
-        self.materialize(report, f"{name}_rows")
-        ordering = ", ".join(f"{quoted(column)} NULLS LAST" for column in order)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(name)} AS "
-            f"SELECT * FROM {self._qualified(f'{name}_rows')} ORDER BY {ordering}"
-        )
+    def publish_view(self, query: str, name: str) -> None:
+        """Create or replace a view. It stores no rows: each read runs ``query`` anew."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def has(self, name: str) -> bool:
+        """Whether there is a table or view of this name."""
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """A stored table or published view."""
-        return self.spark.table(self._qualified(name))
+        return self.spark.table(self.qualified(name))
 
     def sql_read(self, query: str, **parameters: object) -> DataFrame:
         """Run SQL that names the tables and views without their schema; ``:name`` binds a value."""
-        catalog = self.spark.catalog
-        earlier = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quoted(self.schema))
-        try:
-            return self.spark.sql(query, args=parameters)
-        finally:
-            catalog.setCurrentDatabase(earlier)
+        # In a copy of the session, the change of schema is not seen by other threads.
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.catalog.setCurrentDatabase(quoted(self.schema))
+        return session.sql(query, args=parameters)
+
+    def qualified(self, name: str) -> str:
+        """A table or view as SQL names it from any schema."""
+        return f"{quoted(self.schema)}.{quoted(name)}"
 
     def _drop_schema(self) -> None:
         self.spark.sql(f"DROP SCHEMA IF EXISTS {quoted(self.schema)} CASCADE")
-
-    def _qualified(self, name: str) -> str:
-        return f"{quoted(self.schema)}.{quoted(name)}"

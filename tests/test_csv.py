@@ -41,33 +41,53 @@ def test_spreadsheet_export(spark, tmp_path):
     )
 
 
-def test_any_text_is_read_as_it_was_written(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1 << 20, 700])
+def test_any_text_is_read_as_it_was_written_wherever_the_file_is_split(
+    spark, tmp_path, split_bytes
+):
     chance, text = random.Random(0), io.StringIO()
     letters = '",\r\n \t\\#\0é🙂'
     rows = [["".join(chance.choices(letters, k=size)) for size in (1, 2, 3, 9)] for _ in range(500)]
-    csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows(rows)
-    targets = read_feed(spark, folder_of(tmp_path, sheet=HEADER + text.getvalue()), TARGETS)
+    rows[250][1] = "AMER,Direct,Keel,1\r\n\n" * 100
+    for row in rows:
+        line_end = chance.choice(["\n", "\r\n"])
+        csv.writer(text, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerow(row)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        targets = read_feed(spark, folder_of(tmp_path, sheet=HEADER + text.getvalue()), TARGETS)
     assert_same_rows(targets, [(number, *row) for number, row in enumerate(rows)])
+    assert len(targets.inputFiles()) > len(text.getvalue()) // split_bytes // 2
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, multi_line, no_broadcasts):
+def test_line_ends_may_be_mixed_and_a_quote_within_a_field_is_text(spark, tmp_path):
+    sheet = HEADER + 'AMER,5" disk,Keel,1\r\n\r\nEMEA,lone\rreturn,"a\r\nb",2,,\nAPAC,,,3\r\n'
+    assert_same_rows(
+        read_feed(spark, folder_of(tmp_path, sheet=sheet), TARGETS),
+        [
+            (0, "AMER", '5" disk', "Keel", "1"),
+            (1, "EMEA", "lone\rreturn", "a\r\nb", "2"),
+            (2, "APAC", None, None, "3"),
+        ],
+    )
+
+
+def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, no_broadcasts):
     def sheet(numbers):
         return HEADER + "".join(f"AMER,Direct,Keel,{n}\n" + "\n" * (n % 7 == 0) for n in numbers)
 
     files = {"a": sheet(range(2500)), "b": HEADER, "c": "", "d": sheet(range(2500, 3000))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        targets = read_feed(spark, folder_of(tmp_path, **files), TARGETS, multi_line)
+        targets = read_feed(spark, folder_of(tmp_path, **files), TARGETS)
     numbered = tuples(targets, "row_index", "net_new_acv_target")
     late_rows = tuples(targets.where("net_new_acv_target LIKE '29%9'"), "row_index")
     assert sorted(numbered) == [(n, str(n)) for n in range(3000)]
     assert sorted(late_rows) == [(299,), *((n,) for n in range(2909, 3000, 10))]
 
 
-def test_a_feed_keeps_its_own_row_index_and_ids_that_are_not_numbers(spark, tmp_path):
-    sheet = f"Row Index,Division ID,{HEADER}40,north,AMER,Direct,Keel,1\n7,2,AMER,Direct,Keel,1\n"
+def test_a_feed_keeps_its_own_row_index_and_its_declared_types(spark, tmp_path):
+    sheet = f"Row Index,Division ID,{HEADER}40,N/A,AMER,Direct,Keel,1\n7,2,AMER,Direct,Keel,1\n"
     targets = read_feed(spark, folder_of(tmp_path, sheet=sheet), TARGETS)
-    assert tuples(targets, "row_index", "division_id") == [(40, "north"), (7, "2")]
+    assert tuples(targets, "row_index", "division_id") == [(40, None), (7, 2)]
+    assert targets.dtypes[:2] == [("row_index", "bigint"), ("division_id", "bigint")]
 
 
 @pytest.mark.parametrize(
@@ -77,6 +97,9 @@ def test_a_feed_keeps_its_own_row_index_and_ids_that_are_not_numbers(spark, tmp_
         ({"a": ""}, "lacks the required columns"),
         ({"a": HEADER, "b": "Type,Region,Product,Net New ACV Target\n"}, "another header"),
         ({"a": HEADER + "AMER,Direct,Keel,$1,000\n"}, "more fields"),
+        ({"a": HEADER + "AMER,Direct,Keel,5,,LOST\n"}, "more fields than its header in record 1"),
+        ({"a": HEADER + 'AMER,"Direct,Keel,5\nEMEA,Direct,Keel,5\n'}, "ends inside a quoted field"),
+        ({"a": f"Division ID,{HEADER}TBD,AMER,Direct,Keel,5\n"}, "division_id that is not a"),
     ],
 )
 def test_faulty_feed_is_refused(spark, tmp_path, files, complaint):

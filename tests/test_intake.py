@@ -151,3 +151,15 @@ def test_files_in_a_folder_can_be_taken_in(spark, tmp_path):
         files.validate_feed_files(delivered).drop("file_id", "feed"),
         [("", 1, 0, True), ("net_new_acv_target", 0, 0, False)],
     )
+
+
+def test_a_large_file_is_taken_in_as_parts_with_the_same_records(spark, tmp_path):
+    records = "".join(f'AMER,"two\r\nlines",Keel,{number}\n' for number in range(250))
+    for name, text in {"big one": records, "small": records[:25]}.items():
+        (tmp_path / f"{name}.csv").write_bytes(f"Region,Type,Product,Target\n{text}".encode())
+    whole = files.read_delivered_files(spark, str(tmp_path), "targets")
+    in_parts = files.read_delivered_files(spark, str(tmp_path), "targets", 1000, part_records=100)
+    assert dict(in_parts.dtypes) == FEED_FILES.types
+    names = sorted(dict(tuples(in_parts, "file_id", "file_name")).values())
+    assert names == ["big one.csv#0", "big one.csv#1", "big one.csv#2", "small.csv"]
+    assert_same_rows(*(tuples(files.scan_feed_files(rows), "fields") for rows in (in_parts, whole)))

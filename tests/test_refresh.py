@@ -11,11 +11,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dealtally import cli
-from dealtally.model import REPORTING_QUARTER
+from dealtally.model import CELL, REPORTING_QUARTER
 from dealtally.operators.quality import issue_log
-from dealtally.plans import load, publish
+from dealtally.plans import load, publish, queries, reports
+from dealtally.runtime import scratch_root
 from dealtally.sources.database import embedded_database
-from dealtally.sources.layouts import FEEDS, TARGETS, FeedError
+from dealtally.sources.layouts import FEEDS, FORECAST, OPEN_DEALS, TARGETS, FeedError
 from dealtally.sources.warehouse import Warehouse
 from tests.support import Stop, assert_same_rows, tuples
 
@@ -86,7 +87,7 @@ def test_a_load_replaces_all_that_was_in_the_schema(spark, feeds, warehouse):
     assert_same_rows(load.load_all_feeds(feeds, warehouse), LOADED)
 
     warehouse.materialize(spark.range(3), "leftover")
-    assert_same_rows(load.load_all_feeds(replace(feeds, multi_line=False), warehouse), LOADED)
+    assert_same_rows(load.load_all_feeds(feeds, warehouse), LOADED)
     tables = {table.name for table in spark.catalog.listTables(warehouse.schema)}
     assert tables == {name for name, *_ in LOADED}
     assert Path(feeds.bookings).exists()
@@ -99,6 +100,58 @@ def test_a_faulty_feed_stops_the_load_before_anything_is_dropped(feeds, warehous
     assert tuples(warehouse.table("targets"), "row_index") == [(0,), (2,)]
 
 
+def test_the_views_follow_a_reloaded_feed_without_being_published_again(feeds, warehouse):
+    load.load_all_feeds(feeds, warehouse)
+    publish.publish_forecast_attainment(warehouse)
+    publish.publish_open_deal_coverage(warehouse)
+    scratch = Path(scratch_root(warehouse.spark).removeprefix("file:"))
+    snapshots = set(scratch.iterdir())
+
+    def reload(feed, old, new):
+        Path(getattr(feeds, feed.name)).write_text(FILES[feed.name].replace(old, new))
+        load.load_feed(getattr(feeds, feed.name), feed, warehouse)
+
+    query = """SELECT forecast, open_acv FROM forecast_attainment JOIN open_deal_coverage
+        USING (region) WHERE region = 'AMER'"""
+    assert tuples(warehouse.sql_read(query)) == [(3000, 500)]
+    reload(FORECAST, "$3,000", "$6,000")
+    assert tuples(warehouse.sql_read(query)) == [(6000, 500)]
+    reload(OPEN_DEALS, "$10,6/30/2025\nKeel,AMER,Ada,$500", "$0,6/30/2025\nKeel,AMER,Ada,$700")
+    assert tuples(warehouse.sql_read(query)) == [(6000, 700)]
+
+    reload(TARGETS, "$0", "$5")
+    issues = warehouse.table(load.ISSUE_LOG).groupBy("dataset").count()
+    assert_same_rows(issues, [("bookings", 4), ("open_deals", 1)])
+    assert set(scratch.iterdir()) == snapshots
+
+
+def test_the_views_equal_the_report_functions(spark, awkward):
+    tables = awkward.bookings, awkward.targets
+    reported = {
+        queries.forecast_attainment: reports.forecast_attainment(awkward.forecast, *tables[::-1]),
+        queries.open_deal_coverage: reports.open_deal_coverage(awkward.open_deals, *tables),
+    }
+    for query, report in reported.items():
+        view = query(spark, awkward.path)
+        assert view.dtypes == report.dtypes
+        assert_same_rows(view, report)
+
+
+@pytest.mark.parametrize(
+    ("query", "order"),
+    [
+        (queries.forecast_attainment, CELL),
+        (queries.open_deal_coverage, CELL),
+        (queries.daily_pacing, (*CELL, "calendar_day")),
+        (queries.pacing_rollup, ("calendar_day",)),
+    ],
+)
+def test_reports_come_in_order_with_nulls_last(spark, awkward, query, order):
+    rows = query(spark, awkward.path).collect()
+    keys = [[(row[name] is None, row[name]) for name in order] for row in rows]
+    assert len(keys) > 10 and keys == sorted(keys)
+
+
 def test_feeds_without_records_give_five_empty_tables(feeds, warehouse):
     for name, text in FILES.items():
         Path(getattr(feeds, name)).write_text(text.splitlines()[0])

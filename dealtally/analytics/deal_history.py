@@ -6,7 +6,7 @@ row per export.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealtally.functions.money import or_zero, ratio, total
@@ -119,6 +119,50 @@ def close_date_slips(history: DataFrame) -> DataFrame:
     )
 
 
+def stage_velocity(history: DataFrame) -> DataFrame:
+    """Per product and open stage: how long stays took, and how many ongoing ones are overdue.
+
+    A stay is a run of exports that show a deal in one stage. It is stalled once it has lasted
+    longer than nine in ten of the ended ones. The percentiles are exact: they are read off the
+    number of stays per length, of which there are no more than days in the history.
+    """
+    deal, group = by_export(), ["product", "stage"]
+    whole_deal = deal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    records = weekly_records(history, "stage", F.col("product_flag").alias("product"))
+    days = F.datediff(F.coalesce("left_on", "last_seen"), "export_date").cast("long")
+    lengths = (
+        records.where(F.col("stage").isNotNull())
+        .withColumn("enters", ~F.lag("stage").over(deal).eqNullSafe(F.col("stage")))
+        .withColumn("last_seen", F.max("export_date").over(whole_deal))
+        .where("enters")
+        .withColumn("left_on", F.lead("export_date").over(deal))
+        .where(~is_closed())
+        .groupBy(*group, days.alias("days"))
+        .agg(F.count("left_on").alias("ended"), F.count_if(F.isnull("left_on")).alias("ongoing"))
+    )
+    stage = Window.partitionBy(*group)
+    counted = lengths.withColumn("all_ended", F.sum("ended").over(stage)).withColumn(
+        "ended_by_now", F.sum("ended").over(stage.orderBy("days"))
+    )
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("ended_by_now") >= percent * F.col("all_ended")
+        return F.min(F.when(is_reached & (F.col("ended") > 0), F.col("days"))).over(stage)
+
+    stalled = F.when(F.col("days") > F.col("p90"), F.col("ongoing")).otherwise(0)
+    return (
+        counted.withColumns({"median": percentile(50), "p90": percentile(90)})
+        .groupBy(*group)
+        .agg(
+            F.sum("ended").alias("ended_stays"),
+            F.sum("ongoing").alias("ongoing_stays"),
+            F.min("median").alias("median_days"),
+            F.min("p90").alias("p90_days"),
+            F.sum(stalled).alias("stalled_stays"),
+        )
+    )
+
+
 def booked_vs_expected(bookings: DataFrame, history: DataFrame, lead_days: int = 28) -> DataFrame:
     """Each booking beside the export record that was current ``lead_days`` before it closed."""
     records = weekly_records(

@@ -131,3 +131,8 @@ def booked_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking against what the open-deal export said four weeks before it closed."""
     data = SalesFolder(spark, data_dir)
     return deal_history.booked_vs_expected(data.bookings, data.history)
+
+
+def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long deals stay in each stage, and how many are waiting there longer than usual."""
+    return deal_history.stage_velocity(SalesFolder(spark, data_dir).history)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtally.audits import duplicates, feed_quality, names, reconciliation
+from dealtally.audits import duplicates, feed_quality, ledger, names, reconciliation
 from dealtally.operators.cleaning import forecast_with_subtotals
 from dealtally.sources.layouts import BOOKINGS, FEEDS, FORECAST, OPEN_DEALS, TARGETS
 from dealtally.sources.sales_folder import SalesFolder
+from dealtally.sources.warehouse import Warehouse
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,10 @@ def match_manager_names(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesFolder(spark, data_dir)
     feeds = [data.typed(feed) for feed in (BOOKINGS, OPEN_DEALS, FORECAST)]
     return names.match_manager_names(feeds, data.managers)
+
+
+def deal_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per deal from all three deal tables, showing those that vanished or conflict."""
+    data = SalesFolder(spark, data_dir)
+    tables = data.typed(BOOKINGS), data.typed(OPEN_DEALS), data.history
+    return ledger.store_deal_ledger(*tables, Warehouse.temporary(spark))

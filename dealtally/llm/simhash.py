@@ -6,20 +6,18 @@ Copies are reduced to one fingerprint before any search. The distinct fingerprin
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealtally.llm.arrays import cut, expand
+from dealtally.llm.arrays import expand
 from dealtally.llm.frames import KEY, annotate, keyed, stage, text_bytes
 from dealtally.llm.pigeonhole import hamming_links
 from dealtally.llm.words import LOWER_CASE, Words
+from dealtally.llm.xxh64 import xxh64
 from dealtally.operators.components import connected_components
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import release
+from dealtally.runtime import releasing_snapshots
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -59,20 +57,20 @@ def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     firsts = expand(words.bounds[:-1], shingles)
     ends = firsts + np.minimum(words.counts, shingle_words).repeat(shingles)
-    spelt = cut(spaced, word_at[firsts], word_at[ends] - 1)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelt, repeat(_SEED)), "<u8", len(firsts))
+    hashes = xxh64(spaced, word_at[firsts], word_at[ends] - word_at[firsts] - 1, _SEED)
 
     # Counting the values of each hash byte takes eight passes, where counting bits would take 64.
     bits_of_value = np.arange(256)[:, None] >> np.arange(8) & 1
     row_starts = np.arange(0, 256 * len(texts), 256).repeat(shingles)
     votes = [
         np.bincount(row_starts + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_value
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+        for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
     majority = 2 * np.hstack(votes) > shingles[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
+@releasing_snapshots
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key, ``doc_id``, ``fingerprint``, ``group`` and ``component_id``."""
     if shingle_words < 1:
@@ -93,5 +91,4 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     ids = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
     labelled = lookup_join(members, ids, ["group"], salt="fingerprint")
     labelled = stage(labelled.select("fingerprint", "group", "component_id"))
-    release(distinct, links, members)
     return lookup_join(printed, labelled, ["fingerprint"], salt="doc")

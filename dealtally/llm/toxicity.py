@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from dealtally.llm.arrays import GOLDEN, eight_bytes, mix, owners, runs, segment_sums, sigmoid
+from dealtally.llm.arrays import GOLDEN, owners, runs, segment_sums, sigmoid
 from dealtally.llm.frames import annotate, text_bytes
 from dealtally.llm.training import CalibratedClassifier, fit_calibrated, training_sample
 from dealtally.llm.words import ALPHANUMERIC, Words
@@ -69,9 +69,7 @@ class _Tokens(NamedTuple):
 
 def _tokens(texts: list[bytes]) -> _Tokens:
     words = Words(texts, ALPHANUMERIC)
-    unused_bits = 64 - 8 * np.minimum(words.ends - words.starts, _STEM_BYTES)
-    stem = mix(eight_bytes(words.data)[words.starts] << unused_bits.astype(np.uint64))
-    word = words.hashes()
+    stem, word = words.hashes(_STEM_BYTES), words.hashes()
     context = words.preceding(word)
     return _Tokens(stem, word, context, context * GOLDEN + word, words.bounds)
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from dealtally.llm.arrays import offsets
+from dealtally.llm.arrays import GOLDEN, cut, eight_bytes, mix, offsets
 
 _SPACE = ord(" ")
+# Words of up to this many bytes are hashed by array operations, longer ones one by one.
+_SHORT_WORD = 24
 
 # Ways of reading words, as byte translations that turn every separator into a space.
 # Words lie between ASCII white space, and stay as they are:
@@ -43,9 +45,17 @@ class Words:
         """The byte of a text that follows its n-th word."""
         return self.ends[self.bounds[row] + word] - self.text_starts[row]
 
-    def hashes(self) -> np.ndarray:
-        hashes = map(xxhash.xxh3_64_intdigest, self.data.split())
-        return np.fromiter(hashes, np.uint64, len(self.starts))
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``max_bytes``."""
+        lengths, lanes = (self.ends - self.starts).clip(max=max_bytes), eight_bytes(self.data)
+        hashes, rows = lengths.view(np.uint64) * GOLDEN, slice(None)
+        for done in range(0, _SHORT_WORD, 8):
+            past_the_end = 8 * (done + 8 - lengths[rows]).clip(0).view(np.uint64)
+            hashes[rows] = mix(hashes[rows] ^ lanes[self.starts[rows] + done] << past_the_end)
+            (rows,) = (lengths > done + 8).nonzero()
+        long_words = cut(self.data, self.starts[rows], self.starts[rows] + lengths[rows])
+        hashes[rows] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+        return hashes
 
     def preceding(self, values: np.ndarray) -> np.ndarray:
         """For each word, the value of the word before it; 0 for the first word of a text."""

@@ -8,6 +8,7 @@ import xxhash
 from dealtally.llm import queries
 from dealtally.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
 from dealtally.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
+from dealtally.llm.xxh64 import xxh64
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support import assert_same_rows, tuples
@@ -45,6 +46,12 @@ def test_query_matches_comparing_all_pairs(spark, corpus):
     assert_same_rows(queries.simhash_groups(spark, corpus), expected)
 
 
+def test_batched_hashes_equal_the_library_at_every_length():
+    data, lengths = random.Random(0).randbytes(200), np.arange(100)
+    expected = [xxhash.xxh64_intdigest(data[length : 2 * length], 42) for length in lengths]
+    assert xxh64(data, lengths, lengths, 42).tolist() == expected
+
+
 @pytest.mark.parametrize("length", [1, 4, 5])
 def test_fingerprints_of_odd_and_long_texts(length):
     texts = [*ODD_TEXTS, "a b c d e", "A b\tC  d", "x " * 50, prose(1, 30_000)]

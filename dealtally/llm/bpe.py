@@ -8,13 +8,15 @@ from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealtally.llm.arrays import cut, offsets
 from dealtally.llm.frames import annotate, text_bytes
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -30,6 +32,10 @@ SPLIT_PATTERN = (
 # ahead of other text, and at punctuation after a Latin letter, a digit or a common ideograph.
 _SAFE_CUT = r"\p{White_Space}\P{White_Space}|(?<=[0-9A-Za-z一-龥])\p{P}"
 _CHUNK_CHARS = 1 << 15
+# A translation that gives 1 for each byte with which white space can begin in UTF-8.
+_MAY_BEGIN_SPACE = bytes(byte in b" \t\n\v\f\r\xc2\xe1\xe2\xe3" for byte in range(256))
+# Texts are encoded in batches of this size, in which most words are repeats.
+BATCH_BYTES = 4 << 20
 
 
 def load_encoding(rank_file: str | Path | None = None) -> tiktoken.Encoding:
@@ -55,12 +61,14 @@ def encode_texts(documents: DataFrame, encoding: tiktoken.Encoding) -> DataFrame
     that are not UTF-8 read as U+FFFD. Repeated rows get equal ids, a column with the result's name
     is replaced, and an empty table gives no rows.
     """
-    shared = share(documents, encoding)
-
-    def encode(texts: list[bytes]) -> list:
-        return [[token_ids(shared.value, text) for text in texts]]
-
-    return annotate(documents, encode, "token_ids array<int>", text_bytes())
+    tokenizer = SharedTokenizer(documents.sparkSession, encoding)
+    return annotate(
+        documents,
+        lambda texts: [tokenizer.encode(texts)],
+        "token_ids array<int>",
+        text_bytes(),
+        slice_bytes=BATCH_BYTES,
+    )
 
 
 def decode_tokens(rows: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
@@ -68,34 +76,69 @@ def decode_tokens(rows: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
 
     They are binary because a stretch of tokens may begin or end within a character.
     """
-    shared = share(rows, encoding)
+    tokenizer = SharedTokenizer(rows.sparkSession, encoding)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array((shared.value.decode_bytes(row.as_py() or []) for row in ids), pa.binary())
+        return tokenizer.decode(ids)
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(F.array_compact("token_ids")))
+    present = F.coalesce(F.array_compact("token_ids"), F.array())
+    return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(present))
 
 
 def encode_and_decode(documents: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
     """:func:`encode_texts` and then :func:`decode_tokens`, in one trip to Python."""
-    shared = share(documents, encoding)
+    tokenizer = SharedTokenizer(documents.sparkSession, encoding)
 
     def round_trip(texts: list[bytes]) -> list:
-        ids = [token_ids(shared.value, text) for text in texts]
-        return [ids, list(map(shared.value.decode_bytes, ids))]
-
-    return annotate(documents, round_trip, "token_ids array<int>, decoded binary", text_bytes())
-
-
-def share(rows: DataFrame, encoding: tiktoken.Encoding) -> Broadcast:
-    """Send an encoding to the executors, where each Python worker builds it once."""
-    return rows.sparkSession.sparkContext.broadcast(encoding)
-
-
-def token_ids(encoding: tiktoken.Encoding, text: bytes) -> list[int]:
-    first, *rest = map(encoding.encode_ordinary, safe_chunks(text.decode(errors="replace")))
-    first.extend(chain.from_iterable(rest))
-    return first
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)]
+
+    schema = "token_ids array<int>, decoded binary"
+    return annotate(documents, round_trip, schema, text_bytes(), slice_bytes=BATCH_BYTES)
+
+
+class SharedTokenizer:
+    """An encoding for use in tasks. It is broadcast, so each Python worker builds it once."""
+
+    def __init__(self, spark: SparkSession, encoding: tiktoken.Encoding) -> None:
+        tokens = encoding.token_byte_values()
+        token_sizes = np.zeros(encoding.n_vocab, np.int32)
+        token_sizes[list(map(encoding.encode_single_token, tokens))] = list(map(len, tokens))
+        self._shared = spark.sparkContext.broadcast((encoding, token_sizes))
+
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """The ids of each text. A word that the batch has many times is encoded once."""
+        encoding, token_sizes = self._shared.value
+        words, first_word = _words([text.decode(errors="replace").encode() for text in texts])
+        distinct, word_at = words.dictionary, offsets(pc.binary_length(words.dictionary).to_numpy())
+
+        # Laid end to end, words split as they did in the texts, unless they opened a text.
+        openers = words.indices.to_numpy()[first_word[first_word < len(words)]]
+        breaks = word_at[np.union1d(openers, len(distinct))]
+        stretches = cut(distinct.buffers()[2].to_pybytes(), breaks[:-1], breaks[1:])
+        chunks = (chunk for stretch in stretches for chunk in safe_chunks(stretch.decode()))
+        ids = np.fromiter(chain.from_iterable(map(encoding.encode_ordinary, chunks)), np.int32)
+
+        first_token = np.searchsorted(offsets(token_sizes[ids]), word_at)
+        per_word = pa.ListArray.from_arrays(first_token, ids).take(words.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(first_word), per_word.values)
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        encoding, _ = self._shared.value
+        decoded = [encoding.decode_bytes(row.values.to_numpy().tolist()) for row in ids]
+        return pa.array(decoded, pa.binary())
+
+
+def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut ahead of each space that is a safe place, and each text's first word."""
+    data, bounds = b"".join(texts), offsets([len(text) for text in texts])
+    spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    is_unsafe = np.frombuffer((data + b" ").translate(_MAY_BEGIN_SPACE), bool).copy()
+    is_unsafe[bounds] = True
+    cuts = np.sort(np.append(np.unique(bounds), spaces[~is_unsafe[spaces + 1]]))
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 def safe_chunks(text: str, chunk_chars: int = _CHUNK_CHARS) -> Iterator[str]:

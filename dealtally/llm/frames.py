@@ -53,6 +53,7 @@ def annotate(
     schema: str,
     *inputs: Column | str,
     within: str | None = None,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, of which ``compute`` returns one value per row.
 
@@ -64,7 +65,7 @@ def annotate(
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for columns in text_slices(batch.flatten()):
+            for columns in text_slices(batch.flatten(), slice_bytes):
                 yield record_batch(compute(*columns), arrow_schema).to_struct_array()
 
     result = F.arrow_udf(over_slices, result_type)(F.struct(*inputs))
@@ -93,7 +94,7 @@ def emit(
     return _on_all_cores(rows).select(*inputs).mapInArrow(over_slices, schema)
 
 
-def text_slices(columns: Sequence[pa.Array], slice_bytes: int = _SLICE_BYTES) -> Iterator[list]:
+def text_slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list]:
     """Cut columns into slices by the size of the first, which is given as a list of bytes."""
     texts, *others = columns
     starts = offsets(pc.binary_length(texts).to_numpy())[:-1]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtally.llm.arrays import cut, expand, offsets
-from dealtally.llm.bpe import share, token_ids
+from dealtally.llm.bpe import BATCH_BYTES, SharedTokenizer
 from dealtally.llm.feistel import Permutation
 from dealtally.llm.frames import KEY, emit, freeing_shuffles, keyed, stage, text_bytes, text_slices
 from dealtally.runtime import release
@@ -116,7 +116,7 @@ def write_token_shards(
     key: str,
     sequence_tokens: int = 2048,
     shard_sequences: int = 8192,
-    passes: int = 4,
+    passes: int = 3,
 ) -> TokenShards:
     """Encode the documents and write them into a new or empty ``folder``, shuffled by ``key``.
 
@@ -145,10 +145,10 @@ def write_token_shards(
     shards = TokenShards(target.uri, *layout, int(starts[-1]), key)
 
     placed.select("doc_id", "first_token", "n_tokens").write.parquet(f"{target.uri}/documents")
-    fragments = _fragments(placed, shards)
     per_pass = max(math.ceil(shards.shard_count / passes), 1)
     for first in range(0, shards.shard_count, per_pass):
-        _write_shards(fragments, shards, range(first, min(first + per_pass, shards.shard_count)))
+        numbers = range(first, min(first + per_pass, shards.shard_count))
+        _write_shards(_fragments(placed, shards, numbers), shards, numbers)
     release(encoded)
 
     manifest = {name: value for name, value in shards._asdict().items() if name != "uri"}
@@ -158,23 +158,27 @@ def write_token_shards(
 
 def _encoded_in_order(documents: DataFrame, encoding: tiktoken.Encoding, dtype: str) -> DataFrame:
     """Each document's ``tokens``, with its ``range`` of ids and its token ``offset`` in that."""
-    shared = share(documents, encoding)
+    tokenizer, separator = SharedTokenizer(documents.sparkSession, encoding), encoding.n_vocab
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far, separator = 0, [shared.value.n_vocab]
-        for texts, doc_id in (part for batch in batches for part in text_slices(batch.columns)):
-            tokens = [np.array(token_ids(shared.value, text) + separator, dtype) for text in texts]
-            bounds = so_far + offsets([len(ids) for ids in tokens])
-            so_far = bounds[-1]
+        so_far = 0
+        slices = (part for batch in batches for part in text_slices(batch.columns, BATCH_BYTES))
+        for texts, doc_id in slices:
+            ids = tokenizer.encode(texts)
+            ends = ids.offsets.to_numpy()[1:]
+            tokens = np.insert(ids.values.to_numpy().astype(dtype), ends, separator)
+            bounds = offsets(ids.value_lengths().to_numpy() + 1)
+            byte_at = bounds * tokens.itemsize
             yield pa.record_batch(
                 {
                     "doc_id": doc_id,
                     "range": np.full(len(texts), TaskContext.get().partitionId(), np.int32),
-                    "offset": bounds[:-1],
+                    "offset": so_far + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "tokens": [ids.tobytes() for ids in tokens],
+                    "tokens": list(cut(tokens.tobytes(), byte_at[:-1], byte_at[1:])),
                 }
             )
+            so_far += len(tokens)
 
     ordered = keyed(documents.select("doc_id", "text")).repartitionByRange(*KEY)
     texts = ordered.sortWithinPartitions(*KEY, "row").select(
@@ -185,9 +189,10 @@ def _encoded_in_order(documents: DataFrame, encoding: tiktoken.Encoding, dtype:
     )
 
 
-def _fragments(placed: DataFrame, shards: TokenShards) -> DataFrame:
-    """The documents cut at sequence bounds: ``tokens`` that go ``at`` a place of a ``slot``."""
+def _fragments(placed: DataFrame, shards: TokenShards, numbers: range) -> DataFrame:
+    """The parts of documents for some shards: ``tokens`` that go ``at`` a place of a ``slot``."""
     length, width = shards.sequence_tokens, np.dtype(shards.dtype).itemsize
+    first_slot, end_slot = (n * shards.shard_sequences for n in (numbers.start, numbers.stop))
     padding = np.full(-shards.token_count % length, shards.separator, shards.dtype).tobytes()
     is_last = F.col("first_token") + F.col("n_tokens") == shards.token_count
     padded = F.when(is_last, F.concat("tokens", F.lit(padding))).otherwise(F.col("tokens"))
@@ -197,9 +202,12 @@ def _fragments(placed: DataFrame, shards: TokenShards) -> DataFrame:
         end = first + np.diff(bounds)
         touched = (end - 1) // length - first // length + 1
         row, sequence = np.arange(len(tokens)).repeat(touched), expand(first // length, touched)
+        slot = shards.permutation.forward(sequence)
+        is_due = (slot >= first_slot) & (slot < end_slot)
+        row, sequence, slot = row[is_due], sequence[is_due], slot[is_due]
         start = np.maximum(sequence * length, first[row])
         stop = np.minimum((sequence + 1) * length, end[row])
-        shift, slot = bounds[row] - first[row], shards.permutation.forward(sequence)
+        shift = bounds[row] - first[row]
         parts = cut(b"".join(tokens), (start + shift) * width, (stop + shift) * width)
         return [slot // shards.shard_sequences, slot, start % length, list(parts)]
 
@@ -217,8 +225,7 @@ def _write_shards(fragments: DataFrame, shards: TokenShards, numbers: range) ->
             yield pa.record_batch({"size": [size]})
 
     sizes = (
-        fragments.where(F.col("shard").between(numbers[0], numbers[-1]))
-        .repartitionById(len(numbers), F.col("shard") - numbers[0])
+        fragments.repartitionById(len(numbers), F.col("shard") - numbers[0])
         .sortWithinPartitions("slot", "at")
         .select("shard", "tokens")
         .mapInArrow(write, "size long")

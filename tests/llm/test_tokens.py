@@ -28,6 +28,11 @@ def plain_encode(encoding):
     return tiktoken.Encoding("plain", **settings).encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def tokenizer(spark, encoding):
+    return bpe.SharedTokenizer(spark, encoding)
+
+
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
@@ -59,9 +64,17 @@ def test_odd_and_very_long_texts(spark, encoding, plain_encode):
         assert rows[number].decoded == (text or "").encode()
 
 
-def test_a_run_of_white_space_too_long_for_backtracking(encoding):
-    text = b"a" + b" \n" * 750_000 + b" b"
-    assert encoding.decode_bytes(bpe.token_ids(encoding, text)) == text
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.lists(st.text("as'  \n\u00a0\u3000\x1c.é£", max_size=12), min_size=1, max_size=6))
+def test_encoding_each_distinct_word_once_changes_no_token(tokenizer, plain_encode, texts):
+    encoded = tokenizer.encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == list(map(plain_encode, texts))
+
+
+def test_white_space_too_long_for_backtracking_and_broken_bytes(tokenizer):
+    spacious = b"a" + b" \n" * 750_000 + b" b"
+    decoded = tokenizer.decode(tokenizer.encode([spacious, b"a \xff b"]))
+    assert decoded.to_pylist() == [spacious, "a \ufffd b".encode()]
 
 
 def test_decoding_gives_raw_bytes_within_a_character(spark, encoding):

@@ -22,12 +22,13 @@ from dealtally.llm.arrays import locate, merge_spans
 from dealtally.llm.frames import annotate, nest, stage, text_bytes, unnest
 from dealtally.llm.words import ALPHANUMERIC, Words
 from dealtally.operators.ranking import running_totals
-from dealtally.runtime import release
+from dealtally.runtime import release, releasing_snapshots
 
 WINDOW_WORDS = 10
 _SPANS = "array<struct<first_word: long, n_words: long, start: long, end: long>>"
 
 
+@releasing_snapshots
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -81,7 +82,6 @@ def _portions(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterat
     summed = stage(running_totals(items, ["item_id", "text"], through=size))
     for start in range(0, total, limit):
         yield summed.where(F.col("through").between(start + 1, start + limit)).collect()
-    release(summed)
 
 
 def _automaton(items: Iterable[Row], window_words: int) -> tuple:

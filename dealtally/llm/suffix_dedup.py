@@ -37,7 +37,7 @@ from dealtally.llm.frames import (
 )
 from dealtally.llm.suffix_array import suffix_arrays
 from dealtally.operators.skew import lookup_join
-from dealtally.runtime import release
+from dealtally.runtime import release, releasing_snapshots
 
 MIN_BYTES = 100
 # A run of strings: ``strings`` of them, which start at consecutive bytes from ``start`` on.
@@ -46,6 +46,7 @@ _PIECE_SCHEMA = f"{KEY_SCHEMA}, start int, strings int, anchor long, digest long
 _SORT_BYTES = 1 << 20
 
 
+@releasing_snapshots
 def remove_repeated_bytes(
     documents: DataFrame, min_bytes: int = MIN_BYTES, block_pieces: int = 64
 ) -> DataFrame:
@@ -77,10 +78,8 @@ def remove_repeated_bytes(
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "strings")).alias("repeats"))
     )
-    repeats = stage(repeats)
-    release(pieces, firsts, compared)
     return annotate(
-        rows.join(repeats, KEY, "left"),
+        rows.join(stage(repeats), KEY, "left"),
         lambda texts, runs: _cut_out(texts, runs, min_bytes),
         "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, "
         "kept_bytes binary",

@@ -136,5 +136,5 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
 def _on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small table, whose few row groups would otherwise leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _SLICE_BYTES < estimated_bytes(rows) < _SMALL_TABLE_BYTES
+    is_small = not rows.isStreaming and _SLICE_BYTES < estimated_bytes(rows) < _SMALL_TABLE_BYTES
     return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows

@@ -31,16 +31,29 @@ class Thresholds(NamedTuple):
     max_repeat_percent: int = 20
     min_probability: float = 0.5
 
+    def fails_base(self, n_words, n_repeat_words):
+        """The base rules, on columns or arrays."""
+        is_repetitive = 100 * n_repeat_words > self.max_repeat_percent * n_words
+        return (n_words < self.min_words) | is_repetitive
+
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", sample_bytes: int = 4_000_000
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    sample_bytes: int = 4_000_000,
+    thresholds: Thresholds = Thresholds(),
 ) -> CalibratedClassifier:
     """Learn from ``labels``, which has ``doc_id`` and a ``label`` that is 1 for good and 0 for bad.
 
-    At most ``sample_bytes`` of labelled text are used. Null labels are passed over; without two
-    texts of each class, all texts get the same probability, one half if there are no labels.
+    At most ``sample_bytes`` of labelled text are drawn. The model is fitted and calibrated on
+    those that pass the base rules, since it decides about no others. Null labels are passed over;
+    without two texts of each class, all texts get one probability, one half without any labels.
     """
-    return fit_calibrated(NgramWeights.fit, training_sample(documents, labels, label, sample_bytes))
+    sample = training_sample(documents, labels, label, sample_bytes)
+    n_words, *_, n_repeat_words = _measures(sample.texts)
+    passing = sample.where(~thresholds.fails_base(n_words, n_repeat_words))
+    return fit_calibrated(NgramWeights.fit, passing)
 
 
 def judge_quality(
@@ -65,8 +78,7 @@ def judge_quality(
         "quality double",
         text_bytes(),
     )
-    is_repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words")
-    failed = (F.col("n_words") < thresholds.min_words) | is_repetitive
+    failed = thresholds.fails_base(F.col("n_words"), F.col("n_repeat_words"))
     is_good = F.col("quality") >= thresholds.min_probability
     return measured.withColumns({"base_failed": failed, "kept": ~failed & is_good})
 

@@ -28,6 +28,10 @@ class Sample(NamedTuple):
     weights: np.ndarray
     classes: list
 
+    def where(self, chosen: np.ndarray) -> Sample:
+        texts = list(compress(self.texts, chosen))
+        return Sample(texts, self.labels[chosen], self.weights[chosen], self.classes)
+
 
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_bytes: int) -> Sample:
     """Draw at most ``max_bytes`` of text, up to an equal amount for each value of ``label``.
@@ -109,8 +113,8 @@ def fit_calibrated(
     folds = np.where(positive, positive.cumsum(), (~positive).cumsum()) % _FOLDS
     margins = np.zeros(len(positive))
     for held in (folds == fold for fold in np.unique(folds)):
-        scorer = fit(list(compress(sample.texts, ~held)), positive[~held])
-        margins[held] = scorer.margins(list(compress(sample.texts, held)))
+        scorer = fit(sample.where(~held).texts, positive[~held])
+        margins[held] = scorer.margins(sample.where(held).texts)
     targets = np.where(positive, (ones + 1) / (ones + 2), 1 / (zeros + 2))
     slope, intercept = _platt_scaling(margins, targets, sample.weights)
     return CalibratedClassifier(fit(sample.texts, positive), slope, intercept)

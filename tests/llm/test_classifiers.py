@@ -199,7 +199,7 @@ def test_quality_on_held_out_documents_is_accurate_and_calibrated(spark, large_c
     judged = rows[~rows.base_failed]
     assert judged.kept[judged.quality == 1].mean() >= 0.99
     assert judged.kept[judged.quality == 0].mean() <= 0.05
-    assert rows.score.mean() == pytest.approx(rows.quality.mean(), abs=0.02)
+    assert judged.score.mean() == pytest.approx(judged.quality.mean(), abs=0.01)
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from dealtally.functions.headers import column_names
 from dealtally.operators.rows import stack
 from dealtally.operators.skew import lookup_join
 from dealtally.runtime import snapshot
-from dealtally.sources.csv_records import read_records
+from dealtally.sources.csv_records import Records, read_records
 from dealtally.sources.layouts import BOOKINGS, FEEDS
 
 
@@ -55,13 +55,13 @@ def read_delivered_files(
     )
 
 
-def _in_parts(records: DataFrame, part_records: int) -> DataFrame:
+def _in_parts(records: Records, part_records: int) -> DataFrame:
     """The text of each numbered ``part`` of each ``file``, under a copy of its header."""
     position = F.col("position")
     part = F.floor(F.greatest(position - 1, F.lit(0)) / part_records).alias("part")
     data = F.collect_list(F.when(position > 0, F.struct("position", "record")))
-    parts = records.groupBy("file", part).agg(F.sort_array(data)["record"].alias("data"))
-    headers = snapshot(records.where(position == 0).select("file", "record"))
+    parts = records.all.groupBy("file", part).agg(F.sort_array(data)["record"].alias("data"))
+    headers = snapshot(records.headers.select("file", "record"))
     return lookup_join(parts, headers, ["file"], salt="part").select(
         "file", "part", F.concat_ws("\r\n", "record", "data", F.lit("")).alias("value")
     )

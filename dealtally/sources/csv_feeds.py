@@ -26,8 +26,8 @@ def read_feed(spark: SparkSession, location: str, feed: Layout) -> DataFrame:
 
     Short records get nulls. Columns outside the layout stay, as text.
     """
-    records = read_records(spark, location)
-    header = _first_header(records)
+    records, headers = read_records(spark, location)
+    header = _first_header(headers)
     names = _table_columns(header, feed)
     feed.require(names)
 
@@ -50,9 +50,9 @@ def read_feed(spark: SparkSession, location: str, feed: Layout) -> DataFrame:
     return rows.drop("_fault")
 
 
-def _first_header(records: DataFrame) -> list[str]:
-    first = records.where("position = 0").agg(F.min_by("record", "file").alias("record"))
-    return first.select(csv_text.record_fields(F.col("record"))).first()[0] or []
+def _first_header(headers: DataFrame) -> list[str]:
+    first = headers.orderBy("file").select(csv_text.record_fields(F.col("record"))).first()
+    return first[0] if first else []
 
 
 def _table_columns(header: Sequence[str], feed: Layout) -> list[str]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,47 @@ _READINGS = ["if_outside", "if_inside"]
 _READING = "struct<continues: boolean, stays_open: boolean, record: int>"
 
 
-def read_records(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
+class Records(NamedTuple):
     """Each ``record`` without its line end, with its ``file``, ``position`` and ``row_index``.
 
     ``position`` counts within a file, from 0 for its header. ``row_index`` counts the data records
-    from 0 without gaps, through all files in the order of their names. Every record may end in LF
-    or CRLF, line breaks in quotes stay as they are, and empty lines are skipped. A file that ends
-    inside quotes raises :class:`FeedError`.
+    from 0 without gaps, through all files in the order of their names. ``headers`` are the records
+    at position 0, which can be had without reading the rest.
+    """
+
+    all: DataFrame
+    headers: DataFrame
+
+
+class _SplitStart(NamedTuple):
+    file: str
+    split_start: int
+    starts_inside: bool
+    records_before: int
+    rows_before_file: int
+
+
+def read_records(spark: SparkSession, location: str | Sequence[str]) -> Records:
+    """The records of one or more files or folders.
+
+    Every record may end in LF or CRLF, line breaks in quotes stay as they are, and empty lines are
+    skipped. A file that ends inside quotes raises :class:`FeedError`.
     """
     lines = snapshot(_lines(spark, location))
+    starts = list(_split_starts(lines))
+    schema = pa.schema(zip(_SplitStart._fields, ["string", "int64", "bool", "int64", "int64"]))
+    lookup = spark.createDataFrame(pa.Table.from_pylist([s._asdict() for s in starts], schema))
+
+    header_reach = max((s.split_start for s in starts if s.records_before <= 1), default=0)
+    first_lines = lines.where(F.col("split_start") <= header_reach)
+    return Records(_joined(lines, lookup), _joined(first_lines, lookup).where("position = 0"))
+
+
+def _joined(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records that the lines make, now that it is known how each split starts."""
     reading = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     settled = (
-        lookup_join(lines, _split_starts(lines), _SPLIT, salt="line")
+        lookup_join(lines, starts, _SPLIT, salt="line")
         .withColumn("reading", reading)
         .select("*", "reading.*")
         .withColumn("position", F.col("records_before") + F.col("record") - 1)
@@ -96,7 +126,7 @@ def _follow_quotes(traits: Column) -> Column:
     return F.arrow_udf(both_readings, ", ".join(f"{name} {_READING}" for name in _READINGS))(traits)
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
+def _split_starts(lines: DataFrame) -> Iterator[_SplitStart]:
     """Per split: whether it starts inside quotes, and how many records come before it."""
     last_readings = (
         F.struct(F.max_by(f"{name}.stays_open", "line"), F.max(f"{name}.record")).alias(name)
@@ -104,18 +134,13 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
     # One row per split, a list that Spark also holds to plan the scan.
     splits = sorted(lines.groupBy(*_SPLIT).agg(*last_readings).collect())
-    starts, rows = [], 0
+    rows = 0
     for file, of_file in groupby(splits, lambda split: split.file):
         inside, records = False, 0
         for split in of_file:
-            starts.append((file, split.split_start, inside, records, rows))
+            yield _SplitStart(file, split.split_start, inside, records, rows)
             inside, count = split[_READINGS[inside]]
             records += count
         if inside:
             raise FeedError(f"{file} ends inside a quoted field")
         rows += max(records - 1, 0)
-
-    names = [*_SPLIT, "starts_inside", "records_before", "rows_before_file"]
-    schema = pa.schema(zip(names, ["string", "int64", "bool", "int64", "int64"]))
-    table = pa.Table.from_pylist([dict(zip(names, start)) for start in starts], schema)
-    return lines.sparkSession.createDataFrame(table)

@@ -97,18 +97,20 @@ class ClassModels(NamedTuple):
 
     @classmethod
     def fit(cls, texts: list[bytes], is_toxic: np.ndarray) -> ClassModels:
-        tokens = _tokens(texts)
-        text_of = owners(tokens.bounds)
-        stems = _Expressions(tokens.stem, text_of, is_toxic, None)
-        words = _Expressions(tokens.word, text_of, is_toxic, stems)
-        pairs = _Expressions(tokens.pair, text_of, is_toxic, words)
+        stem, word, context, pair, bounds = _tokens(texts)
+        text_of = owners(bounds).astype(np.int32)
+        stems = _Expressions(stem, text_of, is_toxic, None)
+        words = _Expressions(word, text_of, is_toxic, stems)
+        del stem, word
+        pairs = _Expressions(pair, text_of, is_toxic, words)
+        context_of, contexts = pd.factorize(context[pairs.example])
+        del context, pair
 
         # The lower orders count in how many different longer expressions each one ends.
         stem_chances, stem_backoff = _discounted(np.bincount(words.shorter), stems.share, _DISCOUNT)
         word_chances, word_backoff = _discounted(np.bincount(pairs.shorter), words.share, _DISCOUNT)
         # A pair that was seen once gives up its whole count, and so need not be stored.
         counts = np.bincount(pairs.of_token)
-        context_of, contexts = pd.factorize(tokens.context[pairs.example])
         discounts, stored = np.where(counts > 1, _DISCOUNT, 1.0), counts > 1
         pair_chances, pair_backoff = _discounted(
             counts, pairs.share, discounts, context_of, len(contexts)
@@ -142,20 +144,29 @@ class _Expressions:
         is_toxic: np.ndarray,
         lower: _Expressions | None,
     ) -> None:
-        self.of_token, self.hashes = pd.factorize(hashes)
-        self.example = np.zeros(len(self.hashes), np.int64)
-        self.example[self.of_token] = np.arange(len(hashes))
-
-        uses = np.sort(self.of_token * len(is_toxic) + text_of)
-        expression, text = np.divmod(uses[runs(uses)[0]], len(is_toxic))
-        in_texts = np.bincount(expression)
-        in_toxic = np.bincount(expression[is_toxic[text]], minlength=len(in_texts))
+        # In this order the tokens of an expression stand together, text by text.
+        order = hashes.argsort(kind="stable").astype(np.int32)
+        heads, uses = runs(hashes[order])
+        self.example = order[heads]
+        self.hashes = hashes[self.example]
+        self.of_token = np.empty_like(order)
+        self.of_token[order] = np.arange(len(heads), dtype=np.int32).repeat(uses)
+
+        text = text_of[order]
+        opens_text = text != np.roll(text, 1)
+        opens_text[heads] = True
+        in_texts, in_toxic = (
+            np.add.reduceat(counted, heads, dtype=np.int32)
+            for counted in (opens_text, opens_text & is_toxic[text])
+        )
         if lower is None:
-            expected = (in_toxic.sum() + 1) / (in_texts.sum() + 2)
+            expected = np.full(len(heads), (in_toxic.sum() + 1) / (in_texts.sum() + 2))
         else:
             self.shorter = lower.of_token[self.example]
             expected = lower.share[self.shorter]
-        self.share = _shrunk_share(in_toxic, in_texts, expected)
+        # In parts, since the weighing makes many temporary arrays.
+        parts = (np.array_split(values, 16) for values in (in_toxic, in_texts, expected))
+        self.share = np.concatenate(list(map(_shrunk_share, *parts)))
 
 
 def _shrunk_share(hits: np.ndarray, trials: np.ndarray, expected: np.ndarray) -> np.ndarray:

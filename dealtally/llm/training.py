@@ -7,7 +7,7 @@ from itertools import compress
 from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtally.llm.arrays import sigmoid
@@ -71,11 +71,12 @@ def _draw(offered: DataFrame, budget: int) -> DataFrame:
     """Each class's texts in the order of their hash, as long as they fit the ``budget``."""
     offered = offered.withColumn("size", F.least("size", F.lit(max(budget // 16, _LEAST_CHARGE))))
     totals = offered.groupBy("label").agg(F.sum("size").alias("total"))
-    # Thinned out to about twice the budget first, a class is small enough for one window.
+    # Thinned out to about twice the budget first, the rows are few enough to be collected.
     comes_early = (F.col("draw") / 2.0**64 + 0.5) * F.col("total") <= 2 * budget
-    thinned = offered.join(F.broadcast(totals), "label").where(comes_early)
-    spent = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    return thinned.withColumn("spent", spent).where(F.col("spent") <= budget)
+    thinned = offered.join(F.broadcast(totals), "label").where(comes_early).drop("total")
+    in_order = thinned.toArrow().sort_by("draw")
+    spent = in_order.to_pandas().groupby("label")["size"].cumsum().to_numpy()
+    return offered.sparkSession.createDataFrame(in_order.filter(spent <= budget), thinned.schema)
 
 
 class Scorer(Protocol):

@@ -44,6 +44,8 @@ MIN_BYTES = 100
 _RUN = [*KEY, "start", "strings"]
 _PIECE_SCHEMA = f"{KEY_SCHEMA}, start int, strings int, anchor long, digest long"
 _SORT_BYTES = 1 << 20
+# The number of the one block of an anchor that is not split.
+_UNSPLIT = -1
 
 
 @releasing_snapshots
@@ -66,15 +68,16 @@ def remove_repeated_bytes(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     rows = keyed(documents)
-    pieces = _pieces_with_shared_anchor(rows, min_bytes)
+    local_repeats, pieces = _decided_and_open(_pieces_with_shared_anchor(rows, min_bytes))
     firsts = _first_of_equals(pieces, ["anchor", "digest", "varies"])
     varying = firsts.where("varies").select("first.*", "anchor", "digest")
-    compared = stage(_compare_in_blocks(_blocks(rows, varying, min_bytes, block_pieces), min_bytes))
+    blocks = _blocks(rows, varying, min_bytes, block_pieces)
+    block_repeats, block_firsts = _decided_and_open(stage(_compare_in_blocks(blocks, min_bytes)))
 
     repeats = (
-        _all_but_first(pieces, firsts)
-        .union(compared.where("digest IS NULL").select(*_RUN))
-        .union(_repeats_across_blocks(compared.where("digest IS NOT NULL")))
+        local_repeats.union(_all_but_first(pieces, firsts))
+        .union(block_repeats)
+        .union(_repeats_across_blocks(block_firsts))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "strings")).alias("repeats"))
     )
@@ -89,8 +92,16 @@ def remove_repeated_bytes(
     )
 
 
+def _decided_and_open(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that are known to be repeats, which have no digest, and the others."""
+    return runs.where("digest IS NULL").select(*_RUN), runs.where("digest IS NOT NULL")
+
+
 def _pieces_with_shared_anchor(rows: DataFrame, min_bytes: int) -> DataFrame:
-    """The pieces whose anchor occurs twice or more, and whether the text around it ``varies``."""
+    """The pieces whose anchor occurs twice or more, and whether the text around it ``varies``.
+
+    Copies of a piece within one text are decided at once, so a periodic text gives few rows.
+    """
     anchor_bytes = max(8, min_bytes // 24 * 8)
 
     def cut_into_pieces(texts: list[bytes], doc: pa.Array, version: pa.Array) -> list:
@@ -102,15 +113,23 @@ def _pieces_with_shared_anchor(rows: DataFrame, min_bytes: int) -> DataFrame:
         for offset in range(0, anchor_bytes, 8):
             anchor = arrays.mix(anchor ^ grams[position + offset])
         row, start = arrays.locate(bounds, first)
-        place = [doc.take(row), version.take(row), start, count]
-        return [*place, anchor.view(np.int64), _digests(data, first, count + min_bytes - 1)]
+        digest = _digests(data, first, count + min_bytes - 1)
+        is_copy = np.ones(len(row), bool)
+        is_copy[np.unique(digest + row, return_index=True)[1]] = False
+
+        spans = row, start, start + count
+        copies = arrays.merge_spans(*(values[is_copy] for values in spans))
+        row, start, end = map(np.append, copies, (values[~is_copy] for values in spans))
+        hashes = (_after_nulls(len(copies[0]), values[~is_copy]) for values in (anchor, digest))
+        return [doc.take(row), version.take(row), start, end - start, *hashes]
 
     pieces = stage(emit(rows, cut_into_pieces, _PIECE_SCHEMA, text_bytes("row.text"), *KEY))
     anchors = pieces.groupBy("anchor").agg(
         F.count("*").alias("uses"), (F.min("digest") != F.max("digest")).alias("varies")
     )
     shared = stage(anchors.where("uses > 1").drop("uses"))
-    kept = stage(lookup_join(pieces, shared, ["anchor"], salt="doc"))
+    marked = lookup_join(pieces, shared, ["anchor"], "left", salt="doc")
+    kept = stage(marked.where("varies IS NOT NULL OR digest IS NULL"))
     release(pieces, shared)
     return kept
 
@@ -131,25 +150,29 @@ def _blocks(rows: DataFrame, pieces: DataFrame, min_bytes: int, block_pieces: in
     needed = pieces.groupBy("anchor").agg(F.ceil(F.count("*") / block_pieces).alias("blocks"))
     crowded = stage(needed.where("blocks > 1"))
     sized = lookup_join(pieces, crowded, ["anchor"], "left", salt="digest")
-    block = F.pmod("digest", "blocks").alias("block")
+    block = F.coalesce(F.pmod("digest", "blocks"), F.lit(_UNSPLIT)).alias("block")
     wanted = sized.groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "strings", "anchor", block)).alias("pieces")
     )
 
-    def with_text(piece):
-        text = F.col("text").substr(piece.start + 1, piece.strings + (min_bytes - 1))
-        return piece.withField("text", text)
+    def fetch(texts: list[bytes], doc: pa.Array, version: pa.Array, pieces: pa.Array) -> list:
+        row, start, strings, *destination = unnest(pieces)
+        at = arrays.offsets([len(text) for text in texts])[row] + start
+        excerpts = arrays.cut(b"".join(texts), at, at + strings + min_bytes - 1)
+        return [doc.take(row), version.take(row), start, strings, *destination, list(excerpts)]
 
-    texts = rows.select(*KEY, text_bytes("row.text"))
-    fetched = texts.join(wanted, KEY).select(*KEY, F.inline(F.transform("pieces", with_text)))
+    schema = f"{KEY_SCHEMA}, start int, strings int, anchor long, block long, text binary"
+    sources = rows.select(*KEY, text_bytes("row.text")).join(wanted, KEY)
+    fetched = emit(sources, fetch, schema, "text", *KEY, "pieces")
     gathered = fetched.groupBy("anchor", "block").agg(
         F.sort_array(F.collect_list(F.struct(F.struct(*_RUN).alias("run"), "text"))).alias("pieces")
     )
-    return gathered.select(
+    # Blocks are sorted side by side, which goes fastest if they are of like size.
+    return gathered.sortWithinPartitions(F.size("pieces")).select(
         F.concat_ws("", F.col("pieces.text").cast("array<string>")).cast("binary").alias("text"),
         F.col("pieces.run").alias("runs"),
         "anchor",
-        F.col("block").isNotNull().alias("is_split"),
+        (F.col("block") != _UNSPLIT).alias("is_split"),
     )
 
 
@@ -166,14 +189,13 @@ def _compare_in_blocks(blocks: DataFrame, min_bytes: int) -> DataFrame:
         heads, counts = arrays.runs(at[repeats] - np.arange(len(repeats)))
         undecided = np.flatnonzero(~is_repeat & np.array(is_split.to_pylist())[block[piece]])
         found = np.concatenate([repeats[heads], undecided])
-        digests = pa.array(_digests(data, at[undecided], min_bytes))
         return [
             doc[piece[found]],
             version[piece[found]],
             arrays.expand(start, strings)[found],
             np.concatenate([counts, np.ones_like(undecided)]),
             anchor.take(block[piece[found]]),
-            pa.concat_arrays([pa.nulls(len(heads), pa.int64()), digests]),
+            _after_nulls(len(heads), _digests(data, at[undecided], min_bytes)),
         ]
 
     return emit(blocks, compare, _PIECE_SCHEMA, *blocks.columns, slice_bytes=_SORT_BYTES)
@@ -217,3 +239,7 @@ def _cut_out(texts: list[bytes], runs: pa.Array, min_bytes: int) -> list:
 def _digests(data: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     hashes = map(xxhash.xxh3_64_intdigest, arrays.cut(data, starts, starts + lengths))
     return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+
+
+def _after_nulls(count: int, hashes: np.ndarray) -> pa.Array:
+    return pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(hashes.view(np.int64))])

@@ -77,6 +77,11 @@ def test_a_passage_in_most_documents_and_a_very_long_text(spark, no_broadcasts):
     assert_matches_plain_removal(spark, [*texts, long_text + long_text[5000:5300]], 100)
 
 
+def test_a_huge_periodic_text_keeps_one_period(spark):
+    result = remove_repeated_bytes(documents(spark, ["ab" * 2_000_000]))
+    assert tuples(result, "kept_bytes") == [(b"ab",)]
+
+
 def test_strings_never_cross_documents(spark):
     text = prose(5, 40)[:150]
     assert_matches_plain_removal(spark, [text[:75], text[75:], text], 100)

@@ -144,10 +144,9 @@ def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
 def safe_chunks(text: str, chunk_chars: int = _CHUNK_CHARS) -> Iterator[str]:
     """Cut a text about every ``chunk_chars`` characters, at places that change no token."""
     start = 0
-    while start + chunk_chars < len(text):
-        cut = regex.search(_SAFE_CUT, text, pos=start + chunk_chars)
-        if not cut:
-            break
-        yield text[start : cut.start()]
-        start = cut.start()
+    while len(text) - start > chunk_chars and (
+        place := regex.search(_SAFE_CUT, text, pos=start + chunk_chars)
+    ):
+        yield text[start : place.start()]
+        start = place.start()
     yield text[start:]

@@ -1,4 +1,9 @@
-"""Byte-level BPE encoding and decoding with tiktoken, from a local rank file."""
+"""Byte-level BPE encoding and decoding with tiktoken, from a local rank file.
+
+The split pattern starts a new match at certain *safe places* whatever came before, so text can be
+cut there without changing a token. That keeps each call to tiktoken short however long a text is,
+and lets a batch encode each of its distinct words once.
+"""
 
 from __future__ import annotations
 

@@ -44,9 +44,9 @@ def find_contamination(
     runs of such words, with their ``start`` and ``end`` in the UTF-8 bytes of the original text.
     ``item_ids`` names the items that were found, once each and as sorted strings.
 
-    Null and empty texts have no words and match nothing. An item with a null id hits words but is
-    not named. Repeated documents get equal results, columns with the names of the results are
-    replaced, and either table may be empty.
+    Null and empty texts have no words and match nothing; very long ones are scanned to their end.
+    An item with a null id hits words but is not named. Repeated documents get equal results,
+    columns with the names of the results are replaced, and either table may be empty.
 
     An automaton takes ``automaton_bytes`` of benchmark text, give or take one item, and several
     hundred times that in each Python worker. A larger benchmark takes one more scan per such

@@ -32,7 +32,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and no link is missed.
     ``component_id`` is the lowest id that links lead to; it is null only if the whole group has
     null ids. Null, empty and blank texts have the fingerprint 0 and so form a group, as do
-    repeated rows. Other columns are ignored, and an empty table gives no rows.
+    repeated rows. Every shingle of even the longest text votes, and a tied bit is 0. Other
+    columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", "component_id")

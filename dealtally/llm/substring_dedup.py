@@ -50,9 +50,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     are the maximal removed runs of words. Each goes with the white space after it, and the rest
     of the text stays as it was.
 
-    Null counts as empty, and texts shorter than a window stay whole. Every row is a document of
-    its own, whatever its id, so repeated rows remove each other. Columns with the names of the
-    results are replaced, and an empty table gives no rows.
+    Null counts as empty. Texts shorter than a window stay as they are, and very long ones are
+    searched to their end. Every row is a document of its own, whatever its id, so repeated rows
+    remove each other. Columns with the names of the results are replaced, and an empty table
+    gives no rows.
     """
     return _with_removals(keyed(documents), window_words, F.col("row"))
 

@@ -59,9 +59,10 @@ def remove_repeated_bytes(
     never cross documents. Spans are the maximal removed ranges. A cut may fall within a
     character, which is why what remains is binary.
 
-    Null counts as empty, and texts shorter than ``min_bytes`` stay whole. A null id comes last.
-    Of rows that are equal in id and text none is earlier, so they get the result of one. Columns
-    with the names of the results are replaced, and an empty table gives no rows.
+    Null counts as empty. Texts shorter than ``min_bytes`` stay as they are, and very long ones are
+    searched to their end. A null id comes last. Of rows that are equal in id and text none is
+    earlier, so they get the result of one. Columns with the names of the results are replaced,
+    and an empty table gives no rows.
 
     ``block_pieces`` is the usual number of pieces in one suffix array; it only affects speed.
     """

@@ -122,8 +122,9 @@ def write_token_shards(
 
     The files depend on the rows and the arguments, not on partitioning. The separator is the first
     id past the vocabulary, and also pads the last sequence. A null or empty text adds just that
-    separator. Repeated rows are all written, and null ids come last. Other columns are ignored,
-    and an empty table gives a manifest without shards.
+    separator, and a long one runs on through as many sequences as it needs. Repeated rows are all
+    written, and null ids come last. Other columns are ignored, and an empty table gives a manifest
+    without shards.
 
     The shards are written in ``passes`` ranges, so that only that fraction of the tokens lies in
     shuffle files at a time. A file gets its name when it is complete, and a task that runs again

@@ -4,7 +4,8 @@ Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or call :func:`run`
 holds ``documents.parquet`` and ``benchmark.parquet``.
 
 Each stage takes everything that the one before it kept. All but the last return the columns that
-they were given, whatever these are called. An empty table passes through every stage.
+they were given, whatever these are called. Every stage reads texts of any length whole, and lets
+an empty table pass through.
 """
 
 from __future__ import annotations

@@ -19,9 +19,11 @@ from dealtally.runtime import estimated_bytes, session_settings, snapshot
 # A function of a list of texts, and of one Arrow array per further input, that returns columns.
 BatchFunction = Callable[..., Sequence]
 
-# What identifies and orders a document: its id, and a hash that tells texts under one id apart.
+# What identifies and orders a document: its id, and a 64-bit hash of id and text. That hash tells
+# texts under one id apart, and as a salt it spreads both those and the copies of one text.
 KEY = ["doc", "version"]
-KEY_SCHEMA = "doc long, version int"
+KEY_SCHEMA = "doc long, version long"
+_LAST_ID = 2**63 - 1
 
 # Texts are handled in slices of about this size, whose working arrays fit the processor's cache.
 _SLICE_BYTES = 1 << 18
@@ -39,11 +41,9 @@ def text_bytes(text: str = "text") -> Column:
 
 def keyed(documents: DataFrame) -> DataFrame:
     """The :data:`KEY` columns, never null, and the whole document as the struct ``row``."""
-    last_id = F.lit(2**63 - 1)
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), last_id).alias("doc"),
-        F.hash(text_bytes()).alias("version"),
-        F.struct("*").alias("row"),
+        doc.alias("doc"), F.xxhash64(doc, text_bytes()).alias("version"), F.struct("*").alias("row")
     )
 
 

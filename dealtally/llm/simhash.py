@@ -92,4 +92,4 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     ids = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
     labelled = lookup_join(members, ids, ["group"], salt="fingerprint")
     labelled = stage(labelled.select("fingerprint", "group", "component_id"))
-    return lookup_join(printed, labelled, ["fingerprint"], salt="doc")
+    return lookup_join(printed, labelled, ["fingerprint"], salt="version")

@@ -165,7 +165,7 @@ def _paths_per_document(steps: DataFrame, ends: DataFrame, overhang: int) -> Dat
 
     first = F.col("at") - F.col("lead")
     paths = F.zip_with(in_order("opens", first), in_order("closes", first + F.col("windows")), path)
-    return lookup_join(steps, ends, ["edge"], salt="doc").groupBy(*KEY).agg(paths.alias("paths"))
+    return lookup_join(steps, ends, ["edge"], salt="version").groupBy(*KEY).agg(paths.alias("paths"))
 
 
 def _unique_windows(rows: DataFrame, window_words: int) -> DataFrame:

@@ -129,7 +129,7 @@ def _pieces_with_shared_anchor(rows: DataFrame, min_bytes: int) -> DataFrame:
         F.count("*").alias("uses"), (F.min("digest") != F.max("digest")).alias("varies")
     )
     shared = stage(anchors.where("uses > 1").drop("uses"))
-    marked = lookup_join(pieces, shared, ["anchor"], "left", salt="doc")
+    marked = lookup_join(pieces, shared, ["anchor"], "left", salt="version")
     kept = stage(marked.where("varies IS NOT NULL OR digest IS NULL"))
     release(pieces, shared)
     return kept
@@ -142,7 +142,7 @@ def _first_of_equals(runs: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 def _all_but_first(runs: DataFrame, firsts: DataFrame) -> DataFrame:
     repeated = firsts.where("uses > 1").select("anchor", "digest", "first")
-    paired = lookup_join(runs, repeated, ["anchor", "digest"], salt="doc")
+    paired = lookup_join(runs, repeated, ["anchor", "digest"], salt="version")
     return paired.where(F.struct(*_RUN) > F.col("first")).select(*_RUN)
 
 
@@ -221,7 +221,7 @@ def _repeats_across_blocks(strings: DataFrame) -> DataFrame:
     """Of the strings that are first in their block, those that another block has earlier."""
     identity = ["anchor", "digest"]
     shared = stage(strings.groupBy(*identity).count().where("count > 1").drop("count"))
-    contested = stage(lookup_join(strings, shared, identity, salt="doc"))
+    contested = stage(lookup_join(strings, shared, identity, salt="version"))
     release(shared)
     return _all_but_first(contested, _first_of_equals(contested, identity))
 

@@ -1,16 +1,20 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z in lower case, and one space wherever ASCII
-characters other than letters and digits stood. The automaton holds every window of every item
-between two spaces, so that one scan of a normalised text finds all matches of whole words. The
-documents are never shuffled.
+characters other than letters and digits stood. The automaton holds the items in *seeds* of half a
+window, placed so that every window has one, and short items whole. It thus has about one state per
+byte of the benchmark, where all overlapping windows would take ten. One scan of a normalised text
+finds the seeds, and the windows around each are then compared exactly. The documents are never
+shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dealtally.llm.arrays import locate, merge_spans
+from dealtally.llm.arrays import cut, locate, merge_spans
 from dealtally.llm.frames import annotate, nest, stage, text_bytes, unnest
 from dealtally.llm.words import ALPHANUMERIC, Words
 from dealtally.operators.ranking import running_totals
@@ -34,7 +38,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    automaton_bytes: int = 400_000,
+    automaton_bytes: int = 3_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``hit_spans``.
 
@@ -48,8 +52,8 @@ def find_contamination(
     An item with a null id hits words but is not named. Repeated documents get equal results,
     columns with the names of the results are replaced, and either table may be empty.
 
-    An automaton takes ``automaton_bytes`` of benchmark text, give or take one item, and several
-    hundred times that in each Python worker. A larger benchmark takes one more scan per such
+    An automaton takes ``automaton_bytes`` of benchmark text, give or take one item, and up to about
+    a hundred times that in each Python worker. A larger benchmark takes one more scan per such
     amount, with the same result.
     """
     if window_words < 1:
@@ -84,40 +88,24 @@ def _portions(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterat
         yield summed.where(F.col("through").between(start + 1, start + limit)).collect()
 
 
-def _automaton(items: Iterable[Row], window_words: int) -> tuple:
-    """An automaton that reports window numbers; each window's word count, and its item ids."""
-    ids_of_window = defaultdict(set)
-    for item in items:
-        words = bytes(item.text).translate(ALPHANUMERIC).split()
-        for first in range(max(len(words) - window_words + 1, bool(words))):
-            ids_of_window[b" ".join(words[first : first + window_words])].add(item.item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(ids_of_window):
-        automaton.add_word(f" {window.decode('latin-1')} ", number)
-    automaton.make_automaton()
-    lengths = np.array([window.count(b" ") + 1 for window in ids_of_window], np.int64)
-    return automaton, lengths, [tuple(ids - {None}) for ids in ids_of_window.values()]
-
-
-def _scan(documents: DataFrame, items: Iterable[Row], window_words: int) -> DataFrame:
+def _scan(documents: DataFrame, items: list[Row], window_words: int) -> DataFrame:
     """Add the matches of ``items`` to the ``item_ids`` and ``hit_spans`` found so far."""
-    shared = documents.sparkSession.sparkContext.broadcast(_automaton(items, window_words))
+    shared = documents.sparkSession.sparkContext.broadcast(_Matcher(items, window_words))
 
     def scan(texts: list[bytes], item_ids: pa.Array, spans: pa.Array) -> list:
-        automaton, lengths, ids_of_window = shared.value
-        words = Words(texts, ALPHANUMERIC)
-        row, first, window = _matches(words, automaton, lengths)
+        matcher, words = shared.value, Words(texts, ALPHANUMERIC)
+        row, first, count, window = matcher.matches(words)
 
         ids = [set(earlier) for earlier in item_ids.to_pylist()]
         for text, number in set(zip(row.tolist(), window.tolist())):
-            ids[text].update(ids_of_window[number])
-        row, first, count = map(np.concatenate, zip((row, first, lengths[window]), unnest(spans)))
+            ids[text].update(matcher.windows.item_ids[number])
+        row, first, count = map(np.concatenate, zip((row, first, count), unnest(spans)))
         row, first, end = merge_spans(row, first, first + count)
         in_bytes = {"start": words.start_of(row, first), "end": words.end_of(row, end - 1)}
         return [
             words.counts,
             np.bincount(row, end - first, len(texts)).astype(np.int64),
-            [sorted(found) for found in ids],
+            [sorted(found - {None}) for found in ids],
             nest(len(texts), row, first_word=first, n_words=end - first, **in_bytes),
         ]
 
@@ -125,14 +113,60 @@ def _scan(documents: DataFrame, items: Iterable[Row], window_words: int) -> Data
     return annotate(documents, scan, schema, text_bytes(), "item_ids", "hit_spans")
 
 
-def _matches(
-    words: Words, automaton: ahocorasick.Automaton, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first word in it and the window of every match that lies within one text."""
-    spaced, word_at = words.single_spaced()
-    found = automaton.iter(" " + spaced.decode("latin-1")) if len(lengths) else ()
-    ends_at, window = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-    row, last = locate(words.bounds, np.searchsorted(word_at, ends_at) - 1)
-    first = last + 1 - lengths[window]
-    within = first >= 0
-    return row[within], first[within], window[within]
+class _Windows(NamedTuple):
+    """The number of each distinct window, and by that number the items that have it."""
+
+    numbers: dict[bytes, int]
+    item_ids: list[list[str | None]]
+
+
+class _Matcher:
+    """Finds the windows of some items. Only the items are sent; each worker builds the rest."""
+
+    def __init__(self, items: list[Row], window_words: int) -> None:
+        self._items, self._window_words = items, window_words
+        self._seed_words = (window_words + 1) // 2
+        # So many places of a window can start a seed, which is thus how far apart seeds may be.
+        self._stride = window_words - self._seed_words + 1
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Reports the word count of each seed that it finds."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for _, seed in self._phrases(self._seed_words, self._stride):
+            automaton.add_word(" " + seed.decode("latin-1"), seed.count(b" "))
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def windows(self) -> _Windows:
+        ids = defaultdict(list)
+        for item_id, window in self._phrases(self._window_words, 1):
+            ids[window].append(item_id)
+        return _Windows({window: number for number, window in enumerate(ids)}, list(ids.values()))
+
+    def matches(self, words: Words) -> list[np.ndarray]:
+        """For every occurrence of a window: the text, its first word there, its size and number."""
+        spaced, word_at = words.single_spaced()
+        found = self.automaton.iter(" " + spaced.decode("latin-1")) if len(self.automaton) else ()
+        ends_at, size = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        start = np.searchsorted(word_at, ends_at) - size
+
+        # A hit is a short item by itself, or lies in one of the windows around it.
+        around = np.unique((start[size == self._seed_words, None] - range(self._stride)).clip(0))
+        start, end = np.append(start, around), np.append(start + size, around + self._window_words)
+        within = end <= words.bounds[locate(words.bounds, start)[0] + 1]
+        start, end = start[within], end[within]
+
+        numbers, phrases = self.windows.numbers, cut(spaced, word_at[start], word_at[end])
+        window = np.fromiter((numbers.get(phrase, -1) for phrase in phrases), np.int64)
+        columns = *locate(words.bounds, start), end - start, window
+        return [column[window >= 0] for column in columns]
+
+    def _phrases(self, size: int, stride: int) -> Iterator[tuple[str | None, bytes]]:
+        """Item ids with ``size`` words from every ``stride``-th on, or with all of a short item."""
+        for item in self._items:
+            words = bytes(item.text).translate(ALPHANUMERIC).split()
+            width = size if len(words) >= self._window_words else max(len(words), 1)
+            for first in range(0, len(words) - width + 1, stride):
+                yield item.item_id, b" ".join(words[first : first + width]) + b" "

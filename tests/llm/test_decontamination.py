@@ -17,11 +17,11 @@ def normal_words(text):
     return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", support.ascii_lower(text))
 
 
-def plain_search(text, items):
+def plain_search(text, items, window_words=10):
     words, hit, found = normal_words(text), set(), set()
     for item_id, item in items:
         item = normal_words(item)
-        width = min(len(item), 10)
+        width = min(len(item), window_words)
         windows = {tuple(item[at : at + width]) for at in range(len(item) - width + 1) if item}
         for at in range(len(words) - width + 1):
             if tuple(words[at : at + width]) in windows:
@@ -49,6 +49,27 @@ def test_odd_items_and_texts_in_one_scan_or_several(spark, automaton_bytes):
     assert_same_rows(tuples(found, "doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+@pytest.mark.parametrize("window_words", [1, 2, 5, 10])
+def test_quotes_of_every_length_from_every_place_of_an_item(spark, window_words):
+    words = [f"w{number}" for number in range(23)]
+    items = [(1, " ".join(words)), (2, " ".join(words[6:11]))]
+    texts = [" ".join(words[start:end]) for start in range(23) for end in range(start, 24)]
+    texts += [" ".join(words[:7]), " ".join(words[7:14])]
+    benchmark = table(spark, items, ITEMS)
+    found = find_contamination(documents(spark, texts), benchmark, window_words=window_words)
+    expected = [(n, *plain_search(text, items, window_words)) for n, text in enumerate(texts)]
+    assert_same_rows(tuples(found, "doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark):
+    items = [(number, prose(number, 100)) for number in range(3_000)]
+    assert sum(len(text) for _, text in items) > 1_900_000
+    frame = documents(spark, [items[2_999][1], prose("clean", 100)]).coalesce(1)
+    found = find_contamination(frame, table(spark, items, ITEMS))
+    assert found.inputFiles() == []
+    assert_same_rows(tuples(found, "n_hit", "item_ids"), [(100, ["2999"]), (0, [])])
+
+
 def test_spans_point_into_the_original_text(spark):
     schema = "item_id string, question string, answer string"
     benchmark = table(spark, [("q1", "Which café lies on Mount Zorp?", "The Blue Newt")], schema)

@@ -73,7 +73,7 @@ def annotate(
     passing = rows.select(f"{prefix}*").drop(*result_type.names).columns
     quoted = [prefix + "`{}`".format(name.replace("`", "``")) for name in passing]
     # Behind a generator, the function runs once even if a filter reads its result.
-    return _on_all_cores(rows).select(*quoted, F.inline(F.array(result)))
+    return on_all_cores(rows).select(*quoted, F.inline(F.array(result)))
 
 
 def emit(
@@ -91,10 +91,10 @@ def emit(
             for columns in text_slices(batch.columns, slice_bytes):
                 yield record_batch(compute(*columns), arrow_schema)
 
-    return _on_all_cores(rows).select(*inputs).mapInArrow(over_slices, schema)
+    return on_all_cores(rows).select(*inputs).mapInArrow(over_slices, schema)
 
 
-def text_slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list]:
+def text_slices(columns: Sequence[pa.Array], slice_bytes: int = _SLICE_BYTES) -> Iterator[list]:
     """Cut columns into slices by the size of the first, which is given as a list of bytes."""
     texts, *others = columns
     starts = offsets(pc.binary_length(texts).to_numpy())[:-1]
@@ -133,7 +133,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {setting: True})
 
 
-def _on_all_cores(rows: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small table, whose few row groups would otherwise leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = not rows.isStreaming and _SLICE_BYTES < estimated_bytes(rows) < _SMALL_TABLE_BYTES

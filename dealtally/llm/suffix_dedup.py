@@ -1,7 +1,7 @@
 """Removing byte strings that occurred earlier in the corpus, found with sharded suffix arrays.
 
-Every string of the given length picks an *anchor* inside itself by its content alone, so equal
-strings have equal anchors. Consecutive strings with one anchor form a *piece* of text.
+Texts are cut into :mod:`~dealtally.llm.pieces`, such that equal strings lie in pieces with equal
+anchors.
 
 1. A piece whose anchor occurs nowhere else cannot hold a repeat, and is left out.
 2. Of identical pieces only the first goes on, which takes the weight out of groups of copies.
@@ -14,11 +14,8 @@ Until step 3, only coordinates and hashes are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +32,12 @@ from dealtally.llm.frames import (
     text_bytes,
     unnest,
 )
+from dealtally.llm.pieces import PIECE_SCHEMA, RUN, digests, sifted_pieces
 from dealtally.llm.suffix_array import suffix_arrays
 from dealtally.operators.skew import lookup_join
 from dealtally.runtime import release, releasing_snapshots
 
 MIN_BYTES = 100
-# A run of strings: ``strings`` of them, which start at consecutive bytes from ``start`` on.
-_RUN = [*KEY, "start", "strings"]
-_PIECE_SCHEMA = f"{KEY_SCHEMA}, start int, strings int, anchor long, digest long"
 _SORT_BYTES = 1 << 20
 # The number of the one block of an anchor that is not split.
 _UNSPLIT = -1
@@ -50,7 +45,10 @@ _UNSPLIT = -1
 
 @releasing_snapshots
 def remove_repeated_bytes(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, block_pieces: int = 64
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_pieces: int = 64,
+    batch_pieces: int = 1 << 20,
 ) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``removed_spans`` and ``kept_bytes``.
 
@@ -64,20 +62,18 @@ def remove_repeated_bytes(
     earlier, so they get the result of one. Columns with the names of the results are replaced,
     and an empty table gives no rows.
 
-    ``block_pieces`` is the usual number of pieces in one suffix array; it only affects speed.
+    ``block_pieces`` is the usual number of pieces in one suffix array, and ``batch_pieces`` how
+    many a task sifts at once. Both only affect speed.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     rows = keyed(documents)
-    local_repeats, pieces = _decided_and_open(_pieces_with_shared_anchor(rows, min_bytes))
-    firsts = _first_of_equals(pieces, ["anchor", "digest", "varies"])
-    varying = firsts.where("varies").select("first.*", "anchor", "digest")
-    blocks = _blocks(rows, varying, min_bytes, block_pieces)
+    copies, contested = _decided_and_open(stage(sifted_pieces(rows, min_bytes, batch_pieces)))
+    blocks = _blocks(rows, contested, min_bytes, block_pieces)
     block_repeats, block_firsts = _decided_and_open(stage(_compare_in_blocks(blocks, min_bytes)))
 
     repeats = (
-        local_repeats.union(_all_but_first(pieces, firsts))
-        .union(block_repeats)
+        copies.union(block_repeats)
         .union(_repeats_across_blocks(block_firsts))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "strings")).alias("repeats"))
@@ -95,55 +91,7 @@ def remove_repeated_bytes(
 
 def _decided_and_open(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The runs that are known to be repeats, which have no digest, and the others."""
-    return runs.where("digest IS NULL").select(*_RUN), runs.where("digest IS NOT NULL")
-
-
-def _pieces_with_shared_anchor(rows: DataFrame, min_bytes: int) -> DataFrame:
-    """The pieces whose anchor occurs twice or more, and whether the text around it ``varies``.
-
-    Copies of a piece within one text are decided at once, so a periodic text gives few rows.
-    """
-    anchor_bytes = max(8, min_bytes // 24 * 8)
-
-    def cut_into_pieces(texts: list[bytes], doc: pa.Array, version: pa.Array) -> list:
-        data, bounds = b"".join(texts), arrays.offsets([len(text) for text in texts])
-        grams = arrays.eight_bytes(data) * arrays.GOLDEN
-        strings = arrays.window_starts(bounds, min_bytes)
-        position, first, count = arrays.winnow(grams, strings, min_bytes - anchor_bytes + 1)
-        anchor = np.zeros(len(position), np.uint64)
-        for offset in range(0, anchor_bytes, 8):
-            anchor = arrays.mix(anchor ^ grams[position + offset])
-        row, start = arrays.locate(bounds, first)
-        digest = _digests(data, first, count + min_bytes - 1)
-        is_copy = np.ones(len(row), bool)
-        is_copy[np.unique(digest + row, return_index=True)[1]] = False
-
-        spans = row, start, start + count
-        copies = arrays.merge_spans(*(values[is_copy] for values in spans))
-        row, start, end = map(np.append, copies, (values[~is_copy] for values in spans))
-        hashes = (_after_nulls(len(copies[0]), values[~is_copy]) for values in (anchor, digest))
-        return [doc.take(row), version.take(row), start, end - start, *hashes]
-
-    pieces = stage(emit(rows, cut_into_pieces, _PIECE_SCHEMA, text_bytes("row.text"), *KEY))
-    anchors = pieces.groupBy("anchor").agg(
-        F.count("*").alias("uses"), (F.min("digest") != F.max("digest")).alias("varies")
-    )
-    shared = stage(anchors.where("uses > 1").drop("uses"))
-    marked = lookup_join(pieces, shared, ["anchor"], "left", salt="version")
-    kept = stage(marked.where("varies IS NOT NULL OR digest IS NULL"))
-    release(pieces, shared)
-    return kept
-
-
-def _first_of_equals(runs: DataFrame, identity: Sequence[str]) -> DataFrame:
-    first = F.min(F.struct(*_RUN)).alias("first")
-    return stage(runs.groupBy(*identity).agg(first, F.count("*").alias("uses")))
-
-
-def _all_but_first(runs: DataFrame, firsts: DataFrame) -> DataFrame:
-    repeated = firsts.where("uses > 1").select("anchor", "digest", "first")
-    paired = lookup_join(runs, repeated, ["anchor", "digest"], salt="version")
-    return paired.where(F.struct(*_RUN) > F.col("first")).select(*_RUN)
+    return runs.where("digest IS NULL").select(*RUN), runs.where("digest IS NOT NULL")
 
 
 def _blocks(rows: DataFrame, pieces: DataFrame, min_bytes: int, block_pieces: int) -> DataFrame:
@@ -166,7 +114,7 @@ def _blocks(rows: DataFrame, pieces: DataFrame, min_bytes: int, block_pieces: in
     sources = rows.select(*KEY, text_bytes("row.text")).join(wanted, KEY)
     fetched = emit(sources, fetch, schema, "text", *KEY, "pieces")
     gathered = fetched.groupBy("anchor", "block").agg(
-        F.sort_array(F.collect_list(F.struct(F.struct(*_RUN).alias("run"), "text"))).alias("pieces")
+        F.sort_array(F.collect_set(F.struct(F.struct(*RUN).alias("run"), "text"))).alias("pieces")
     )
     # Blocks are sorted side by side, which goes fastest if they are of like size.
     return gathered.sortWithinPartitions(F.size("pieces")).select(
@@ -196,10 +144,10 @@ def _compare_in_blocks(blocks: DataFrame, min_bytes: int) -> DataFrame:
             arrays.expand(start, strings)[found],
             np.concatenate([counts, np.ones_like(undecided)]),
             anchor.take(block[piece[found]]),
-            _after_nulls(len(heads), _digests(data, at[undecided], min_bytes)),
+            _after_nulls(len(heads), digests(data, at[undecided], min_bytes)),
         ]
 
-    return emit(blocks, compare, _PIECE_SCHEMA, *blocks.columns, slice_bytes=_SORT_BYTES)
+    return emit(blocks, compare, PIECE_SCHEMA, *blocks.columns, slice_bytes=_SORT_BYTES)
 
 
 def _seen_before(data: bytes, bounds: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -223,7 +171,9 @@ def _repeats_across_blocks(strings: DataFrame) -> DataFrame:
     shared = stage(strings.groupBy(*identity).count().where("count > 1").drop("count"))
     contested = stage(lookup_join(strings, shared, identity, salt="version"))
     release(shared)
-    return _all_but_first(contested, _first_of_equals(contested, identity))
+    firsts = stage(contested.groupBy(*identity).agg(F.min(F.struct(*RUN)).alias("first")))
+    paired = lookup_join(contested, firsts, identity, salt="version")
+    return paired.where(F.struct(*RUN) > F.col("first")).select(*RUN)
 
 
 def _cut_out(texts: list[bytes], runs: pa.Array, min_bytes: int) -> list:
@@ -237,10 +187,5 @@ def _cut_out(texts: list[bytes], runs: pa.Array, min_bytes: int) -> list:
     ]
 
 
-def _digests(data: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    hashes = map(xxhash.xxh3_64_intdigest, arrays.cut(data, starts, starts + lengths))
-    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
-
-
 def _after_nulls(count: int, hashes: np.ndarray) -> pa.Array:
     return pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(hashes.view(np.int64))])

@@ -64,11 +64,14 @@ def test_query_matches_remembering_every_string(spark, small_corpus):
     assert_same_rows(queries.suffix_array_dedup(spark, small_corpus), expected)
 
 
-@pytest.mark.parametrize(("length", "block_pieces"), [(100, 64), (100, 2), (13, 5)])
-def test_overlapping_periodic_and_odd_texts(spark, length, block_pieces):
+@pytest.mark.parametrize(
+    ("length", "block_pieces", "batch_pieces"), [(100, 64, 1 << 20), (100, 2, 500), (13, 5, 4000)]
+)
+def test_overlapping_periodic_and_odd_texts(spark, length, block_pieces, batch_pieces):
     edge = "".join(random.Random(1).choices("abcdefgh", k=length))
     texts = [*patchwork(length, 150), *ODD_TEXTS, "a" * 500, "é" * 300, edge, edge[1:], f"<{edge}>"]
-    assert_matches_plain_removal(spark, texts, length, block_pieces=block_pieces)
+    sizes = {"block_pieces": block_pieces, "batch_pieces": batch_pieces}
+    assert_matches_plain_removal(spark, texts, length, **sizes)
 
 
 def test_a_passage_in_most_documents_and_a_very_long_text(spark, no_broadcasts):
@@ -97,5 +100,14 @@ def test_null_ids_come_last_and_repeated_rows_count_once(spark):
     assert set(support.CLASHING_NAMES) <= set(result.columns)
 
 
+def test_repeated_rows_that_share_passages_get_the_result_of_one(spark):
+    texts = patchwork(8, 40)
+    rows = list(enumerate(texts))
+    frame = table(spark, sorted(rows * 2) + rows)
+    expected = [(n, kept) for n, (_, kept) in enumerate(plain_removal(texts, 100))]
+    result = remove_repeated_bytes(frame, batch_pieces=500)
+    assert_same_rows(tuples(result, "doc_id", "kept_bytes"), expected * 3)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []

@@ -47,10 +47,14 @@ class KeyedTable:
     """A table with one row per ``key``, into which named deliveries are merged.
 
     A merge writes its changes into a new folder and then marks it as applied, so a stop at any
-    point leaves the earlier table readable. Reading lays the waiting changes over the base files
-    by broadcasting their keys, so the base is not shuffled. Every ``fold_every``-th merge joins
-    the waiting folders into one. Once they outgrow ``max_waiting_bytes``, the base files that hold
-    a changed key are rewritten, in key order, and all other files stay in place.
+    point leaves the earlier table readable. While the waiting changes fit ``max_broadcast_bytes``,
+    reading lays them over the base files by broadcasting their keys, so the base is not shuffled,
+    and every ``fold_every``-th merge joins the waiting folders into one. Once they outgrow it, the
+    base files that hold a changed key are rewritten, in key order, and all others stay in place.
+
+    A large delivery tends to touch most files, so about ``fold_every`` of them share one rewrite;
+    until then, reading shuffles them together with the base. For a table that is read far more
+    often than merged into, ``max_waiting_bytes`` forces a rewrite as soon as more than that waits.
 
     Among rows with one key, the highest in the ``precedence`` columns wins, then the later merge.
     That includes deletions, so an outdated row cannot bring a key back. Nulls in the key equal
@@ -66,8 +70,9 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[str] = ()
     fold_every: int = 8
-    max_waiting_bytes: int = 16 << 20
+    max_waiting_bytes: int | None = None
     retention: timedelta = timedelta(hours=1)
+    max_broadcast_bytes: int = 16 << 20
     _made: dict[str, NewFolder] = field(default_factory=dict, init=False, repr=False)
     _replaced_at: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
@@ -82,6 +87,8 @@ class KeyedTable:
             rows = base
         elif not layout.base:
             rows = self._newest(changes)
+        elif estimated_bytes(changes) > self.max_broadcast_bytes:
+            rows = self._newest(changes.union(base))
         else:
             keys = F.broadcast(changes.select(*self.key))
             if self.precedence:
@@ -108,15 +115,16 @@ class KeyedTable:
             F.lit(commit.number).alias("_commit"),
             deleted.alias("_deleted"),
         )
-        if len(layout.waiting) >= self.fold_every:
+        if self._needs_fold(layout.waiting):
             commit, replaced = commit._replace(kind="folded"), layout.waiting
             rows = self._newest(rows.union(self._scan(layout.waiting)))
         self._write(rows, commit)
 
         waiting = [commit.folder, *(name for name in layout.waiting if name not in replaced)]
-        if estimated_bytes(self._scan(waiting)) > self.max_waiting_bytes:
+        layout = layout._replace(waiting=waiting)
+        if self._needs_rewrite(layout, commit):
             commit = commit._replace(kind="base")
-            replaced = [*replaced, *waiting, *self._rewrite(_Layout(layout.base, waiting), commit)]
+            replaced = [*replaced, *waiting, *self._rewrite(layout, commit)]
         self._markers().add_marker(commit.folder)
 
         own = (path for path in replaced if path.partition("/")[0] in self._made)
@@ -144,6 +152,21 @@ class KeyedTable:
         unused = found - holding - {*layout.base, *layout.waiting}
         return [f"{self.path}/{path}" for path in sorted(unused)]
 
+    def _needs_fold(self, waiting: Sequence[str]) -> bool:
+        """Whether to join the waiting folders. Large ones go straight into a rewrite instead."""
+        return len(waiting) >= self.fold_every and self._bytes(waiting) <= self.max_broadcast_bytes
+
+    def _needs_rewrite(self, layout: _Layout, commit: _Commit) -> bool:
+        """Whether enough changes wait, those of ``commit`` included, to be worth a rewrite."""
+        size = self._bytes(layout.waiting)
+        if self.max_waiting_bytes is not None and size > self.max_waiting_bytes:
+            return True
+        if size <= self.max_broadcast_bytes:
+            return False
+        if not layout.base or commit.kind == "folded" or len(layout.waiting) > self.fold_every:
+            return True
+        return size > self.fold_every * self._bytes([commit.folder])
+
     def _rewrite(self, layout: _Layout, commit: _Commit) -> list[str]:
         """Merge the waiting changes with the base files that they touch, and name those files."""
         base, changes = map(self._scan, layout)
@@ -195,5 +218,8 @@ class KeyedTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for path in paths))
 
+    def _bytes(self, paths: Sequence[str]) -> int:
+        return estimated_bytes(self._scan(paths))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, [*self.precedence, "_commit", "_deleted"])

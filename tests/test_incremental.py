@@ -95,6 +95,42 @@ def test_upkeep_follows_the_size_of_the_changes(spark, tmp_path):
     assert counts(opened()) == {1: 75_996, 2: 3, 3: 4_000}
 
 
+def test_large_deliveries_share_a_rewrite_and_are_never_broadcast(spark, tmp_path):
+    schema = "key long, version int, filler array<double>"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"])
+
+    def merge(version, keys):
+        # Random numbers do not compress: 2,200 such rows take over 16 MiB.
+        filler = F.transform(F.sequence(F.lit(1), F.lit(1_000)), lambda _: F.rand(version))
+        rows = spark.range(keys).toDF("key")
+        table.merge(str(version), rows.withColumns({"version": F.lit(version), "filler": filler}))
+        return len(list(tmp_path.glob("*-base-*")))
+
+    assert [merge(version, 2_203 - version) for version in (1, 2, 3)] == [1, 1, 1]
+    assert "Broadcast" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert dict(tuples(table.read().groupBy("version").count())) == {1: 1, 2: 1, 3: 2_200}
+    assert merge(4, 1) == 2
+    assert all("-base-" in file for file in table.read().inputFiles())
+
+
+def test_changes_too_large_to_broadcast_keep_their_precedence(spark, tmp_path):
+    settings = {"precedence": ["version"], "fold_every": 3, "max_broadcast_bytes": 0}
+    table = KeyedTable(spark, str(tmp_path), "key int, version int", ["key"], **settings)
+    steps = [
+        ([(1, 5, False), (None, 5, False)], [(1, 5), (None, 5)]),
+        ([(1, 6, True), (None, 4, True)], [(None, 5)]),
+        ([(1, 5, False), (None, 7, False)], [(None, 7)]),
+        ([(2, 1, False), (None, 7, True)], [(2, 1)]),
+        ([(1, 7, False), (None, 6, False)], [(1, 7), (2, 1)]),
+    ]
+    for number, (changes, expected) in enumerate(steps):
+        rows = spark.createDataFrame(changes, f"{table.schema}, deletes boolean")
+        table.merge(str(number), rows, delete_if=F.col("deletes"))
+        assert_same_rows(table.read(), expected)
+    assert len(list(tmp_path.glob("*-base-*"))) == 2
+    assert not list(tmp_path.glob("*-folded-*"))
+
+
 def test_bookings_may_be_delivered_in_any_order_and_twice(spark, tmp_path, stop_before_commit):
     columns = "row_index opp_id received_at net_new_acv_usd"
     april, may = datetime(2025, 4, 1), datetime(2025, 5, 1)

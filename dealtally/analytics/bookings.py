@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,23 +49,32 @@ def bookings_by_period(bookings: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def bookings_cube(bookings: DataFrame) -> DataFrame:
+def bookings_cube(bookings: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
     """Quarterly bookings and distinct accounts for all 16 subsets of the four dimensions.
 
     A plain cube with a distinct count would shuffle every account 16 times. Here one row of each
     account is marked to stand for it in each subset, which makes the count a sum; only the small
     table of those sums is expanded.
+
+    Marking sorts a task's rows six times over, which takes far more memory than their shuffled
+    size suggests. So the bookings are counted first, and a task gets about ``rows_per_task``.
     """
+    cores = bookings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(bookings.count() / rows_per_task))
     per_account = (
         conform_dimensions(bookings)
         .groupBy(F.trunc("close_date", "quarter").alias("quarter_start"), "account_id", *_CUBE_BITS)
         .agg(F.count("*").alias("booking_rows"), total("amount").alias("net_acv"))
         .where(F.col("quarter_start").isNotNull())
+        .repartition(tasks, "quarter_start", "account_id")
     )
-    marks = _account_marks()
+    marks = [
+        F.col("account_id").isNotNull() & (F.getbit("marks", F.lit(rolled_up)) == 1)
+        for rolled_up in range(2 ** len(_CUBE_BITS))
+    ]
     sums = [F.sum("booking_rows").alias("booking_rows"), total("net_acv").alias("net_acv")]
     finest = (
-        per_account.withColumns(marks)
+        _mark_accounts(per_account)
         .groupBy("quarter_start", *_CUBE_BITS)
         .agg(*sums, F.array(*map(F.count_if, marks)).alias("marked"))
     )
@@ -78,18 +89,24 @@ def bookings_cube(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _account_marks() -> dict[str, Column]:
-    """Per subset, in the order of their bits: is this the account's first row with its values?"""
-    marks = {}
+def _mark_accounts(per_account: DataFrame) -> DataFrame:
+    """Add ``marks``, a bit per subset: is this the account's first row with its values?
+
+    The bits are set after each sort, so that the next does not carry the neighbouring rows' texts.
+    """
+    rows, marked = per_account.withColumn("marks", F.lit(0)), set()
     for order in _CUBE_ORDERS:
         account = Window.partitionBy("quarter_start", "account_id").orderBy(*order)
         is_first, rolled_up = F.row_number().over(account) == 1, sum(_CUBE_BITS.values())
-        marks.setdefault(rolled_up, is_first)
+        firsts = {rolled_up: is_first}
         for name in order:
             is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(account))
             rolled_up -= _CUBE_BITS[name]
-            marks.setdefault(rolled_up, is_first)
-    return {f"mark_{bits}": marks[bits] & F.col("account_id").isNotNull() for bits in sorted(marks)}
+            firsts[rolled_up] = is_first
+        bits = [firsts[subset].cast("int") * 2**subset for subset in firsts if subset not in marked]
+        rows = rows.withColumn("marks", sum(bits, F.col("marks")))
+        marked.update(firsts)
+    return rows
 
 
 def monthly_acv_bridge(bookings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealtally import runtime
 from dealtally.analytics import queries as analytics
+from dealtally.analytics.bookings import bookings_cube
 from dealtally.audits import queries as audits
 from dealtally.cli import available_queries
 from dealtally.intake.files import scan_feed_files, validate_feed_files
@@ -91,6 +92,32 @@ def test_running_totals_and_ranks_carry_across_tasks(spark, many_tasks):
     assert_same_rows(rank_descending(rows, "value", "rank", identity="id"), ranks)
 
 
+def test_cube_sorts_in_more_tasks_as_the_bookings_grow(spark):
+    def bookings(count):
+        return spark.range(count).selectExpr(
+            "DATE '2025-04-01' + int(id % 90) AS close_date",
+            "nullif(id % 101, 0) AS account_id",
+            "CAST(id AS decimal(18,2)) AS amount",
+            *(f"string(nullif(hash(id, '{name}') % 2, 0)) AS {name}" for name in dimensions),
+        )
+
+    def sorting_tasks(cube):
+        exchange = r"hashpartitioning\(quarter_start#\w+, account_id#\w+, (\d+)\)"
+        return [int(tasks) for tasks in re.findall(exchange, plan(cube))]
+
+    dimensions = ["region", "product", "channel_type", "outcome"]
+    assert sorting_tasks(bookings_cube(bookings(60_000_000))) == [300]
+    assert sorting_tasks(bookings_cube(bookings(120_000_000))) == [600]
+
+    rows = bookings(1_000)
+    measures = [F.grouping_id(), F.count("*"), F.sum("amount"), F.count_distinct("account_id")]
+    cube = bookings_cube(rows, rows_per_task=50)
+    assert_same_rows(
+        cube.select(*dimensions, "rolled_up", "booking_rows", "net_acv", "accounts"),
+        rows.cube(*dimensions).agg(*measures),
+    )
+
+
 def test_snapshots_lie_in_the_shared_folder_until_released(spark):
     stored = runtime.snapshot(spark.range(3))
     file = Path(stored.inputFiles()[0].removeprefix("file:"))

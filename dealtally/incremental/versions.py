deal_version_history: stop reshuffling history that is settled

Symptom: Building the version table and merging one more export shuffled about 16 times the size of the input.
Evidence: On 2.5 million records (41 MB), 206 MB went into deduplicating and sorting records that were already unique, 223 MB into merging one export against the whole history, and 70 MB into deduplicating the table again on reading.
Fix: A first delivery with distinct keys becomes the table's base as it is, and a later one continues from the version running before its earliest export, with the tracked values carried once through the window.
Effect: at 1 GB of input CPU 1121 -> 703 s, shuffle 8.96 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.12 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 688 -> 302 MB; at 6 GB of input CPU 4581 -> 2656 s, shuffle 54.69 -> 18.53 GB, spill 6.58 -> 2.30 GB, read 11.28 -> 7.34 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1141 -> 805 MB; with hot keys, at 1 GB of input CPU 1031 -> 670 s, shuffle 7.58 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.03 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 621 -> 302 MB.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtally.operators.history import by_export, records_digest, weekly_records
+from dealtally.operators.rows import stack
 from dealtally.sources.keyed_table import KeyedTable
 
 _TRACKED = ("stage", "reporting_manager", "net_new_acv_usd", "close_date")
@@ -32,41 +33,70 @@ class DealVersions:
     def merge_exports(self, history: DataFrame) -> None:
         """Take in records of the typed history: new exports, late records and corrections alike.
 
-        The versions of the deals that they name are worked out again, and only those that differ
-        are written. Records may come in any order and more than once.
+        The versions of the deals that they name are worked out again from the earliest export among
+        them, and only those that differ are written. Records may come in any order and more than
+        once.
         """
-        delivery = history.agg(records_digest()).first()[0]
+        earliest = F.when(F.every(F.col("export_date").isNotNull()), F.min("export_date"))
+        delivery, since = history.agg(records_digest(), earliest.cast("string")).first()
         if delivery in self.table.applied():
             return
-        self._records.merge(delivery, weekly_records(history, *_TRACKED))
-        touched = history.select("opp_id").distinct()
-        records, stored = (
-            table.read().join(touched, "opp_id", "left_semi")
-            for table in (self._records, self.table)
-        )
-        values = F.struct("valid_from", "valid_to", *_TRACKED)
-        changes = (
-            _versions(records)
-            .select(*_VERSION_KEY, values.alias("new"))
-            .join(stored.select(*_VERSION_KEY, values.alias("old")), _VERSION_KEY, "full")
-            .where(~F.col("new").eqNullSafe(F.col("old")))
-            .select(*_VERSION_KEY, "new.*")
-        )
-        self.table.merge(delivery, changes, delete_if=F.col("valid_from").isNull())
+        self._records.merge(delivery, weekly_records(history, *_TRACKED), distinct_keys=True)
+        if self._records.applied() == [delivery]:
+            changes = _versions(self._records.read().withColumn("stored_no", F.lit(None)))
+        else:
+            changes = self._changes(history.select("opp_id").distinct(), since)
+        is_gone = F.col("valid_from").isNull()
+        self.table.merge(delivery, changes, delete_if=is_gone, distinct_keys=True)
 
     def as_of(self, day: date) -> DataFrame:
         """The version of each deal that was valid on ``day``."""
         has_not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > day)
         return self.table.read().where((F.col("valid_from") <= day) & has_not_ended)
 
+    def _changes(self, deals: DataFrame, since: str | None) -> DataFrame:
+        """The versions of ``deals`` that differ from those stored; a dropped one has only its key.
+
+        No record before the ISO day ``since`` is new, so the version that was running then stands
+        for them all. Without ``since``, the whole history is worked out again.
+        """
+
+        def not_earlier(day: str) -> Column:
+            return F.col(day).isNull() | (F.col(day) >= since) if since else F.lit(True)
+
+        stored = self.table.read().where(not_earlier("valid_to"))
+        running = stored.where(~not_earlier("valid_from")).withColumnsRenamed(
+            {"version_no": "stored_no", "valid_from": "export_date", "valid_to": "stored_to"}
+        )
+        records = stack([running, self._records.read().where(not_earlier("export_date"))])
+        stays = F.col("stored_no").isNotNull() & F.col("valid_to").eqNullSafe(F.col("stored_to"))
+        new = _versions(records.join(deals, "opp_id", "left_semi")).where(~stays)
+        old = stored.where(not_earlier("valid_from")).join(deals, "opp_id", "left_semi")
+        values = F.struct("valid_from", "valid_to", *_TRACKED)
+        return (
+            new.select(*_VERSION_KEY, values.alias("new"))
+            .join(old.select(*_VERSION_KEY, values.alias("old")), _VERSION_KEY, "full")
+            .where(~F.col("new").eqNullSafe(F.col("old")))
+            .select(*_VERSION_KEY, "new.*")
+        )
+
 
 def _versions(records: DataFrame) -> DataFrame:
-    """Keep and number the records that differ from the one before."""
-    deal, state = by_export(), F.struct(*_TRACKED)
-    starts = records.withColumn("differs", ~state.eqNullSafe(F.lag(state).over(deal)))
-    return starts.where("differs").withColumns(
+    """Keep and number the records that differ from the one before.
+
+    A record with a ``stored_no`` is a version already, and the later ones count on from it.
+    """
+    deal = by_export()
+    # Lagged as one struct, the values would be shuffled twice: in it and beside it.
+    before = F.struct(*(F.lag(name).over(deal).alias(name) for name in _TRACKED))
+    differs = (F.row_number().over(deal) == 1) | ~F.struct(*_TRACKED).eqNullSafe(before)
+    # An undated record sorts first and takes the first number, although its version is not stored.
+    known_no = F.when(F.col("export_date").isNull(), 1).otherwise(F.col("stored_no"))
+    number = F.zeroifnull(F.max(known_no).over(deal)) + F.count_if(known_no.isNull()).over(deal)
+    starts = records.withColumn("starts", differs | known_no.isNotNull()).where("starts")
+    return starts.withColumns(
         {
-            "version_no": F.row_number().over(deal).cast("long"),
+            "version_no": number,
             "valid_from": F.col("export_date"),
             "valid_to": F.lead("export_date").over(deal),
         }

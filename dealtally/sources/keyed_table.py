@@ -96,9 +96,19 @@ class KeyedTable:
             rows = join_groups(base, keys, self.key, "left_anti").union(self._newest(changes))
         return rows.where(~F.col("_deleted")).drop("_commit", "_deleted")
 
-    def merge(self, delivery: str, changes: DataFrame, delete_if: Column | None = None) -> bool:
+    def merge(
+        self,
+        delivery: str,
+        changes: DataFrame,
+        delete_if: Column | None = None,
+        *,
+        distinct_keys: bool = False,
+    ) -> bool:
         """Insert or replace rows by key, and delete the keys of rows that meet ``delete_if``.
 
+        ``distinct_keys`` promises that no key comes twice in ``changes``. A first delivery then
+        becomes the base as it stands, and is put in key order only when a rewrite touches it.
+
         Returns false, changing nothing, if a delivery of that name was merged before.
         """
         if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
@@ -115,6 +125,11 @@ class KeyedTable:
             F.lit(commit.number).alias("_commit"),
             deleted.alias("_deleted"),
         )
+        if distinct_keys and not commits:
+            commit = commit._replace(kind="base")
+            self._write(rows, commit).write_text(_KEPT, "")
+            self._markers().add_marker(commit.folder)
+            return True
         if self._needs_fold(layout.waiting):
             commit, replaced = commit._replace(kind="folded"), layout.waiting
             rows = self._newest(rows.union(self._scan(layout.waiting)))

@@ -1,6 +1,9 @@
 """Builders of small raw tables, and comparisons of results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -103,6 +106,25 @@ def tuples(frame, *columns):
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+@contextmanager
+def counting_rows(spark):
+    """Gives a counter that, after the block, has the rows which its jobs read and shuffled."""
+    context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield rows
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session soon forgets the stages that it skipped.
+        if tracker.getStageInfo(number):
+            stage = scheduler.statusStore().lastStageAttempt(number)
+            rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def run_sql(data, query):
     """Run a query on the raw tables and their SQL definitions; give its columns and rows."""
     with duckdb.connect() as database:

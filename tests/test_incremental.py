@@ -15,7 +15,17 @@ from dealtally.sources.filesystem import Folder
 from dealtally.sources.keyed_table import KeyedTable
 from dealtally.sources.layouts import BOOKINGS, FISCAL_PERIODS, FORECAST, TARGETS
 from tests.awkward_tables import EXPORTS
-from tests.support import Stop, assert_same_rows, cleaned, history, raw, sql_rows, tuples, week
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    cleaned,
+    counting_rows,
+    history,
+    raw,
+    sql_rows,
+    tuples,
+    week,
+)
 
 
 @pytest.fixture
@@ -224,6 +234,54 @@ def test_versions_merged_export_by_export_equal_those_built_at_once(spark, awkwa
     assert_same_rows(stored, sql_rows(awkward, state_then))
 
 
+def test_a_new_export_does_not_shuffle_the_earlier_history(spark, tmp_path, no_broadcasts):
+    rows = [(week(n), deal, f"${n}") for n in range(41) for deal in range(20)]
+    records = snapshot(history(spark, "export_date opp_id net_new_acv_usd", *rows))
+    versions = DealVersions(spark, str(tmp_path))
+    versions.merge_exports(records.where(F.col("export_date") < week(40)))
+    with counting_rows(spark) as counted:
+        versions.merge_exports(records.where(F.col("export_date") == week(40)))
+    assert 0 < counted["shuffled"] < len(rows) / 4
+    assert versions.table.read().count() == len(rows)
+
+
+def test_a_first_delivery_of_distinct_keys_is_stored_and_read_without_a_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], max_broadcast_bytes=0)
+    with counting_rows(spark) as counted:
+        table.merge("first", spark.range(4), delete_if=F.col("id") == 0, distinct_keys=True)
+        assert_same_rows(table.read(), [(1,), (2,), (3,)])
+    assert counted["read"] and not counted["shuffled"]
+    assert not table.merge("first", spark.range(9), distinct_keys=True)
+    table.merge("second", spark.range(2, 5), delete_if=F.col("id") == 2, distinct_keys=True)
+    assert_same_rows(table.read(), [(1,), (3,), (4,)])
+
+
+def test_versions_of_null_repeated_and_undated_records(spark, tmp_path):
+    deliveries = [
+        [],
+        [(1, week(0), 1, None), (1, week(0), 1, None), (2, week(0), None, "Won")],
+        [(3, week(0), 2, "Qualify"), (4, week(1), 2, "Prospect"), (5, week(1), 1, None)],
+        [(6, None, 2, "Prospect"), (7, None, 3, "Prospect"), (8, week(3), 1, "Won")],
+        [(9, week(2), 1, "Won"), (10, week(2), 2, "Won"), (11, week(2), 3, "Won")],
+        [(12, date.min, 4, "")],
+    ]
+    versions = DealVersions(spark, str(tmp_path))
+    for rows in deliveries:
+        versions.merge_exports(history(spark, "record_id export_date opp_id stage", *rows))
+    assert_same_rows(
+        versions.table.read().select("opp_id", "version_no", "valid_from", "valid_to", "stage"),
+        [
+            (1, 1, week(0), week(2), None),
+            (1, 2, week(2), None, "Won"),
+            (2, 2, week(0), week(1), "Qualify"),
+            (2, 3, week(1), week(2), "Prospect"),
+            (2, 4, week(2), None, "Won"),
+            (3, 2, week(2), None, "Won"),
+            (4, 1, date.min, None, None),
+        ],
+    )
+
+
 def test_late_churn_moves_the_end_of_the_pacing_line_back(spark, tmp_path, stop_before_commit):
     columns = "reporting_region close_date net_new_acv_usd"
     first = cleaned(spark, BOOKINGS, columns, ("AMER", "4/2/25", "10"), ("AMER", "4/9/25", "5"))

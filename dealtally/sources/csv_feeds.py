@@ -11,7 +11,7 @@ from dealtally.functions import csv_text
 from dealtally.functions.fields import MISSING_MARKERS, quoted, sql_list, sql_text
 from dealtally.functions.headers import normalize_columns, resolve_duplicate_headers
 from dealtally.runtime import releasing_snapshots, snapshot
-from dealtally.sources.csv_records import read_records
+from dealtally.sources.csv_records import Records, read_records
 from dealtally.sources.layouts import BOOKINGS, FeedError, Layout
 
 
@@ -26,8 +26,8 @@ def read_feed(spark: SparkSession, location: str, feed: Layout) -> DataFrame:
 
     Short records get nulls. Columns outside the layout stay, as text.
     """
-    records, headers = read_records(spark, location)
-    header = _first_header(headers)
+    records = read_records(spark, location)
+    header = _first_header(records)
     names = _table_columns(header, feed)
     feed.require(names)
 
@@ -40,19 +40,22 @@ def read_feed(spark: SparkSession, location: str, feed: Layout) -> DataFrame:
     # Behind a generator, the fields are split once however many columns and filters read them.
     fields = F.explode(F.array(csv_text.record_fields(F.col("record"))))
     rows = snapshot(
-        records.withColumn("fields", fields)
+        records.all.withColumn("fields", fields)
         .withColumn("_fault", _fault(header, names, types))
         .where("position > 0 OR _fault IS NOT NULL")
         .select(*numbering, *columns, "_fault")
     )
-    if fault := rows.agg(F.min("_fault")).first()[0]:
+    # The filter reaches Parquet, which then skips every row group without a fault.
+    if fault := rows.where("_fault IS NOT NULL").agg(F.min("_fault")).first()[0]:
         raise FeedError(fault)
     return rows.drop("_fault")
 
 
-def _first_header(headers: DataFrame) -> list[str]:
-    first = headers.orderBy("file").select(csv_text.record_fields(F.col("record"))).first()
-    return first[0] if first else []
+def _first_header(records: Records) -> list[str]:
+    if records.first_file is None:
+        return []
+    header = records.headers.where(F.col("file") == records.first_file)
+    return header.select(csv_text.record_fields(F.col("record"))).collect()[0][0]
 
 
 def _table_columns(header: Sequence[str], feed: Layout) -> list[str]:

@@ -33,11 +33,13 @@ class Records(NamedTuple):
 
     ``position`` counts within a file, from 0 for its header. ``row_index`` counts the data records
     from 0 without gaps, through all files in the order of their names. ``headers`` are the records
-    at position 0, which can be had without reading the rest.
+    at position 0, which can be had without reading the rest. ``first_file`` is the first that has
+    one, if any does.
     """
 
     all: DataFrame
     headers: DataFrame
+    first_file: str | None
 
 
 class _SplitStart(NamedTuple):
@@ -46,6 +48,8 @@ class _SplitStart(NamedTuple):
     starts_inside: bool
     records_before: int
     rows_before_file: int
+    has_records: bool
+    has_quoted_breaks: bool
 
 
 def read_records(spark: SparkSession, location: str | Sequence[str]) -> Records:
@@ -56,16 +60,33 @@ def read_records(spark: SparkSession, location: str | Sequence[str]) -> Records:
     """
     lines = snapshot(_lines(spark, location))
     starts = list(_split_starts(lines))
-    schema = pa.schema(zip(_SplitStart._fields, ["string", "int64", "bool", "int64", "int64"]))
+    types = ["string", "int64", "bool", "int64", "int64", "bool", "bool"]
+    schema = pa.schema(zip(_SplitStart._fields, types))
     lookup = spark.createDataFrame(pa.Table.from_pylist([s._asdict() for s in starts], schema))
 
-    header_reach = max((s.split_start for s in starts if s.records_before <= 1), default=0)
-    first_lines = lines.where(F.col("split_start") <= header_reach)
-    return Records(_joined(lines, lookup), _joined(first_lines, lookup).where("position = 0"))
+    has_quoted_breaks = any(s.has_quoted_breaks for s in starts)
+    return Records(
+        _joined(lines, lookup, has_quoted_breaks),
+        _joined(_header_lines(lines, starts), lookup, has_quoted_breaks).where("position = 0"),
+        next((s.file for s in starts if s.has_records), None),
+    )
+
+
+def _header_lines(lines: DataFrame, starts: Sequence[_SplitStart]) -> DataFrame:
+    """The lines that may belong to a header, by conditions that let Parquet skip the others."""
+    reach = max((s.split_start for s in starts if s.records_before <= 1), default=0)
+    is_first_record = F.col("if_outside.record") == 1
+    if any(s.starts_inside and s.records_before == 1 for s in starts):
+        # A header with a quoted line break runs on into a later split.
+        is_first_record |= F.col("if_inside.record") == 0
+    return lines.where((F.col("split_start") <= reach) & is_first_record)
 
 
-def _joined(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """The records that the lines make, now that it is known how each split starts."""
+def _joined(lines: DataFrame, starts: DataFrame, has_quoted_breaks: bool) -> DataFrame:
+    """The records that the lines make, now that it is known how each split starts.
+
+    Only quoted line breaks call for a second scan, which gathers the records of several lines.
+    """
     reading = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     settled = (
         lookup_join(lines, starts, _SPLIT, salt="line")
@@ -81,6 +102,8 @@ def _joined(lines: DataFrame, starts: DataFrame) -> DataFrame:
     )
     is_part = F.col("continues") | F.col("stays_open")
     whole = settled.where(~is_part & (text != "")).select(*place, text.alias("record"))
+    if not has_quoted_breaks:
+        return whole
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
     return whole.union(settled.where(is_part).groupBy(*place).agg(F.array_join(in_order, "\n")))
 
@@ -127,9 +150,13 @@ def _follow_quotes(traits: Column) -> Column:
 
 
 def _split_starts(lines: DataFrame) -> Iterator[_SplitStart]:
-    """Per split: whether it starts inside quotes, and how many records come before it."""
+    """Per split: whether it starts inside quotes, how many records precede it, what it holds."""
     last_readings = (
-        F.struct(F.max_by(f"{name}.stays_open", "line"), F.max(f"{name}.record")).alias(name)
+        F.struct(
+            F.max_by(f"{name}.stays_open", "line"),
+            F.max(f"{name}.record"),
+            F.bool_or(f"{name}.stays_open"),
+        ).alias(name)
         for name in _READINGS
     )
     # One row per split, a list that Spark also holds to plan the scan.
@@ -138,9 +165,9 @@ def _split_starts(lines: DataFrame) -> Iterator[_SplitStart]:
     for file, of_file in groupby(splits, lambda split: split.file):
         inside, records = False, 0
         for split in of_file:
-            yield _SplitStart(file, split.split_start, inside, records, rows)
-            inside, count = split[_READINGS[inside]]
-            records += count
+            ends_inside, count, has_breaks = split[_READINGS[inside]]
+            yield _SplitStart(file, split.split_start, inside, records, rows, count > 0, has_breaks)
+            inside, records = ends_inside, records + count
         if inside:
             raise FeedError(f"{file} ends inside a quoted field")
         rows += max(records - 1, 0)

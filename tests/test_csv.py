@@ -11,7 +11,7 @@ from dealtally.runtime import session_settings
 from dealtally.sources import csv_extracts
 from dealtally.sources.csv_feeds import read_feed
 from dealtally.sources.layouts import BOOKINGS, TARGETS, FeedError
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, counting_rows, tuples
 
 HEADER = "Region,Type,Product,Net New ACV Target\n"
 
@@ -83,6 +83,30 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, no_broadcast
     assert sorted(late_rows) == [(299,), *((n,) for n in range(2909, 3000, 10))]
 
 
+@pytest.mark.parametrize(("product", "passes"), [("Keel", 3), ('"two\nlines"', 4)])
+def test_header_and_faults_are_found_without_reading_the_feed_again(
+    spark, tmp_path, product, passes
+):
+    sheet = HEADER + "AMER,Direct,Keel,1\n" * 999 + f"AMER,Direct,{product},1\n"
+    folder = folder_of(tmp_path, a=sheet, b=sheet)
+    small_pages = {"parquet.page.row.count.limit": 100}
+    with session_settings(spark, small_pages), counting_rows(spark) as counted:
+        targets = read_feed(spark, folder, TARGETS)
+    assert targets.count() == 2000
+    assert round(counted["read"] / 2000) == passes
+
+
+def test_a_header_may_follow_empty_files_and_lines_and_span_splits(spark, tmp_path):
+    header = 'Region,Type,Product,"Net New ACV Target' + " \n" * 150 + '"\n'
+    sheet = "\r\n" * 80 + header + "AMER,Direct,Keel,1\n" * 2 + ",,,\n"
+    folder = folder_of(tmp_path, a="", b="\n\r\n", c=sheet, d=sheet)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 128}):
+        targets = read_feed(spark, folder, TARGETS)
+    assert targets.columns == ["row_index", "region", "type", "product", "net_new_acv_target"]
+    rows = [("AMER", "Direct", "Keel", "1")] * 2 + [(None,) * 4]
+    assert_same_rows(targets, [(number, *row) for number, row in enumerate(rows * 2)])
+
+
 def test_a_feed_keeps_its_own_row_index_and_its_declared_types(spark, tmp_path):
     sheet = f"Row Index,Division ID,{HEADER}40,N/A,AMER,Direct,Keel,1\n7,2,AMER,Direct,Keel,1\n"
     targets = read_feed(spark, folder_of(tmp_path, sheet=sheet), TARGETS)
@@ -95,6 +119,7 @@ def test_a_feed_keeps_its_own_row_index_and_its_declared_types(spark, tmp_path):
     [
         ({"a": "Region,Product\nAMER,Keel\n"}, "net_new_acv_target, type"),
         ({"a": ""}, "lacks the required columns"),
+        ({"a": "\n\r\n"}, "lacks the required columns"),
         ({"a": HEADER, "b": "Type,Region,Product,Net New ACV Target\n"}, "another header"),
         ({"a": HEADER + "AMER,Direct,Keel,$1,000\n"}, "more fields"),
         ({"a": HEADER + "AMER,Direct,Keel,5,,LOST\n"}, "more fields than its header in record 1"),

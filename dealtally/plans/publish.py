refresh_and_report: compute the report views once per refresh

Symptom: A refresh computed each report view twice, once for its extract and once for the summary.
Evidence: On 1.37 million records, the managers' channels were built three times from all 0.88 million bookings, and the summary alone read 1.5 million rows again.
Fix: Both published views are read in one query that shares that lookup, and its small result feeds the extracts and the summary; the views themselves stay live.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1281 -> 1172 s, shuffle 0.33 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 5.24 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4867 -> 4374 s, shuffle 1.98 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 46.21 -> 31.92 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1310 -> 1085 s, shuffle 0.31 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 5.15 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -15,7 +15,7 @@ from dealtally.operators.pacing import DAY
 from dealtally.operators.rows import stack
 from dealtally.plans import reports, views
 from dealtally.plans.load import FeedLocations, load_all_feeds
-from dealtally.runtime import concurrently
+from dealtally.runtime import concurrently, releasing_snapshots, snapshot
 from dealtally.sources.csv_extracts import csv_export, read_extract_lines
 from dealtally.sources.warehouse import Warehouse
 
@@ -29,6 +29,7 @@ EXTRACTS = {
     "forecast_attainment": (*CELL, "forecast", "target", "attainment_ratio"),
     "open_deal_coverage": (*CELL, "open_acv", "bookings", "target", "coverage_ratio"),
 }
+_VIEWS = ("forecast_attainment", "open_deal_coverage")
 # The column of each report that the summary of a refresh adds up.
 _CONTROL_AMOUNTS = {
     "forecast_attainment": "forecast",
@@ -102,6 +103,7 @@ def read_dashboard_extracts(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+@releasing_snapshots
 def refresh_and_report(
     feeds: FeedLocations, warehouse: Warehouse, period: Period, output: str
 ) -> DataFrame:
@@ -120,12 +122,27 @@ def refresh_and_report(
             partial(publish_pacing_rollup, warehouse, period),
         ],
     )
-    export_dashboard_extracts({name: warehouse.table(name) for name in EXTRACTS}, output)
+    published = {name: warehouse.table(name) for name in {*EXTRACTS, *_CONTROL_AMOUNTS}}
+    published |= _evaluate_once({name: published[name] for name in _VIEWS})
+    export_dashboard_extracts(published, output)
     return stack(
-        warehouse.table(report).agg(
+        published[report].agg(
             F.lit(report).alias("report"),
             F.count("*").alias("row_count"),
             total(amount).alias("amount"),
         )
         for report, amount in _CONTROL_AMOUNTS.items()
     )
+
+
+def _evaluate_once(report_views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What each view shows now, by cell, to be read many times without computing it again.
+
+    The views run as one query, in which Spark builds their lookup of managers' channels only once.
+    """
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in report_views.items())
+    cells = snapshot(stack(named))
+    return {
+        name: order_report(cells.where(F.col("report") == name).select(rows.columns), CELL)
+        for name, rows in report_views.items()
+    }

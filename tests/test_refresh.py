@@ -18,7 +18,7 @@ from dealtally.runtime import scratch_root
 from dealtally.sources.database import embedded_database
 from dealtally.sources.layouts import FEEDS, FORECAST, OPEN_DEALS, TARGETS, FeedError
 from dealtally.sources.warehouse import Warehouse
-from tests.support import Stop, assert_same_rows, tuples
+from tests.support import Stop, assert_same_rows, counting_rows, tuples
 
 FILES = {
     "bookings": """\
@@ -158,6 +158,41 @@ def test_feeds_without_records_give_five_empty_tables(feeds, warehouse):
     assert tuples(load.load_all_feeds(feeds, warehouse), "row_count", "amount") == [(0, None)] * 5
 
 
+def test_a_refresh_computes_the_views_once(spark, feeds, warehouse, tmp_path, monkeypatch):
+    header, *deals = FILES["bookings"].splitlines()
+    Path(feeds.bookings).write_text("\n".join([header, *deals * 1000]))
+    load.load_all_feeds(feeds, warehouse)
+    monkeypatch.setattr(publish, "load_all_feeds", lambda *arguments: None)
+    with counting_rows(spark) as counted:
+        publish.refresh_and_report(feeds, warehouse, REPORTING_QUARTER, f"{tmp_path}/out").collect()
+    # A pass for each pacing table, one for the managers' channels and one for the booked amounts.
+    assert round(counted["read"] / 2000) == 4
+
+
+def test_a_refresh_with_empty_feeds_and_repeated_rows_without_keys(
+    spark, feeds, warehouse, tmp_path
+):
+    for name, text in FILES.items():
+        rows = [",,,$10,6/30/2025"] * 2 if name == "open_deals" else []
+        Path(getattr(feeds, name)).write_text("\n".join([text.splitlines()[0], *rows]))
+    output = f"{tmp_path}/out"
+    assert_same_rows(
+        publish.refresh_and_report(feeds, warehouse, REPORTING_QUARTER, output),
+        [
+            ("forecast_attainment", 0, None),
+            ("open_deal_coverage", 2, 40),
+            ("daily_pacing", 0, None),
+            ("pacing_rollup", 0, None),
+        ],
+    )
+    assert tuples(publish.read_dashboard_extracts(spark, output), "line") == [
+        ("GLOBAL,NULL,UNKNOWN,20.00,0.00,0.00,NULL",),
+        ("NULL,NULL,UNKNOWN,20.00,0.00,0.00,NULL",),
+    ]
+    (empty_extract,) = Path(output, "forecast_attainment").glob("*.csv")
+    assert empty_extract.read_text() == ",".join(publish.EXTRACTS["forecast_attainment"]) + "\n"
+
+
 @pytest.mark.parametrize(
     ("module", "step"), [(load, "store_issue_log"), (publish, "export_dashboard_extracts")]
 )
